@@ -6,7 +6,7 @@ characters, their head, are taken to be of the same brand.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions.text import common_start
@@ -18,19 +18,13 @@ BRAND_GROUP = ("family_code", "head")
 
 def sold_items(sales: DataFrame, items: DataFrame) -> DataFrame:
     """The described items that were sold, once for each family they were booked in."""
-    sold = sales.select("item_id", "family_code").distinct()
-    return described_items(sold.join(items.drop("family_code"), "item_id"))
+    sold = sales.where("family_code IS NOT NULL").selectExpr("item_id", "family_code").distinct()
+    return sold.join(_with_head(items).drop("family_code"), "item_id")
 
 
 def described_items(items: DataFrame) -> DataFrame:
-    """The items that have a family and a description, with the description's ``head``."""
-    return items.where("family_code IS NOT NULL AND itmldesc IS NOT NULL").select(
-        "item_id",
-        "item_brand",
-        "itmldesc",
-        "family_code",
-        F.substring("itmldesc", 1, HEAD_LENGTH).alias("head"),
-    )
+    """The items that have a family and a description, sold or not."""
+    return _with_head(items).where("family_code IS NOT NULL")
 
 
 def item_detail(described: DataFrame, families: DataFrame) -> DataFrame:
@@ -39,21 +33,18 @@ def item_detail(described: DataFrame, families: DataFrame) -> DataFrame:
     The induced brand is the head, and a third character if the whole group agrees on it. It
     stands in for a listed brand that is null or empty.
     """
-    stem = F.substring("itmldesc", 1, HEAD_LENGTH + 1)
-    agreed = F.when(F.min(stem) == F.max(stem), F.min(stem)).otherwise(F.col("head"))
-    induced = described.groupBy(*BRAND_GROUP).agg(agreed.alias("induced_brand"))
-    names = families.select("family_code", "family_chn_name").distinct()
-    named = lookup(lookup(described, induced, BRAND_GROUP), names, ["family_code"], "left")
-    brand = F.expr("coalesce(nullif(item_brand, ''), induced_brand)")
-    return named.select(
+    groups = described.groupBy(*BRAND_GROUP).agg(F.expr("min(third) = max(third) AS agreed"))
+    names = families.selectExpr("family_code", "family_chn_name").distinct()
+    named = lookup(lookup(described, groups, BRAND_GROUP), names, ["family_code"], "left")
+    return named.selectExpr("*", "IF(agreed, head || third, head) AS induced_brand").selectExpr(
         "item_id",
         "item_brand",
         "itmldesc",
         "family_code",
         "family_chn_name",
         "induced_brand",
-        _within_family(F.col("item_brand")).alias("listed_brand_family"),
-        _within_family(brand).alias("brand_family"),
+        "item_brand || '_' || family_chn_name AS listed_brand_family",
+        "nvl(nullif(item_brand, ''), induced_brand) || '_' || family_chn_name AS brand_family",
     )
 
 
@@ -95,5 +86,13 @@ def induction_accuracy(detail: DataFrame) -> DataFrame:
     )
 
 
-def _within_family(brand: Column) -> Column:
-    return F.concat(brand, F.lit("_"), "family_chn_name")
+def _with_head(items: DataFrame) -> DataFrame:
+    """Cut out here, so that jobs which need only the brand never move whole descriptions."""
+    return items.where("itmldesc IS NOT NULL").selectExpr(
+        "item_id",
+        "item_brand",
+        "itmldesc",
+        "family_code",
+        f"left(itmldesc, {HEAD_LENGTH}) AS head",
+        f"substring(itmldesc, {HEAD_LENGTH + 1}, 1) AS third",
+    )

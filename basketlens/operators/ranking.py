@@ -40,20 +40,20 @@ def order_statistics(
 ) -> DataFrame:
     """Pick values by their rank, counted from 0, among each group's non-null values.
 
-    ``rank(n, k)`` gives the rank wanted for step ``k`` in a group of ``n`` values. Keys must not
-    be null. Equal values are counted before the shuffle, and only the slices that hold a wanted
+    ``rank(n, k)`` gives the rank wanted for step ``k`` in a group of ``n`` values. A null key is
+    no group. Equal values are counted before the shuffle, and only the slices that hold a wanted
     rank are sorted.
 
     Returns:
         The keys, ``k``, ``n``, the value of that rank as ``lower``, and the one after it as
         ``upper``, which is the same again at the end of the group.
     """
-    number = F.col(value)
+    magnitude = f"sign({value}) * log1p(abs({value}))"
     counts = (
-        rows.where(number.isNotNull())
+        rows.where(" AND ".join(f"{column} IS NOT NULL" for column in (*keys, value)))
         .groupBy(*keys, value)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("slice", F.floor(F.signum(number) * F.log1p(F.abs(number)) * _SLICES_PER_UNIT))
+        .agg(F.expr("count(*) AS copies"))
+        .selectExpr("*", f"nvl(floor({magnitude} * {_SLICES_PER_UNIT}), 0) AS slice")
     )
     wanted = F.lit(sorted(set(steps)))
 

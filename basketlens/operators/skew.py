@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-HOT_KEY_ROWS = 200_000
-MAX_HOT_KEYS = 10_000
+# Fewer rows than these are no burden for a task, whatever their share.
+MIN_HOT_ROWS = 50_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,38 +19,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     nothing relies on the join's partitioning. An aggregate on the join's key, before or after
     it, would silently prevent that. Joining on the key's hash as well keeps both conditions.
     """
-    key_hash = F.xxhash64(*on)
-    joined = rows.withColumn("key_hash", key_hash).join(
-        table.withColumn("key_hash", key_hash), [*on, "key_hash"], how
+    key_hash = f"xxhash64({', '.join(on)}) AS key_hash"
+    joined = rows.selectExpr("*", key_hash).join(
+        table.selectExpr("*", key_hash), ["key_hash", *on], how
     )
     return joined.drop("key_hash")
 
 
-@dataclass(frozen=True)
-class HotKeys:
-    """The hashes of the keys that have too many rows for one task.
+def shuffle_partitions(rows: DataFrame) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    They only steer how rows are spread, and never change a result.
-    """
 
-    keys: Sequence[str]
-    hashes: Sequence[int]
-
-    @classmethod
-    def find(cls, rows: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_ROWS) -> HotKeys:
-        sizes = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
-        hot = sizes.where(F.col("count") >= min_rows).orderBy(F.desc("count"))
-        return cls(keys, [row.key_hash for row in hot.take(MAX_HOT_KEYS)])
-
-    def gather(self, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
-        """Shuffle rows, whose exact copies do not matter, by the key and a new column ``salt``.
-
-        An ordinary key lands whole in one partition. A hot key first loses its exact copies,
-        which are combined before they are shuffled, and is then split on ``split_by``.
-        """
-        salted = rows.withColumn("salt", F.lit(0))
-        if self.hashes:
-            is_hot = F.xxhash64(*self.keys).isin(*self.hashes)
-            split = rows.where(is_hot).distinct().withColumn("salt", F.hash(*split_by))
-            salted = salted.where(~is_hot).unionByName(split)
-        return salted.repartition(*self.keys, "salt")
+def hot_values(rows: DataFrame, column: str) -> list:
+    """The values of a column without nulls that would overload a task in a shuffle by it.
+
+    Those are the ones that fill more than half of an average partition, so there are fewer than
+    twice as many as partitions. They only steer how rows are spread, and never change a result.
+    """
+    partitions = shuffle_partitions(rows)
+    sizes = rows.groupBy(column).count().rollup(column).agg(F.sum("count").alias("rows"))
+    large = sizes.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows"))
+    largest = dict(large.take(2 * partitions + 1))
+    total = largest.pop(None, 0)
+    return [value for value, size in largest.items() if size * 2 * partitions > total]

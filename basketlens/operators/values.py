@@ -2,185 +2,149 @@
 
 Each is a weighted mean of a score over the shopper's purchases. Whatever a line would be
 multiplied out by (its item's brand families, its family's scores, the cities selling its item) is
-summed on the small side beforehand. So lines are joined once and shuffled to their shopper once,
-for one value or for all three.
+summed beforehand, so that there are never more rows than lines.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.concurrency import side_by_side
-from basketlens.keys import CITY_ITEM, CITY_SHOPPER, SHOPPER
-from basketlens.operators.skew import HotKeys, lookup
-from basketlens.operators.yardsticks import with_city
+from basketlens.keys import CITY_SHOPPER, SHOPPER
+from basketlens.operators.purchases import purchases, purchases_against
+from basketlens.operators.skew import hot_values, lookup
+from basketlens.operators.yardsticks import brand_family_weights, with_city
 from basketlens.sources.scratch import materialize
 
 # Values are rounded so that the order of floating-point sums cannot split equal shoppers.
 VALUE_DECIMALS = 9
 
-_PURCHASE = ("ticket_id", "item_id")
-# All that values and their yardsticks read of the clean sales.
-LINE_COLUMNS = (*CITY_SHOPPER, *_PURCHASE, "dept_code", "family_code", "sales_qty", "price")
-
 
 @dataclass(frozen=True)
-class _Measure:
-    """One value, as SQL expressions over a line and its yardsticks.
-
-    Lines of one ticket and item count once if they also agree in the columns ``once_per``.
-    """
+class _Value:
+    """A weighted mean, as SQL expressions over a purchase. A null score only adds its weight."""
 
     name: str
+    counted: str
     score: str
     weight: str
-    once_per: tuple[str, ...] = ()
 
+    def mean(self) -> Column:
+        weight = f"IF({self.counted}, {self.weight}, NULL)"
+        mean = f"try_divide(sum(({self.score}) * {weight}), sum({weight}))"
+        return F.expr(f"round({mean}, {VALUE_DECIMALS}) AS {self.name}")
 
-_DISCOUNT = _Measure(
+
+_DISCOUNT = _Value(
     "value_d",
+    counted="once_for_discount",
     score="1 - try_divide(price, max_price)",
     weight="disc_weight * pow(quantity / unit_quantity, 2)",
-    once_per=("dept_code", "quantity", "city_code", "value_d_score"),
 )
-_PLEASURE = _Measure(
+_FINEST = _Value("value_f", counted="once_for_finest", score="item_amplitude", weight="item_weight")
+_PLEASURE = _Value(
     "value_p",
+    counted="once_for_pleasure",
     score="family_score",
     weight="family_scores * quantity * portions_per_unit",
-    once_per=("dept_code", "quantity", "family_code", "compared_city"),
 )
-_FINEST = _Measure("value_f", score="item_amplitude", weight="item_weight")
-
-
-def item_amplitudes(item_brands: DataFrame, weights: DataFrame, amplitudes: DataFrame) -> DataFrame:
-    """Per item, the total weight of its brand families and their weighted mean amplitude.
-
-    A missing amplitude is 0. Brand families with the same weight and amplitude count once.
-    """
-    brands = weights.join(amplitudes.select("brand_family", "amplitude"), "brand_family", "left")
-    return (
-        lookup(item_brands, brands, ["brand_family"])
-        .selectExpr("item_id", "weight", "coalesce(double(amplitude), 0) AS amplitude")
-        .repartition("item_id")
-        .distinct()
-        .groupBy("item_id")
-        .agg(
-            F.sum("weight").alias("item_weight"),
-            F.expr("sum(weight * amplitude) / sum(weight)").alias("item_amplitude"),
-        )
-    )
 
 
-def discount_values(sales: DataFrame, stats: DataFrame) -> DataFrame:
+def discount_values(sales: DataFrame, stats: DataFrame | None = None) -> DataFrame:
     """How far below the city's top price each shopper buys.
 
-    Unusually large quantities and widely bought items weigh most.
+    Unusually large quantities and widely bought items weigh most. Item ``stats`` need to be given
+    only if the sales are not the whole of what they are measured against.
     """
-    lines, hot = _lines_with(sales, stats, CITY_ITEM)
-    return _shopper_means(lines, hot, _DISCOUNT)
+    if stats is not None:
+        return _per_shopper(purchases_against(sales, stats), _DISCOUNT)
+    return _per_shopper(purchases(sales, hot_values(sales, "item_id")), _DISCOUNT)
 
 
-def finest_values(sales: DataFrame, amplitudes_by_item: DataFrame) -> DataFrame:
+def finest_values(sales: DataFrame, item_brands: DataFrame, amplitudes: DataFrame) -> DataFrame:
     """How fine each shopper's brands are. Rare brands weigh most; quantities do not matter."""
-    lines, hot = _lines_with(sales, amplitudes_by_item, ["item_id"])
-    return _shopper_means(lines, hot, _FINEST)
+    hot_items, by_item = side_by_side(
+        sales.sparkSession,
+        partial(hot_values, sales, "item_id"),
+        partial(_amplitudes_by_item, sales, item_brands, amplitudes),
+    )
+    return _per_shopper(purchases(sales, hot_items, item_columns=by_item), _FINEST)
 
 
-def pleasure_values(
-    sales: DataFrame, stats: DataFrame, family_scores: DataFrame, own_city: bool = False
-) -> DataFrame:
+def pleasure_values(sales: DataFrame, family_scores: DataFrame, own_city: bool = False) -> DataFrame:
     """How much of each shopper's shopping is treats, counted in usual quantities."""
-    lines, hot = _lines_with(sales, _with_portions(stats, own_city), CITY_ITEM)
-    return _shopper_means(_with_family_score(lines, family_scores), hot, _PLEASURE)
+    hot_items, by_family = side_by_side(
+        sales.sparkSession,
+        partial(hot_values, sales, "item_id"),
+        partial(_scores_by_family, family_scores),
+    )
+    bought = purchases(sales, hot_items, own_city)
+    return _per_shopper(lookup(bought, by_family, ["family_code"], "left"), _PLEASURE)
 
 
 def customer_values(
     sales: DataFrame,
-    stats: DataFrame,
-    amplitudes_by_item: DataFrame,
+    item_brands: DataFrame,
+    amplitudes: DataFrame,
     family_scores: DataFrame,
     own_city: bool = False,
 ) -> DataFrame:
     """Per card, city and store: its number of tickets, and all three values of card and store."""
-    yardsticks = _with_portions(stats, own_city).join(amplitudes_by_item, "item_id", "left")
-    lines, hot = _lines_with(sales, yardsticks, CITY_ITEM)
-    measures = (_DISCOUNT, _PLEASURE, _FINEST)
-    by_city = (
-        _terms(_with_family_score(lines, family_scores), hot, measures)
-        .groupBy(*CITY_SHOPPER)
-        .agg(F.count_distinct("ticket_id").cast("int").alias("ticket_num"), *_sums(measures))
+    hot_items, by_item, by_family = side_by_side(
+        sales.sparkSession,
+        partial(hot_values, sales, "item_id"),
+        partial(_amplitudes_by_item, sales, item_brands, amplitudes),
+        partial(_scores_by_family, family_scores),
     )
-    all_cities = Window.partitionBy(*SHOPPER)
-    means = (
-        _mean(F.sum(f"{name}_total").over(all_cities), F.sum(f"{name}_weight").over(all_cities))
-        .alias(name)
-        for name in (_FINEST.name, _DISCOUNT.name, _PLEASURE.name)
+    bought = purchases(sales, hot_items, own_city, by_item)
+    values = (_FINEST, _DISCOUNT, _PLEASURE)
+    means = _per_shopper(lookup(bought, by_family, ["family_code"], "left"), *values)
+    return (
+        member_tickets(sales)
+        .join(means, list(SHOPPER), "left")
+        .selectExpr(*CITY_SHOPPER, *(value.name for value in values), "ticket_num")
     )
-    return by_city.select(*CITY_SHOPPER, *means, "ticket_num")
 
 
-def _lines_with(
-    sales: DataFrame, yardsticks: DataFrame, on: Sequence[str]
-) -> tuple[DataFrame, HotKeys]:
-    """The lines joined to their yardsticks, and the shoppers who have too many for one task."""
-    lines = with_city(sales).withColumn("quantity", F.col("sales_qty").cast("double"))
-    stored, hot = side_by_side(
-        sales.sparkSession, lambda: materialize(yardsticks), lambda: HotKeys.find(lines, SHOPPER)
-    )
-    return lookup(lines, stored, on, "left"), hot
+def member_tickets(sales: DataFrame) -> DataFrame:
+    """The number of tickets per card, city and store."""
+    tickets = F.expr("int(count(DISTINCT ticket_id)) AS ticket_num")
+    return with_city(sales).groupBy(*CITY_SHOPPER).agg(tickets)
+
 
+def _per_shopper(bought: DataFrame, *values: _Value) -> DataFrame:
+    return bought.groupBy(*SHOPPER).agg(*(value.mean() for value in values))
 
-def _with_portions(stats: DataFrame, own_city: bool) -> DataFrame:
-    """Add how many usual quantities one unit makes: in this city, or summed over all cities."""
-    portions, city = 1 / F.col("unit_quantity"), F.col("city_code")
-    if not own_city:
-        portions, city = F.sum(portions).over(Window.partitionBy("item_id")), F.lit("")
-    return stats.withColumns({"portions_per_unit": portions, "compared_city": city})
+
+def _amplitudes_by_item(sales: DataFrame, item_brands: DataFrame, amplitudes: DataFrame) -> DataFrame:
+    """Per item, the total weight of its brand families and their weighted mean amplitude.
+
+    A missing amplitude is 0. Brand families with the same weight and amplitude count once.
+    """
+    rated = amplitudes.selectExpr("brand_family", "amplitude")
+    item_brands = materialize(lookup(item_brands, rated, ["brand_family"], "left"))
+    return (
+        lookup(item_brands, brand_family_weights(sales, item_brands), ["brand_family"])
+        .selectExpr("item_id", "weight", "nvl(amplitude, 0) AS amplitude")
+        .repartition("item_id")
+        .distinct()
+        .groupBy("item_id")
+        .agg(
+            F.expr("sum(weight) AS item_weight"),
+            F.expr("sum(weight * amplitude) / sum(weight) AS item_amplitude"),
+        )
+    )
 
 
-def _with_family_score(lines: DataFrame, family_scores: DataFrame) -> DataFrame:
-    """Add the number and the mean of the different scores that the line's family code has."""
-    by_code = family_scores.groupBy("family_code").agg(
-        F.count_distinct("n_score").alias("family_scores"),
-        F.expr("avg(DISTINCT n_score)").alias("family_score"),
+def _scores_by_family(family_scores: DataFrame) -> DataFrame:
+    """Per family code, the number and the mean of the different scores of its names."""
+    return materialize(
+        family_scores.groupBy("family_code").agg(
+            F.expr("count(DISTINCT n_score) AS family_scores"),
+            F.expr("avg(DISTINCT n_score) AS family_score"),
+        )
     )
-    return lookup(lines, materialize(by_code), ["family_code"], "left")
-
-
-def _terms(lines: DataFrame, hot: HotKeys, measures: Sequence[_Measure]) -> DataFrame:
-    """Lines with each measure's score and weight; the weight is null on a line that repeats."""
-    terms = {}
-    for measure in measures:
-        terms[f"{measure.name}_score"] = F.expr(measure.score)
-        terms[f"{measure.name}_weight"] = F.expr(measure.weight)
-    once_per = (column for measure in measures for column in measure.once_per)
-    needed = dict.fromkeys([*CITY_SHOPPER, *_PURCHASE, *once_per, *terms])
-    gathered = hot.gather(lines.withColumns(terms).selectExpr(*needed), split_by=_PURCHASE)
-    for measure in measures:
-        alike = Window.partitionBy(*_PURCHASE, *SHOPPER, "salt", *measure.once_per)
-        is_first = F.row_number().over(alike.orderBy(F.lit(0))) == 1
-        weight = f"{measure.name}_weight"
-        gathered = gathered.withColumn(weight, F.when(is_first, F.col(weight)))
-    return gathered
-
-
-def _sums(measures: Sequence[_Measure]) -> list[Column]:
-    names = [measure.name for measure in measures]
-    return [
-        *(F.expr(f"sum({name}_score * {name}_weight) AS {name}_total") for name in names),
-        *(F.expr(f"sum({name}_weight) AS {name}_weight") for name in names),
-    ]
-
-
-def _mean(total: Column | str, weight: Column | str) -> Column:
-    return F.round(F.try_divide(total, weight), VALUE_DECIMALS)
-
-
-def _shopper_means(lines: DataFrame, hot: HotKeys, measure: _Measure) -> DataFrame:
-    name = measure.name
-    sums = _terms(lines, hot, [measure]).groupBy(*SHOPPER).agg(*_sums([measure]))
-    return sums.select(*SHOPPER, _mean(f"{name}_total", f"{name}_weight").alias(name))

@@ -16,11 +16,16 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from basketlens.config import Embedding
 from basketlens.functions import vectors
+from basketlens.functions.numbers import uniform_noise
+from basketlens.operators.ranking import with_position
+from basketlens.operators.skew import shuffle_partitions
+from basketlens.sources.scratch import materialize
 
 # A pass broadcasts the model, so it may have at most this many numbers (256 MiB).
 MAX_MODEL_NUMBERS = 1 << 26
@@ -62,30 +67,68 @@ def context_counts(baskets: DataFrame, window: int) -> DataFrame:
 
 def train(words: DataFrame, counts: DataFrame, embedding: Embedding, seed: int) -> DataFrame:
     """Add a ``vector`` of length 1 to each row of a vocabulary, learned from context counts."""
+    fits = words.count() * embedding.dimensions <= MAX_MODEL_NUMBERS
+    learned = (_skip_gram if fits else _factorisation)(words, counts, embedding, seed)
+    vector = vectors.unit(F.col("vector").cast("array<double>"))
+    return learned.select(*words.columns, vector.alias("vector"))
+
+
+def _skip_gram(words: DataFrame, counts: DataFrame, embedding: Embedding, seed: int) -> DataFrame:
+    """Train on each word's contexts and weights as arrays; a very common word has several rows."""
     spark = words.sparkSession
-    if words.count() * embedding.dimensions > MAX_MODEL_NUMBERS:
-        raise ValueError(f"the {embedding.axis} vocabulary is too large; raise its min_count")
     table = words.toArrow().sort_by("word")
     ids = spark.createDataFrame(table.append_column("id", pa.array(range(len(table)), pa.int32())))
-    rows = _context_rows(counts, ids).rdd.map(_as_arrays).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = (
+        _numbered(counts, ids)
+        .groupBy("word", F.expr(f"context DIV {_CONTEXTS_PER_ROW}"))
+        .agg(F.collect_list("context").alias("contexts"), F.collect_list("weight").alias("weights"))
+        .rdd.map(_as_arrays)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     try:
         model = _fit(rows, table["occurrences"].to_numpy(), embedding, seed)
     finally:
         rows.unpersist()
-    learned = table.append_column("vector", pa.array(list(model), pa.list_(pa.float32())))
-    return spark.createDataFrame(learned).withColumn(
-        "vector", vectors.unit(F.col("vector").cast("array<double>"))
+    learned = pa.array(list(model), pa.list_(pa.float32()))
+    return spark.createDataFrame(table.append_column("vector", learned))
+
+
+def _factorisation(words: DataFrame, counts: DataFrame, embedding: Embedding, seed: int) -> DataFrame:
+    """For a model too large to broadcast: factorise what skip-gram's dot products converge to.
+
+    That is the pairs' pointwise mutual information. ALS keeps its factors on the executors.
+    """
+    listed = words.selectExpr("*", "1 AS one")
+    ids = materialize(
+        with_position(listed, ["one"], ["word"], "one").withColumnRenamed("position", "id")
     )
+    # Every occurrence gives its contexts a total weight of window + 1.
+    by_chance = F.expr(f"double(word_occurrences) * context_occurrences * {embedding.window + 1}")
+    information = F.log(F.col("weight") * words.select(F.sum("occurrences")).scalar() / by_chance)
+    attractions = _numbered(counts, ids).withColumn("rating", information).where("rating > 0")
+    als = ALS(
+        userCol="word",
+        itemCol="context",
+        implicitPrefs=True,
+        rank=embedding.dimensions,
+        maxIter=embedding.passes,
+        seed=seed,
+    )
+    factors = als.setNumBlocks(shuffle_partitions(words)).fit(attractions).userFactors
+    # A word that attracts no other keeps a random direction, as it does in skip-gram.
+    random = F.array(*(uniform_noise(1, "word", F.lit(n)) for n in range(embedding.dimensions)))
+    learned = F.when(vectors.norm("features") > 0, F.col("features"))
+    return ids.join(factors, "id", "left").withColumn("vector", F.coalesce(learned, random))
 
 
-def _context_rows(counts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Each word's contexts and weights as arrays; a very common word gets several rows."""
+def _numbered(counts: DataFrame, ids: DataFrame) -> DataFrame:
+    """The counts among vocabulary words, with ``word`` and ``context`` as their ids."""
     for side in ("word", "context"):
-        numbered = ids.selectExpr(f"xxhash64(word) AS {side}_key", f"id AS {side}")
+        numbered = ids.selectExpr(
+            f"xxhash64(word) AS {side}_key", f"id AS {side}", f"occurrences AS {side}_occurrences"
+        )
         counts = counts.join(numbered, f"{side}_key")
-    return counts.groupBy("word", F.expr(f"context DIV {_CONTEXTS_PER_ROW}")).agg(
-        F.collect_list("context").alias("contexts"), F.collect_list("weight").alias("weights")
-    )
+    return counts
 
 
 def _fit(rows: RDD, occurrences: np.ndarray, embedding: Embedding, seed: int) -> np.ndarray:

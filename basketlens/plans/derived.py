@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from basketlens.config import Embedding
-from basketlens.operators import axes, baskets, brands, grades, segments, values, yardsticks
+from basketlens.operators import axes, baskets, brands, grades, segments, values
 from basketlens.periods import DateRange
 from basketlens.plans.run import Run
 from basketlens.sources.scratch import materialize
@@ -47,20 +47,6 @@ class Derived:
     def basket_words(self, embedding: Embedding) -> DataFrame:
         return baskets.basket_words(self.training_extract, embedding)
 
-    @cached_property
-    def item_city_stats(self) -> DataFrame:
-        return yardsticks.item_city_stats(self.run.sales)
-
-    @cached_property
-    def brand_weights(self) -> DataFrame:
-        return yardsticks.brand_family_weights(self.run.sales, self.item_brands)
-
-    @cached_property
-    def item_amplitudes(self) -> DataFrame:
-        return values.item_amplitudes(
-            self.item_brands, self.brand_weights, self.run.rated_amplitudes
-        )
-
     @cached_property
     def family_scores(self) -> DataFrame:
         return axes.family_scores(self.run.families, self.run.rated_names)
@@ -69,8 +55,8 @@ class Derived:
     def values(self) -> DataFrame:
         return values.customer_values(
             self.run.sales,
-            self.item_city_stats,
-            self.item_amplitudes,
+            brands.item_brand_families(self.item_detail),
+            self.run.rated_amplitudes,
             self.family_scores,
             self.config.values.pleasure_in_own_city,
         )

@@ -17,12 +17,11 @@ from basketlens.operators import (
     sales,
     segments,
     values,
-    yardsticks,
 )
+from basketlens.plans import sales_loads
 from basketlens.plans.run import Run
 from basketlens.plans.training import Training, brand_amplitudes, family_pleasure
 from basketlens.sources import schemas
-from basketlens.sources.scratch import materialize
 
 
 def dept_snapshot(run: Run) -> DataFrame:
@@ -37,12 +36,15 @@ def family_master(run: Run) -> DataFrame:
 
 def clean_sales(run: Run) -> DataFrame:
     """Store the card holders' purchases, which all later jobs read."""
+    if run.config.incremental_sales:
+        sales_loads.load_new_lines(run)
+        return stored_sales(run)
     return run.table("clean_sales").write(sales.clean_sales(run.sales, run.items))
 
 
 def item_detail(run: Run) -> DataFrame:
     """Store the sold items with their brand families."""
-    sold = brands.sold_items(run.table("clean_sales").read(), run.items)
+    sold = brands.sold_items(stored_sales(run), run.items)
     detail = brands.item_detail(sold, run.table("family_master").read())
     return run.table("item_detail").write(detail)
 
@@ -50,7 +52,7 @@ def item_detail(run: Run) -> DataFrame:
 def item_detail_named(run: Run) -> DataFrame:
     """Store the sold items with their merged family names."""
     merged = family_names.merge_family_names(
-        run.table("clean_sales").read(),
+        stored_sales(run),
         run.table("family_master").read(),
         run.table("dept_snapshot").read(),
         run.config.names,
@@ -66,7 +68,7 @@ def finest_amplitude(run: Run, extract: DataFrame | None = None) -> DataFrame:
     """
     if extract is None:
         extract = baskets.training_extract(
-            run.table("clean_sales").read(), run.table("item_detail").read(), run.config.training
+            stored_sales(run), run.table("item_detail").read(), run.config.training
         )
     stored_extract = run.table("training_extract").write(extract)
     training = Training(run, stored_extract, run.config.training.finest)
@@ -84,7 +86,7 @@ def pleasure_score(run: Run) -> DataFrame:
 
 def customer_value(run: Run) -> DataFrame:
     """Store each shopper's three values."""
-    return run.table("customer_value").write(values_of(run, run.table("clean_sales").read()))
+    return run.table("customer_value").write(values_of(run, stored_sales(run)))
 
 
 def customer_labels(run: Run) -> DataFrame:
@@ -98,6 +100,13 @@ def dashboard_mix(run: Run) -> DataFrame:
     return run.table("dashboard_mix").write(dashboard_rows(run), partition_by="period_type")
 
 
+def stored_sales(run: Run) -> DataFrame:
+    """The clean sales, whether they were stored at once or load by load."""
+    if run.config.incremental_sales:
+        return sales_loads.loaded_sales(run).read().select(*sales.CLEAN_COLUMNS)
+    return run.table("clean_sales").read()
+
+
 def values_of(run: Run, lines: DataFrame) -> DataFrame:
     """The value table of these clean lines, by the stored item detail and the run's scores."""
     if run.config.values.hand_set_scores:
@@ -106,14 +115,9 @@ def values_of(run: Run, lines: DataFrame) -> DataFrame:
     else:
         amplitudes = run.table("finest_amplitude").read()
         family_scores = run.table("pleasure_score").read()
-    item_brands = materialize(brands.item_brand_families(run.table("item_detail").read()))
-    weights = yardsticks.brand_family_weights(lines, item_brands)
+    item_brands = brands.item_brand_families(run.table("item_detail").read())
     rows = values.customer_values(
-        lines,
-        yardsticks.item_city_stats(lines),
-        values.item_amplitudes(item_brands, weights, amplitudes),
-        family_scores,
-        run.config.values.pleasure_in_own_city,
+        lines, item_brands, amplitudes, family_scores, run.config.values.pleasure_in_own_city
     )
     return schemas.conform(rows, schemas.CUSTOMER_VALUE, "customer_value")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,19 +53,18 @@ def label(run: Run, resume: bool = False, steps: Mapping[str, Job] | None = None
 def progress(run: Run, journal: Journal) -> DataFrame:
     """Per finished job: its place in the run, the attempt that finished it, and its stored rows."""
     attempts = journal.finished()
-    lines = (
-        run.table(name)
-        .read()
-        .select(
+
+    def report(position: int, name: str) -> DataFrame:
+        stored = jobs.stored_sales(run) if name == "clean_sales" else run.table(name).read()
+        return stored.select(
             F.lit(name).alias("job"),
             F.lit(position).alias("position"),
             F.lit(attempts[name]).alias("attempt"),
             F.count("*").alias("row_count"),
         )
-        for position, name in enumerate(jobs_of(run), start=1)
-        if name in attempts
-    )
-    return reduce(DataFrame.unionByName, lines)
+
+    finished = [(place, name) for place, name in enumerate(jobs_of(run), 1) if name in attempts]
+    return reduce(DataFrame.unionByName, starmap(report, finished))
 
 
 def labels_with_values(run: Run) -> DataFrame:

@@ -32,14 +32,18 @@ def load_new_lines(run: Run, until: datetime | None = None) -> int:
     loads = loaded_sales(run)
     last = max(loads.batch_ids(), default=-1)
     until = until or _after_newest_line(run.inputs["till_lines"])
+    rules = repr((run.config.window, run.config.sales))
     arrived = run.sales.where(F.col("load_time") < _clock(until))
     if last >= 0:
-        since = datetime.fromisoformat(loads.batch(last).notes()["until"])
+        previous = loads.batch(last).notes()
+        if previous["rules"] != rules:
+            raise ValueError(f"the earlier loads were cleaned by other rules: {previous['rules']}")
+        since = datetime.fromisoformat(previous["until"])
         if until <= since:
             return last
         arrived = arrived.where(F.col("load_time") >= _clock(since))
     rows = sales.clean_sales(arrived, run.items, "trxn_date")
-    loads.write(last + 1, rows, notes={"until": until.isoformat()})
+    loads.write(last + 1, rows, notes={"until": until.isoformat(), "rules": rules})
     return last + 1
 
 

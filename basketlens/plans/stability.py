@@ -21,8 +21,8 @@ from basketlens.sources.scratch import materialize
 def label_stability(run: Run, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Per shopper, the label given most often and how often; see ``label_reports.agreement``.
 
-    A seed drives both trainings and the configured jitter. Whatever does not depend on it, from
-    the context counts to the items' statistics, is computed once.
+    A seed drives both trainings and the configured jitter. The baskets are read and their
+    contexts counted only once.
     """
     spark, config, derived = run.spark, run.config, Derived(run)
     extract = materialize(derived.training_extract)
@@ -32,20 +32,18 @@ def label_stability(run: Run, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
         pairs = training.anchor_pairs()
         return training.vectors_per_seed(seeds), pairs
 
-    (brand_models, brand_pairs), (family_models, family_pairs), stats, weights = side_by_side(
+    (brand_models, brand_pairs), (family_models, family_pairs), item_brands = side_by_side(
         spark,
         partial(learn, config.training.finest),
         partial(learn, config.training.pleasure),
-        lambda: materialize(derived.item_city_stats),
-        lambda: materialize(derived.brand_weights),
+        lambda: derived.item_brands,
     )
 
     def label(seed: int, brand_model: DataFrame, family_model: DataFrame) -> DataFrame:
-        amplitudes = brand_amplitudes(brand_model, brand_pairs)
         shopper_values = values.customer_values(
             run.sales,
-            stats,
-            values.item_amplitudes(derived.item_brands, weights, amplitudes),
+            item_brands,
+            brand_amplitudes(brand_model, brand_pairs),
             family_pleasure(family_model, family_pairs, run.families),
             config.values.pleasure_in_own_city,
         )

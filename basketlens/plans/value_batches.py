@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.operators.values import LINE_COLUMNS
+from basketlens.operators.purchases import LINE_COLUMNS
 from basketlens.operators.yardsticks import with_city
 from basketlens.plans import jobs
 from basketlens.plans.journal import Journal
@@ -39,7 +39,7 @@ def store_batch(run: Run, batch_id: int) -> None:
 
 def _split_by_batch(run: Run) -> None:
     """Number the batches, split the lines among them and empty the older value table."""
-    lines = with_city(run.table("clean_sales").read()).select(*LINE_COLUMNS)
+    lines = with_city(jobs.stored_sales(run)).select(*LINE_COLUMNS)
     cities = sorted(short_list(lines.select("city_code").distinct(), "cities"))
     size = run.config.values.cities_per_batch
     batches = literal_table(

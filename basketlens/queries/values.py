@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.functions.text import ends_in_digit
-from basketlens.operators import values, yardsticks
+from basketlens.operators import brands, values, yardsticks
 from basketlens.plans import jobs, value_batches
 from basketlens.queries.defaults import derive, open_run, run_with_clean_sales
 from basketlens.sources import schemas
@@ -14,7 +14,7 @@ from basketlens.sources.csv_files import read_csv, write_csv
 
 def item_city_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's top price, reach and usual quantity per city."""
-    return derive(spark, data_dir).item_city_stats
+    return yardsticks.item_city_stats(open_run(spark, data_dir).sales)
 
 
 def item_city_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,8 @@ def item_city_stats_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brand_family_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each brand family's weight: the rarer it is, the more it says about a shopper."""
-    return derive(spark, data_dir).brand_weights
+    derived = derive(spark, data_dir)
+    return yardsticks.brand_family_weights(derived.run.sales, derived.item_brands)
 
 
 def family_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,30 +33,33 @@ def family_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(spark, data_dir).family_scores
 
 
+def member_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's number of tickets per city and store: how much evidence its values rest on."""
+    return values.member_tickets(open_run(spark, data_dir).sales)
+
+
 def discount_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far below the city's top prices each shopper buys."""
-    derived = derive(spark, data_dir)
-    return values.discount_values(derived.run.sales, derived.item_city_stats)
+    return values.discount_values(open_run(spark, data_dir).sales)
 
 
 def finest_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fine the brands are that each shopper buys."""
     derived = derive(spark, data_dir)
-    return values.finest_values(derived.run.sales, derived.item_amplitudes)
+    item_brands = brands.item_brand_families(derived.item_detail)
+    return values.finest_values(derived.run.sales, item_brands, derived.run.rated_amplitudes)
 
 
 def pleasure_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each shopper's shopping is treats, by the usual quantities of all cities."""
     derived = derive(spark, data_dir)
-    return values.pleasure_values(derived.run.sales, derived.item_city_stats, derived.family_scores)
+    return values.pleasure_values(derived.run.sales, derived.family_scores)
 
 
 def pleasure_value_own_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pleasure value by the shopper's own city, which sales elsewhere cannot move."""
     derived = derive(spark, data_dir)
-    return values.pleasure_values(
-        derived.run.sales, derived.item_city_stats, derived.family_scores, own_city=True
-    )
+    return values.pleasure_values(derived.run.sales, derived.family_scores, own_city=True)
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:

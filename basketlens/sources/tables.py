@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketlens.sources.catalog import publish
 from basketlens.sources.files import Location
 
 # Written after the rows; it holds the schema, so that even an empty table can be read.
@@ -48,7 +49,7 @@ class Table:
         writer.parquet(self.folder.uri, partitionBy=partition_by)
         description = {"schema": rows.schema.jsonValue(), "notes": notes or {}}
         (self.folder / _MARKER).create(json.dumps(description))
-        self._publish(rows.schema, partition_by)
+        self._publish(rows.schema, partition_by, redefine=True)
         return self._scan(rows.schema)
 
     def write_partitions(self, rows: DataFrame, column: str, values: Collection) -> DataFrame:
@@ -68,7 +69,7 @@ class Table:
             if unquote(partition) in replaced:
                 nothing = rows.drop(column).where(F.lit(False))
                 nothing.write.mode("overwrite").parquet((self.folder / partition).uri)
-        self._publish(rows.schema, column)
+        self._publish(rows.schema, column, redefine=False)
         return self.read()
 
     def _description(self) -> dict:
@@ -80,22 +81,9 @@ class Table:
         rows = self.folder.spark.read.schema(schema).parquet(self.folder.uri)
         return rows.selectExpr(*schema.names)
 
-    def _publish(self, schema: StructType, partition_by: str | None) -> None:
-        if self._catalog_name is None:
-            return
-        catalog = self.folder.spark.catalog
-        if not catalog.tableExists(self._catalog_name):
-            partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-            self.folder.spark.sql(
-                f"CREATE TABLE IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
-                f"USING parquet {partitioning} LOCATION :folder",
-                args={"name": self._catalog_name, "folder": self.folder.uri},
-            )
-        if partition_by:
-            self.folder.spark.sql(
-                "REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", args={"name": self._catalog_name}
-            )
-        catalog.refreshTable(self._catalog_name)
+    def _publish(self, schema: StructType, partition_by: str | None, redefine: bool) -> None:
+        if self._catalog_name is not None:
+            publish(self.folder, self._catalog_name, schema, partition_by, redefine)
 
 
 class BatchLog:

@@ -3,3 +3,22 @@
 None has a watermark: tickets arrive weeks late or are sent again, and must still count exactly
 once. Their state therefore lives in RocksDB or in stored tables, not on the heap.
 """
+
+from basketlens.streaming.dashboard import DashboardMix
+from basketlens.streaming.items import ItemCityStats, ItemDetail
+from basketlens.streaming.sales import CleanSales, LabelSales, StoreSales
+from basketlens.streaming.shoppers import DiscountValues, MemberTickets
+
+LIVE_TABLES = {
+    table.name: table
+    for table in (
+        CleanSales,
+        StoreSales,
+        MemberTickets,
+        ItemCityStats,
+        ItemDetail,
+        DiscountValues,
+        LabelSales,
+        DashboardMix,
+    )
+}

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens.keys import CITY_ITEM, CITY_SHOPPER, SHOPPER
 from basketlens.operators import values, yardsticks
+from basketlens.operators.purchases import LINE_COLUMNS
 from basketlens.operators.skew import lookup
 from basketlens.sources.scratch import materialize
 from basketlens.sources.tables import BatchLog, KeyedTable
@@ -46,7 +47,7 @@ class DiscountValues(LiveTable):
     keys = SHOPPER
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return yardsticks.with_city(self.run.sales_among(arrivals)).select(*values.LINE_COLUMNS)
+        return yardsticks.with_city(self.run.sales_among(arrivals)).select(*LINE_COLUMNS)
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         ledger = BatchLog(self.folder / "purchases")
