@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +10,43 @@ from pyspark.sql import functions as F
 from basketlens.sources.scratch import materialize
 
 _VALUES = ("value_d", "value_f", "value_p")
+_MAX_STARTS = 10
 
 
 def with_cluster(values: DataFrame, clusters: int = 5, seed: int = 1) -> DataFrame:
-    """The rows that have all three values, with a k-means ``cluster_id`` on their standard scores."""
+    """The rows that have all three values, with a k-means ``cluster_id`` of their standard scores.
+
+    Equal points are fitted as one weighted point. With no more points than clusters, each point
+    is a cluster.
+    """
     complete = values.dropna(subset=_VALUES)
     points = materialize(complete.groupBy(*_VALUES).agg(F.count("*").alias("copies")))
-    moments = complete.agg(
-        *(F.struct(F.avg(value), F.stddev_pop(value)).alias(value) for value in _VALUES)
-    ).first()
-    if points.isEmpty():
-        return complete.withColumn("cluster_id", F.lit(0))
-    features = array_to_vector(F.array(*(_standard_score(v, *moments[v]) for v in _VALUES)))
-    k_means = KMeans(
-        k=clusters,
-        weightCol="copies",
-        predictionCol="cluster_id",
-        initSteps=2 * clusters,
-        maxIter=100,
-        tol=1e-3,
-        seed=seed,
-    )
-    model = k_means.fit(points.withColumn("features", features))
+    first_points = points.select(*_VALUES).take(clusters + 1)
+    if len(first_points) <= clusters:
+        listed = F.lit(sorted(map(list, first_points))).cast("array<array<double>>")
+        place = F.array_position(listed, F.array(*_VALUES)) - 1
+        return complete.withColumn("cluster_id", place.cast("int"))
+    features = _standard_scores(complete)
+    model = _fit(points.withColumn("features", features), clusters, seed)
     return model.transform(complete.withColumn("features", features)).drop("features")
 
 
-def _standard_score(column: str, mean: float, deviation: float) -> Column:
-    return (F.col(column) - mean) / deviation if deviation else F.lit(0.0)
+def _standard_scores(values: DataFrame) -> Column:
+    moments = values.agg(*(F.struct(F.avg(name), F.stddev_pop(name)) for name in _VALUES)).first()
+    scores = (
+        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(_VALUES, moments)
+    )
+    return array_to_vector(F.array(*scores))
+
+
+def _fit(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
+    """Fit k-means, and start afresh in the rare case that a cluster ends up empty."""
+    k_means = KMeans(
+        k=clusters, weightCol="copies", predictionCol="cluster_id", maxIter=100, tol=0.005
+    )
+    for start in range(_MAX_STARTS):
+        model = k_means.setSeed(seed + start).setInitSteps(2 + start).fit(points)
+        if all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"k-means found no {clusters} clusters in {_MAX_STARTS} starts")

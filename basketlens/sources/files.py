@@ -36,6 +36,10 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
+    def is_empty(self) -> bool:
+        """Whether there is no file here, nor in any folder below."""
+        return not (self.exists() and self._files.listFiles(self._path, True).hasNext())
+
     def glob(self, pattern: str) -> list[str]:
         """The matching paths below this folder, relative to it and sorted."""
         depth = pattern.count("/") + 1

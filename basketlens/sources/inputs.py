@@ -28,13 +28,16 @@ class Inputs:
         return self._opened[name]
 
     def stream(self, name: str, **options: str) -> DataFrame:
-        """The table as a stream of its present and future files."""
+        """The table as a stream of its present and future files. The present ones are checked."""
         source = self._source(name)
         reader = self._spark.readStream.options(**{**_read_options(source), **options})
         if source.format == "table":
             return schemas.conform(reader.table(source.location), schemas.INPUTS[name], name)
-        path = source.location
-        if Location(self._spark, path).is_file():
+        location = Location(self._spark, source.location)
+        if not location.is_empty():
+            schemas.conform(self._open(name), schemas.INPUTS[name], name)
+        path = location.uri
+        if location.is_file():
             # A file stream takes a folder or a pattern; this pattern matches the one file.
             folder, separator, file_name = path.rpartition("/")
             path = f"{folder}{separator}{{{file_name}}}"

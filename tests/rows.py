@@ -43,11 +43,12 @@ def line(**changes) -> dict:
 
 
 def table(spark: SparkSession, columns: str, rows: Iterable[tuple | dict]) -> DataFrame:
-    return spark.createDataFrame(_arrow(StructType.fromDDL(columns), rows))
+    schema = StructType.fromDDL(columns)
+    return spark.createDataFrame(_arrow(schema, rows), schema)
 
 
 def input_table(spark: SparkSession, name: str, rows: Iterable[tuple | dict]) -> DataFrame:
-    return spark.createDataFrame(_arrow(INPUTS[name], rows))
+    return table(spark, INPUTS[name].toDDL(), rows)
 
 
 def sales(spark: SparkSession, lines: Iterable[dict]) -> DataFrame:
