@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from basketlens.config import SalesRules
 from basketlens.functions.dates import time_of_day, within
+from basketlens.operators.skew import lookup
 from basketlens.periods import DateRange
 
 KEPT = "kept"
 
+ITEM_TEXTS = ("item_brand", "itmebrand", "itmldesc")
 CLEAN_COLUMNS = (
     "ticket_id",
     "store_code",
@@ -35,9 +37,7 @@ CLEAN_COLUMNS = (
     "mpsp_disc",
     "ext_amt",
     "sales_amt",
-    "item_brand",
-    "itmebrand",
-    "itmldesc",
+    *ITEM_TEXTS,
     "price",
     "date_key",
 )
@@ -58,15 +58,9 @@ def member_sales(lines: DataFrame, rules: SalesRules, window: DateRange = DateRa
     )
 
 
-def clean_sales(sales: DataFrame, items: DataFrame, *extra_columns: str) -> DataFrame:
-    """The clean fact: member sales with their items' brands and description, if listed."""
-    described = sales.join(items.drop("family_code"), "item_id", "left")
-    return described.selectExpr(*CLEAN_COLUMNS, *extra_columns)
-
-
-def with_listed_family(sales: DataFrame, items: DataFrame) -> DataFrame:
-    """Replace the booked family by the one in the item list; null for an unlisted item."""
-    return sales.drop("family_code").join(items.select("item_id", "family_code"), "item_id", "left")
+def with_item_columns(sales: DataFrame, items: DataFrame, *columns: str) -> DataFrame:
+    """Set these columns from the item list, to null for an item that it lacks."""
+    return lookup(sales.drop(*columns), items.select("item_id", *columns), ["item_id"], "left")
 
 
 def with_outcome(lines: DataFrame, rules: SalesRules, window: DateRange) -> DataFrame:

@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Fewer rows than these are no burden for a task, whatever their share.
-MIN_HOT_ROWS = 50_000
+# A value with fewer rows is no burden, whatever its share. Tasks handle the larger number with ease.
+MIN_HOT_ROWS = 10_000
+ROWS_PER_TASK = 2_000_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,12 +35,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
 def hot_values(rows: DataFrame, column: str) -> list:
     """The values of a column without nulls that would overload a task in a shuffle by it.
 
-    Those are the ones that fill more than half of an average partition, so there are fewer than
-    twice as many as partitions. They only steer how rows are spread, and never change a result.
+    Those are the ones with more than half of a task's fair share of the rows, so there are fewer
+    than twice as many as shuffle partitions. They steer how rows are spread, never a result.
     """
     partitions = shuffle_partitions(rows)
     sizes = rows.groupBy(column).count().rollup(column).agg(F.sum("count").alias("rows"))
     large = sizes.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows"))
     largest = dict(large.take(2 * partitions + 1))
     total = largest.pop(None, 0)
-    return [value for value, size in largest.items() if size * 2 * partitions > total]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    fair_share = max(total / partitions, min(total / cores, ROWS_PER_TASK))
+    return [value for value, size in largest.items() if size > fair_share / 2]

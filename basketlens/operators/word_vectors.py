@@ -31,6 +31,7 @@ from basketlens.sources.scratch import materialize
 MAX_MODEL_NUMBERS = 1 << 26
 
 _CONTEXTS_PER_ROW = 65_536
+_MIN_WORDS_PER_TASK = 64
 _NEGATIVES = 5
 _NOISE_WORDS = 1024
 _LEARNING_RATE = 0.1
@@ -78,9 +79,12 @@ def _skip_gram(words: DataFrame, counts: DataFrame, embedding: Embedding, seed:
     spark = words.sparkSession
     table = words.toArrow().sort_by("word")
     ids = spark.createDataFrame(table.append_column("id", pa.array(range(len(table)), pa.int32())))
+    tasks = min(spark.sparkContext.defaultParallelism, 1 + len(table) // _MIN_WORDS_PER_TASK)
     rows = (
         _numbered(counts, ids)
-        .groupBy("word", F.expr(f"context DIV {_CONTEXTS_PER_ROW}"))
+        .withColumn("part", F.expr(f"context DIV {_CONTEXTS_PER_ROW}"))
+        .repartition(tasks, "word", "part")
+        .groupBy("word", "part")
         .agg(F.collect_list("context").alias("contexts"), F.collect_list("weight").alias("weights"))
         .rdd.map(_as_arrays)
         .persist(StorageLevel.MEMORY_AND_DISK)

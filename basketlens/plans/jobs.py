@@ -39,7 +39,7 @@ def clean_sales(run: Run) -> DataFrame:
     if run.config.incremental_sales:
         sales_loads.load_new_lines(run)
         return stored_sales(run)
-    return run.table("clean_sales").write(sales.clean_sales(run.sales, run.items))
+    return run.table("clean_sales").write(run.clean_sales_among(run.inputs["till_lines"]))
 
 
 def item_detail(run: Run) -> DataFrame:

@@ -37,12 +37,17 @@ class Run:
         database = self.config.database
         return Table(self.output / name, f"{database}.{name}" if database else None)
 
-    def sales_among(self, lines: DataFrame) -> DataFrame:
+    def sales_among(self, lines: DataFrame, *item_columns: str) -> DataFrame:
         """The member sales among these till lines, by the run's rules and window."""
-        valid = sales.member_sales(lines, self.config.sales, self.config.window)
         if self.config.sales.listed_families:
-            return sales.with_listed_family(valid, self.items)
-        return valid
+            item_columns += ("family_code",)
+        valid = sales.member_sales(lines, self.config.sales, self.config.window)
+        return sales.with_item_columns(valid, self.items, *item_columns) if item_columns else valid
+
+    def clean_sales_among(self, lines: DataFrame, *extra_columns: str) -> DataFrame:
+        """The same as rows of the clean fact table, with their items' brands and description."""
+        described = self.sales_among(lines, *sales.ITEM_TEXTS)
+        return described.selectExpr(*sales.CLEAN_COLUMNS, *extra_columns)
 
     @cached_property
     def sales(self) -> DataFrame:

@@ -33,7 +33,7 @@ def load_new_lines(run: Run, until: datetime | None = None) -> int:
     last = max(loads.batch_ids(), default=-1)
     until = until or _after_newest_line(run.inputs["till_lines"])
     rules = repr((run.config.window, run.config.sales))
-    arrived = run.sales.where(F.col("load_time") < _clock(until))
+    arrived = run.inputs["till_lines"].where(F.col("load_time") < _clock(until))
     if last >= 0:
         previous = loads.batch(last).notes()
         if previous["rules"] != rules:
@@ -42,7 +42,7 @@ def load_new_lines(run: Run, until: datetime | None = None) -> int:
         if until <= since:
             return last
         arrived = arrived.where(F.col("load_time") >= _clock(since))
-    rows = sales.clean_sales(arrived, run.items, "trxn_date")
+    rows = run.clean_sales_among(arrived, "trxn_date")
     loads.write(last + 1, rows, notes={"until": until.isoformat(), "rules": rules})
     return last + 1
 

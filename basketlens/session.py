@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -9,13 +10,13 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Item-level tables up to this measured size are broadcast. Larger ones are joined by hashing,
-    # without a sort, if each of their partitions is that small.
-    "spark.sql.autoBroadcastJoinThreshold": "64m",
+    # Join by hashing, without a sort, where the smaller side's partitions measure no more.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A run generates several hundred classes; by default only 100 stay compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Training runs many short Python tasks, and each would wait on TCP's delayed acknowledgement.
+    "spark.python.unix.domain.socket.enabled": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -23,6 +24,11 @@ RECOMMENDED_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the application's own process."""
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
+
+
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:

@@ -8,11 +8,12 @@ from contextlib import contextmanager
 from threading import Lock
 from typing import Any, ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from basketlens.plans.run import Run
-from basketlens.sources.scratch import scratch_scope
+from basketlens.session import is_local
+from basketlens.sources.scratch import materialize, scratch_scope
 from basketlens.sources.tables import KeyedTable
 
 # Used unless the session has its own.
@@ -71,6 +72,16 @@ class LiveTable(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
+    def _accumulate(self, parts: DataFrame, batch_id: int, *totals: Column) -> None:
+        """Merge a batch's partial totals with the stored rows of the same keys."""
+        changed = parts.groupBy(*self.keys).agg(*totals)
+        if (stored := self.table.read_before(batch_id)) is not None:
+            changed = materialize(changed)
+            same_key = [stored[key].eqNullSafe(changed[key]) for key in self.keys]
+            touched = stored.join(changed, same_key, "left_semi")
+            changed = changed.unionByName(touched).groupBy(*self.keys).agg(*totals)
+        self.table.upsert(changed, batch_id)
+
     def _writer(self, changes: DataFrame) -> DataStreamWriter:
         def apply_batch(batch: DataFrame, batch_id: int) -> None:
             with scratch_scope():
@@ -82,11 +93,15 @@ class LiveTable(ABC):
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to last no longer."""
+    settings = dict(STATE_SETTINGS)
+    if is_local(spark):
+        # Each partition is a store of its own to open and commit, and they are never coalesced.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with _settings_lock:
-        unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        unset = [key for key in settings if spark.conf.get(key, None) is None]
         try:
             for key in unset:
-                spark.conf.set(key, STATE_SETTINGS[key])
+                spark.conf.set(key, settings[key])
             yield
         finally:
             for key in unset:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from basketlens.keys import SHOPPER
 from basketlens.operators import sales, segments
 from basketlens.operators.skew import lookup
-from basketlens.sources.scratch import materialize
 from basketlens.sources.tables import BatchLog
 from basketlens.streaming.live_table import LiveTable
 
 _TICKET = ("store_code", "ticket_id")
-_AMOUNTS = ("lines", "priced_lines", "sales_amt")
+_AMOUNTS = {"lines": "long", "priced_lines": "long", "sales_amt": "decimal(22,2)"}
 
 
 class CleanSales(LiveTable):
@@ -23,7 +23,7 @@ class CleanSales(LiveTable):
     keys = ()
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return sales.clean_sales(self.run.sales_among(arrivals), self.run.items)
+        return self.run.clean_sales_among(arrivals)
 
     def read(self) -> DataFrame:
         return self.run.spark.read.parquet((self.folder / "table").uri)
@@ -58,13 +58,10 @@ class StoreSales(LiveTable):
 
     def apply(self, changes: DataFrame, batch_id: int) -> None:
         ledger = BatchLog(self.folder / "deliveries")
-        arrived = ledger.write(batch_id, _summed(changes, *self.keys, "ticket_id", "load_time"))
-        corrections = _corrections(ledger.read().join(arrived, list(_TICKET), "left_semi"), batch_id)
-        days = _summed(corrections, *self.keys)
-        if (stored := self.table.read_before(batch_id)) is not None:
-            touched = stored.join(days, ["store_code", "trxn_date"], "left_semi")
-            days = _summed(days.unionByName(touched), *self.keys)
-        self.table.upsert(days, batch_id)
+        deliveries = changes.groupBy(*self.keys, "ticket_id", "load_time").agg(*_sums(*_AMOUNTS))
+        arrived = ledger.write(batch_id, deliveries)
+        history = ledger.read().join(arrived, list(_TICKET), "left_semi")
+        self._accumulate(_corrections(history, batch_id), batch_id, *_sums(*_AMOUNTS))
 
     def read(self) -> DataFrame:
         days = self.table.read().where("lines > 0")
@@ -74,21 +71,24 @@ class StoreSales(LiveTable):
 
 
 class LabelSales(LiveTable):
-    """Weekly sales per store and segment, by the stored labels."""
+    """Weekly sales per store and segment, by the labels that are stored when a sale arrives."""
 
     name = "label_sales"
     keys = ("week_start", "store_code", "label")
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        shoppers = materialize(segments.shopper_labels(self.run.table("customer_labels").read()))
-        labelled = segments.with_shopper_label(self.run.sales_among(arrivals), shoppers)
         monday = F.date_sub("trxn_date", F.weekday("trxn_date"))
-        return sales.totals(labelled.withColumn("week_start", monday), *self.keys)
+        lines = self.run.sales_among(arrivals)
+        return lines.select(*SHOPPER, monday.alias("week_start"), "sales_amt")
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        shoppers = segments.shopper_labels(self.run.table("customer_labels").read())
+        weeks = segments.with_shopper_label(sales.totals(changes, *SHOPPER, "week_start"), shoppers)
+        self._accumulate(weeks, batch_id, *_sums("lines", "sales_amt"))
 
 
-def _summed(rows: DataFrame, *keys: str) -> DataFrame:
-    sums = rows.groupBy(*keys).agg(*(F.sum(amount).alias(amount) for amount in _AMOUNTS))
-    return sums.withColumn("sales_amt", F.col("sales_amt").cast("decimal(22,2)"))
+def _sums(*amounts: str) -> list[Column]:
+    return [F.sum(amount).cast(_AMOUNTS[amount]).alias(amount) for amount in amounts]
 
 
 def _corrections(deliveries: DataFrame, batch_id: int) -> DataFrame:

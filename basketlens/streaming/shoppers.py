@@ -15,25 +15,37 @@ from basketlens.streaming.live_table import LiveTable
 
 
 class MemberTickets(LiveTable):
-    """Each card's number of tickets and its first and last visit, per city and store."""
+    """Each card's number of tickets and its first and last visit, per city and store.
+
+    The state has one row per ticket, whose lines are combined before they are shuffled. A ticket
+    is new as long as all of its lines came in the same batch.
+    """
 
     name = "member_tickets"
     keys = CITY_SHOPPER
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        lines = yardsticks.with_city(self.run.sales_among(arrivals))
-        first_seen = lines.select(*CITY_SHOPPER, "ticket_id").dropDuplicates()
         return (
-            lines.select(*CITY_SHOPPER, "trxn_date")
-            .unionByName(first_seen, allowMissingColumns=True)
-            .groupBy(*CITY_SHOPPER)
+            yardsticks.with_city(self.run.sales_among(arrivals))
+            # In a stream this is the batch's logged time, which stays the same if it runs again.
+            .withColumn("batch_time", F.current_timestamp())
+            .groupBy(*CITY_SHOPPER, "ticket_id")
             .agg(
-                F.count("ticket_id").cast("int").alias("ticket_num"),
+                (F.min("batch_time") == F.max("batch_time")).cast("int").alias("ticket_num"),
                 F.min("trxn_date").alias("first_date"),
                 F.max("trxn_date").alias("last_date"),
             )
         )
 
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        self._accumulate(
+            changes,
+            batch_id,
+            F.sum("ticket_num").cast("int").alias("ticket_num"),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+
 
 class DiscountValues(LiveTable):
     """Each shopper's discount value.
