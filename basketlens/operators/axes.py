@@ -78,7 +78,8 @@ def axis(units: DataFrame, key: str, pairs: AnchorPairs) -> DataFrame:
 
 def with_score(units: DataFrame, key: str, pairs: AnchorPairs) -> DataFrame:
     """Add ``score``, the projection on the pairs' axis. Without an axis there are no rows."""
-    components = [row.component for row in sorted(short_list(axis(units, key, pairs), "dimensions"))]
+    dimensions = sorted(short_list(axis(units, key, pairs), "dimensions"))
+    components = [dimension.component for dimension in dimensions]
     scored = units.withColumn("score", vectors.dot("unit", vectors.constant(components)))
     return scored.where(F.lit(bool(components)))
 

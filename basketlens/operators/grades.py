@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,10 +32,11 @@ def population(values: DataFrame, rules: SegmentRules) -> DataFrame:
     return values.where(graded)
 
 
-def by_measure(values: DataFrame, *measures: str) -> DataFrame:
+def by_measure(values: DataFrame, measures: Collection[str] = MEASURES) -> DataFrame:
     """One row of ``city_code``, ``measure`` and ``value`` for each value that is not null."""
-    columns = [F.col(f"value_{measure}").alias(measure) for measure in measures or MEASURES]
-    return values.unpivot("city_code", columns, "measure", "value").where("value IS NOT NULL")
+    pairs = ", ".join(f"'{measure}', value_{measure}" for measure in measures)
+    stacked = values.selectExpr("city_code", f"stack({len(measures)}, {pairs}) AS (measure, value)")
+    return stacked.where("value IS NOT NULL")
 
 
 def with_scores(values: DataFrame, grades: int = 10) -> DataFrame:
@@ -62,9 +65,12 @@ def city_edges(values: DataFrame, grades: int = 10) -> DataFrame:
     return quantiles.select(*_CITY_MEASURE, "k", "n", edge.alias("edge"))
 
 
-def estimated_city_edges(values: DataFrame, grades: int = 10, rank_error: float = 1e-4) -> DataFrame:
+def estimated_city_edges(
+    values: DataFrame, grades: int = 10, rank_error: float = 1e-4
+) -> DataFrame:
     """The same edges from one aggregation; an inner edge's rank is off by at most that share."""
-    inner = F.percentile_approx("value", [k / grades for k in range(1, grades)], int(1 / rank_error))
+    shares = [k / grades for k in range(1, grades)]
+    inner = F.percentile_approx("value", shares, accuracy=round(1 / rank_error))
     edges = F.concat(F.array(F.min("value")), inner, F.array(F.max("value")))
     return (
         by_measure(values)

@@ -74,7 +74,9 @@ def profile(sales: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 def store_mix(shoppers: DataFrame, formats: DataFrame) -> DataFrame:
     """Each label's share of a store's shoppers, and that share relative to the chain's."""
-    counts = materialize(shoppers.groupBy("store_code", "label").agg(F.count("*").alias("shoppers")))
+    counts = materialize(
+        shoppers.groupBy("store_code", "label").agg(F.count("*").alias("shoppers"))
+    )
     in_chain = F.sum("shoppers").over(Window.partitionBy("label"))
     chain_share = in_chain / counts.select(F.sum("shoppers")).scalar()
     return (

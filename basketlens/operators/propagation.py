@@ -36,7 +36,7 @@ def propagate_ratings(
     open_links = links.where("rating IS NULL").repartition(*SHOPPER).sortWithinPartitions(*SHOPPER)
     open_links.persist()
     try:
-        spread = materialize(brands.where("rating IS NULL").selectExpr("brand_family", "0D AS value"))
+        spread = materialize(open_links.selectExpr("brand_family", "0D AS value").distinct())
         taste = (F.col("rated_total") + F.sum("value").over(shopper)) / F.col("links")
         for _ in range(iterations):
             tastes = lookup(open_links, spread, ["brand_family"]).withColumn("taste", taste)

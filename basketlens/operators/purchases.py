@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from basketlens.keys import CITY_ITEM, CITY_SHOPPER, SHOPPER
 from basketlens.operators import yardsticks
 from basketlens.operators.skew import lookup
+from basketlens.sources.scratch import materialize
 
 # All that values and their yardsticks read of the clean sales.
 LINE_COLUMNS = (
@@ -65,7 +66,8 @@ def purchases(
     if not hot_items:
         return ordinary
     hot_lines = lines.where(is_hot)
-    hot = purchases_against(hot_lines, yardsticks.item_city_stats(hot_lines), own_city)
+    hot_stats = materialize(yardsticks.item_city_stats(hot_lines))
+    hot = purchases_against(hot_lines, hot_stats, own_city)
     if item_columns is not None:
         hot = lookup(hot, item_columns.where(is_hot), ["item_id"], "left")
     return ordinary.unionByName(hot)
@@ -120,7 +122,8 @@ def _with_stats_of_partition(marked: DataFrame, own_city: bool) -> DataFrame:
         f"max(price) OVER ({city_item}) AS max_price",
         f"max(ticket_number) OVER ({city_item}) AS tickets_num",
         f"max(card_number) OVER ({city_item}) AS member_card_num",
-        f"sum(quantity) OVER ({city_item}) AS total_num",
+        # Whole thousandths add up exactly, and far faster than decimals do.
+        f"sum(rint(quantity * 1000)) OVER ({city_item}) / 1000 AS total_num",
     )
     once_per_city = "once_per_ticket AND ticket_number = 1"
     return _with_portions(yardsticks.with_usual_quantity(stats), own_city, once_per_city)

@@ -140,7 +140,7 @@ def _cutoffs_from_quantiles(graded: DataFrame, rules: SegmentRules) -> SegmentRu
     parts = math.lcm(*(share.denominator for share in shares.values()))
     steps = {measure: int(share * parts) for measure, share in shares.items()}
     quantiles = exact_quantiles(
-        grades.by_measure(graded, *steps), ["measure"], "value", parts, steps.values()
+        grades.by_measure(graded, steps), ["measure"], "value", parts, steps.values()
     )
     cutoffs = {row.measure: row.lower for row in quantiles.collect() if row.k == steps[row.measure]}
     return replace(

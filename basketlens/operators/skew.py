@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A value with fewer rows is no burden, whatever its share. Tasks handle the larger number with ease.
+# A value with fewer rows is no burden, whatever its share.
 MIN_HOT_ROWS = 10_000
+# About as many rows as a task sorts without spilling.
 ROWS_PER_TASK = 2_000_000
 
 

@@ -75,7 +75,9 @@ def finest_values(sales: DataFrame, item_brands: DataFrame, amplitudes: DataFram
     return _per_shopper(purchases(sales, hot_items, item_columns=by_item), _FINEST)
 
 
-def pleasure_values(sales: DataFrame, family_scores: DataFrame, own_city: bool = False) -> DataFrame:
+def pleasure_values(
+    sales: DataFrame, family_scores: DataFrame, own_city: bool = False
+) -> DataFrame:
     """How much of each shopper's shopping is treats, counted in usual quantities."""
     hot_items, by_family = side_by_side(
         sales.sparkSession,
@@ -120,7 +122,9 @@ def _per_shopper(bought: DataFrame, *values: _Value) -> DataFrame:
     return bought.groupBy(*SHOPPER).agg(*(value.mean() for value in values))
 
 
-def _amplitudes_by_item(sales: DataFrame, item_brands: DataFrame, amplitudes: DataFrame) -> DataFrame:
+def _amplitudes_by_item(
+    sales: DataFrame, item_brands: DataFrame, amplitudes: DataFrame
+) -> DataFrame:
     """Per item, the total weight of its brand families and their weighted mean amplitude.
 
     A missing amplitude is 0. Brand families with the same weight and amplitude count once.

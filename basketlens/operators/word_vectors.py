@@ -97,7 +97,9 @@ def _skip_gram(words: DataFrame, counts: DataFrame, embedding: Embedding, seed:
     return spark.createDataFrame(table.append_column("vector", learned))
 
 
-def _factorisation(words: DataFrame, counts: DataFrame, embedding: Embedding, seed: int) -> DataFrame:
+def _factorisation(
+    words: DataFrame, counts: DataFrame, embedding: Embedding, seed: int
+) -> DataFrame:
     """For a model too large to broadcast: factorise what skip-gram's dot products converge to.
 
     That is the pairs' pointwise mutual information. ALS keeps its factors on the executors.

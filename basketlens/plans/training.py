@@ -17,13 +17,13 @@ from basketlens.sources.tables import Table
 
 
 class Training:
-    """One embedding's vocabulary and context counts, from which any number of models are learned."""
+    """One embedding's vocabulary and context counts, from which its models are learned."""
 
     def __init__(self, run: Run, extract: DataFrame, embedding: Embedding):
         self._run = run
         self._rules = run.config.training
         self._embedding = embedding
-        self._words = baskets.basket_words(extract, embedding)
+        self._words = materialize(baskets.basket_words(extract, embedding))
         self.model = Table(run.output / "models" / embedding.axis)
 
     @cached_property

@@ -19,12 +19,16 @@ def dashboard_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.dashboard_mix(run_with_labels(spark, data_dir))
 
 
-def dashboard_quarter(spark: SparkSession, data_dir: str, period: Period = LAST_QUARTER) -> DataFrame:
+def dashboard_quarter(
+    spark: SparkSession, data_dir: str, period: Period = LAST_QUARTER
+) -> DataFrame:
     """The dashboard for one period given by hand, its last day included."""
     return jobs.dashboard_mix(run_with_labels(spark, data_dir, periods=(period,)))
 
 
-def dashboard_as_of(spark: SparkSession, data_dir: str, as_of: date = date(2019, 3, 26)) -> DataFrame:
+def dashboard_as_of(
+    spark: SparkSession, data_dir: str, as_of: date = date(2019, 3, 26)
+) -> DataFrame:
     """The dashboard for the nine standard periods as seen on one day, with their bounds."""
     run = run_with_labels(spark, data_dir, periods=standard_periods(as_of))
     rows = dashboard.with_bounds(jobs.dashboard_rows(run), run.periods)

@@ -76,7 +76,9 @@ def labels_quantile_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     return derive(spark, data_dir, segments=SegmentRules(quantile_cutoffs=True)).labels
 
 
-def labels_upsert(spark: SparkSession, data_dir: str, window: DateRange = NEXT_QUARTER) -> DataFrame:
+def labels_upsert(
+    spark: SparkSession, data_dir: str, window: DateRange = NEXT_QUARTER
+) -> DataFrame:
     """The labels after merging in a newer window's, with what happened to each shopper."""
     older = derive(spark, data_dir)
     newer = older.for_window(window)

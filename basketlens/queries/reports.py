@@ -37,7 +37,9 @@ def flag_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_reports.flag_overlap(derive(spark, data_dir).labels)
 
 
-def label_migration(spark: SparkSession, data_dir: str, split: date = date(2018, 7, 1)) -> DataFrame:
+def label_migration(
+    spark: SparkSession, data_dir: str, split: date = date(2018, 7, 1)
+) -> DataFrame:
     """How shoppers move between labels when the window is split and each part labelled alone."""
     whole = derive(spark, data_dir)
     earlier = whole.for_window(DateRange(whole.config.window.start, split))

@@ -1,6 +1,7 @@
 -- uses: basket_words
 WITH bought AS (
-    SELECT axis, word, count(*) AS occurrences, count(DISTINCT (store_code, member_card)) AS shoppers
+    SELECT axis, word, count(*) AS occurrences,
+           count(DISTINCT (store_code, member_card)) AS shoppers
     FROM basket_words
     GROUP BY axis, word
 ), anchors AS (

@@ -5,7 +5,8 @@ WITH listed AS (
     WHERE itmdpcd IS NOT NULL AND itmitmcd IS NOT NULL AND itmldesc IS NOT NULL
 ), induced AS (
     SELECT *,
-           left(itmldesc, IF(count(DISTINCT left(itmldesc, 3)) OVER alike = 1, 3, 2)) AS induced_brand
+           left(itmldesc, IF(count(DISTINCT left(itmldesc, 3)) OVER alike = 1, 3, 2))
+               AS induced_brand
     FROM listed
     WINDOW alike AS (PARTITION BY family_code, left(itmldesc, 2))
 )

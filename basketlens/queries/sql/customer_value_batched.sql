@@ -4,7 +4,8 @@ WITH lines AS (
     FROM city_lines JOIN item_city_stats USING (city_code, item_id)
 ), branded AS (
     SELECT *,
-           1 / log10(count(DISTINCT ticket_id) OVER (PARTITION BY batch_id, brand_family) + 1) AS weight
+           1 / log10(count(DISTINCT ticket_id) OVER (PARTITION BY batch_id, brand_family) + 1)
+               AS weight
     FROM lines JOIN item_brands USING (item_id) LEFT JOIN brand_ratings USING (brand_family)
 ), finest AS (
     SELECT batch_id, member_card, store_code, round(weighted_avg(amplitude, weight), 9) AS value_f

@@ -17,7 +17,8 @@ WITH today AS (
     ) AS bounds (period_type, first_day, day_after)
 )
 SELECT brandname, territoryname, categoryname, store_format, period_type, label,
-       count(DISTINCT buyer) AS number, IF(has_share, number / sum(number) OVER peers, NULL) AS perct,
+       count(DISTINCT buyer) AS number,
+       IF(has_share, number / sum(number) OVER peers, NULL) AS perct,
        date_start, date_end
 FROM labelled_feed JOIN periods ON ticket_date >= date_start AND ticket_date < date_end
 GROUP BY brandname, territoryname, categoryname, store_format, period_type, label, has_share,

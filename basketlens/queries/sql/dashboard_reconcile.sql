@@ -1,5 +1,6 @@
 WITH till AS (
-    SELECT DISTINCT member_card AS card, store_code, trxn_date AS day, true AS at_till FROM till_lines
+    SELECT DISTINCT member_card AS card, store_code, trxn_date AS day, true AS at_till
+    FROM till_lines
 ), feed AS (
     SELECT DISTINCT card_account AS card, store_code, ticket_date AS day, true AS reported
     FROM dashboard_fact

@@ -4,7 +4,8 @@ WITH visits AS (
            (card_account, feed.store_code) AS shopper
     FROM dashboard_fact AS feed
     JOIN report_periods ON ticket_date >= date_start AND ticket_date < date_end
-    LEFT JOIN shopper_labels AS own ON member_card = card_account AND own.store_code = feed.store_code
+    LEFT JOIN shopper_labels AS own
+        ON member_card = card_account AND own.store_code = feed.store_code
     WHERE card_account IS NOT NULL AND feed.store_code IS NOT NULL AND categoryname IS NOT NULL
 ), counted AS (
     SELECT period_type,

@@ -5,7 +5,8 @@ WITH named AS (
     WHERE itmldesc IS NOT NULL AND family_code IS NOT NULL
 ), induced AS (
     SELECT *,
-           left(itmldesc, IF(count(DISTINCT left(itmldesc, 3)) OVER alike = 1, 3, 2)) AS induced_brand
+           left(itmldesc, IF(count(DISTINCT left(itmldesc, 3)) OVER alike = 1, 3, 2))
+               AS induced_brand
     FROM named
     WINDOW alike AS (PARTITION BY family_code, left(itmldesc, 2))
 )

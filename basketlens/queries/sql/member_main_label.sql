@@ -7,7 +7,8 @@ WITH weighed AS (
 SELECT member_card,
        CAST(count(DISTINCT store_code) AS INTEGER) AS stores,
        CAST(count(DISTINCT label) AS INTEGER) AS label_count,
-       first(label ORDER BY label_tickets DESC, precedence) FILTER (label IS NOT NULL) AS main_label,
+       first(label ORDER BY label_tickets DESC, precedence) FILTER (label IS NOT NULL)
+           AS main_label,
        max(label_tickets) FILTER (label IS NOT NULL) / sum(ticket_num) AS ticket_share
 FROM weighed
 GROUP BY member_card

@@ -110,7 +110,7 @@ def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_baskets(derived: Derived, embedding: Embedding) -> DataFrame:
-    pieces = baskets.baskets(derived.basket_words(embedding), _RULES.piece_words)
+    pieces = baskets.baskets(materialize(derived.basket_words(embedding)), _RULES.piece_words)
     stored = derived.run.table(f"{embedding.axis}_baskets").write(pieces)
     write_corpus(stored, (derived.run.output / "corpus" / embedding.axis).uri)
     return stored

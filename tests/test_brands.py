@@ -30,13 +30,14 @@ def test_a_third_character_needs_the_whole_group(spark):
         ("q", "1", "q"),
         ("", "1", ""),
     ]
-    items = [(None, text, code) for text, code, _ in expected] + [("b", None, "1"), ("b", "x", None)]
+    items = [(None, text, code) for text, code, _ in expected]
+    items += [("b", None, "1"), ("b", "x", None)]
     detail = brands.item_detail(described(spark, *items), table(spark, FAMILIES, []))
     assert tuples(detail, "itmldesc", "family_code", "induced_brand") == sorted(expected)
 
 
 def test_the_induced_brand_replaces_only_a_null_or_empty_one(spark):
-    items = described(spark, (None, "abc", "1"), ("", "abc", "1"), (" ", "abc", "1"), ("b", "x", "2"))
+    items = described(spark, *((brand, "abc", "1") for brand in (None, "", " ")), ("b", "x", "2"))
     detail = brands.item_detail(items, table(spark, FAMILIES, [("1", "tea"), ("1", "tea")]))
     assert tuples(detail, "item_id", "listed_brand_family", "brand_family") == [
         (0, None, "abc_tea"),

@@ -45,7 +45,8 @@ def test_a_card_seen_on_many_days_counts_once_in_a_period(spark):
         "string(NULL) AS brandname",
         "DATE '2019-01-01' + int(id DIV 20000) AS ticket_date",
     )
-    periods = [Period(name, date(2019, 1, 1), date(2019, 1, end)) for name, end in zip("ab", (2, 20))]
+    start = date(2019, 1, 1)
+    periods = [Period("a", start, date(2019, 1, 2)), Period("b", start, date(2019, 1, 20))]
     reach = dashboard.period_reach(dashboard.daily_reach(feed), periods)
     assert tuples(reach, "period_type", "lines", "cards") == [
         ("a", 20_000, pytest.approx(20_000, rel=0.04)),

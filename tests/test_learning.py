@@ -40,7 +40,8 @@ def rank_correlation(scores: pd.DataFrame, column: str, ratings_file: str) -> fl
 def test_context_counts_equal_a_walk_over_the_baskets(spark):
     random = Random(2)
     baskets = [random.choices("abcde", k=size) for size in (1, 2, 6, 30)]
-    counts = word_vectors.context_counts(table(spark, "words array<string>", zip(baskets)), window=3)
+    pieces = table(spark, "words array<string>", zip(baskets))
+    counts = word_vectors.context_counts(pieces, window=3)
     letters = table(spark, "word string", zip("abcde")).selectExpr("word", "xxhash64(word) AS key")
     word_of = mapping(letters, "key", "word")
     found, expected = Counter(), Counter()
@@ -84,7 +85,7 @@ def test_amplitudes_lie_along_the_anchors_and_agree_with_unseen_ratings(spark, s
     )
     vector = dict(zip(learned.brand_family, learned.vector))
     pairs = pd.read_parquet(f"{small_chain}/anchor_pairs.parquet").query("axis == 'finest'")
-    steps = np.array([vector[pair.high_word] - vector[pair.low_word] for pair in pairs.itertuples()])
+    steps = np.stack(pairs.high_word.map(vector) - pairs.low_word.map(vector))
     axis = (steps / np.linalg.norm(steps, axis=1, keepdims=True)).mean(axis=0)
     assert learned.amplitude.to_numpy() == pytest.approx(np.stack(learned.vector) @ axis)
     assert rank_correlation(learned, "amplitude", f"{small_chain}/brand_ratings.parquet") > 0.8
@@ -117,7 +118,7 @@ def test_an_anchor_outside_the_vocabulary_stops_the_job_before_training(
 def test_chain_vectors_cover_more_words_and_put_neighbours_close(
     spark, tiny_chain, query, axis, dimensions
 ):
-    vectors = {w: np.array(v) for w, v in mapping(query(spark, tiny_chain), "word", "vector").items()}
+    vectors = mapping(query(spark, tiny_chain), "word", "vector")
     words = run_sql(definition("basket_vocabulary"), tiny_chain).to_pandas()
     assert set(words[words.kept & (words.axis == axis)].word) < vectors.keys()
     matrix = np.stack(list(vectors.values()))
@@ -127,7 +128,7 @@ def test_chain_vectors_cover_more_words_and_put_neighbours_close(
         bought.assign(place=bought.place + 1), on=["store_code", "member_card", "place"]
     )
     near = [
-        vectors[a] @ vectors[b]
+        np.dot(vectors[a], vectors[b])
         for a, b in zip(neighbours.word_x, neighbours.word_y)
         if a != b and a in vectors and b in vectors
     ]

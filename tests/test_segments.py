@@ -45,7 +45,7 @@ def test_only_regular_cards_in_regular_stores_are_graded(spark):
     shoppers = [("1", "101"), ("1", "190"), ("1", "901"), ("1", "353"), ("1\n", "101"), ("", "101")]
     values = table(spark, VALUES, [(card, "C", store) for card, store in shoppers])
     assert tuples(grades.population(values, RULES), "member_card", "store_code") == shoppers[:2]
-    everyone = replace(RULES, excluded_stores=(), excluded_store_prefixes=(), digit_cards_only=False)
+    everyone = SegmentRules(excluded_stores=(), excluded_store_prefixes=(), digit_cards_only=False)
     assert grades.population(values, everyone).count() == len(shoppers)
 
 
@@ -54,7 +54,8 @@ def test_scores_follow_the_rank_within_the_city(spark):
     rows = [("1", city, "1", value) for city, values in cities.items() for value in values]
     scored = grades.with_scores(table(spark, VALUES, rows))
     assert scored.count() == len(rows)
-    assert set(tuples(scored.where("d_score IS NOT NULL"), "value_d", "d_score")) == {(2, 0.4), (3, 1)}
+    graded = scored.where("d_score IS NOT NULL")
+    assert tuples(graded, "value_d", "d_score") == [(2, 0.4)] * 3 + [(3, 1)]
 
 
 def test_flags_and_labels_for_every_combination_of_grades(every_grade):
@@ -169,5 +170,6 @@ class TestClusters:
     @pytest.mark.parametrize("points", [0, 1, 3, 5])
     def test_there_are_fewer_clusters_only_with_fewer_points(self, spark, points):
         rows = [("1", "C", "1", 10.0**n, 0.1, 0.1) for n in range(points) for _ in range(1 + 9 * n)]
-        found = set(tuples(clusters.with_cluster(table(spark, VALUES, rows)), "cluster_id", "value_d"))
+        clustered = clusters.with_cluster(table(spark, VALUES, rows))
+        found = set(tuples(clustered, "cluster_id", "value_d"))
         assert sorted(cluster for cluster, _ in found) == list(range(points))

@@ -26,7 +26,8 @@ STORES = [("007", "Hyper"), ("8", ""), ("9", None)]
 # Made up to break a CSV reader.
 AWKWARD_TEXTS = [
     *(None, "", " ", "NULL", "null", "007", '"', '""', "\\", '\\"', "a,b", "#x", "\\N", "\0"),
-    *("\n", "\r", "\r\n", "a\rb", "a\r", " a\n", "𠀀", "\N{ZERO WIDTH NO-BREAK SPACE}", "x" * 70_000),
+    *("\n", "\r", "\r\n", "a\rb", "a\r", " a\n", "𠀀", "\N{ZERO WIDTH NO-BREAK SPACE}"),
+    "x" * 70_000,
 ]
 
 
