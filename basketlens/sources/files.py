@@ -36,9 +36,11 @@ class Location:
     def is_file(self) -> bool:
         return self._files.isFile(self._path)
 
-    def is_empty(self) -> bool:
-        """Whether there is no file here, nor in any folder below."""
-        return not (self.exists() and self._files.listFiles(self._path, True).hasNext())
+    def any_file(self) -> Location | None:
+        """This file, or one in this folder or below it, if there is any."""
+        if not self.exists() or not (found := self._files.listFiles(self._path, True)).hasNext():
+            return None
+        return Location(self.spark, found.next().getPath().toString())
 
     def glob(self, pattern: str) -> list[str]:
         """The matching paths below this folder, relative to it and sorted."""

@@ -34,7 +34,7 @@ class Inputs:
         if source.format == "table":
             return schemas.conform(reader.table(source.location), schemas.INPUTS[name], name)
         location = Location(self._spark, source.location)
-        if not location.is_empty():
+        if location.any_file() is not None:
             schemas.conform(self._open(name), schemas.INPUTS[name], name)
         path = location.uri
         if location.is_file():

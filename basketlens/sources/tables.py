@@ -60,15 +60,15 @@ class Table:
         """
         if not self.exists():
             return self.write(rows, partition_by=column)
-        older_files = set(self.folder.glob(f"{column}=*/*.parquet"))
+        replaced = {f"{column}={value}" for value in values}
+        names = (name for name in self.folder.glob(f"{column}=*") if unquote(name) in replaced)
+        older_files = {name: (self.folder / name).any_file() for name in names}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.uri, partitionBy=column)
-        surviving_files = older_files.intersection(self.folder.glob(f"{column}=*/*.parquet"))
-        replaced = {f"{column}={value}" for value in values}
-        for partition in {file.partition("/")[0] for file in surviving_files}:
-            if unquote(partition) in replaced:
+        for name, older_file in older_files.items():
+            if older_file is not None and older_file.exists():
                 nothing = rows.drop(column).where(F.lit(False))
-                nothing.write.mode("overwrite").parquet((self.folder / partition).uri)
+                nothing.write.mode("overwrite").parquet((self.folder / name).uri)
         self._publish(rows.schema, column, redefine=False)
         return self.read()
 

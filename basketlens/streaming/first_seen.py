@@ -1,0 +1,21 @@
+"""Telling, in a streaming aggregation, which keys the current batch is the first to bring.
+
+``dropDuplicates`` would tell too, but it shuffles every copy of a key to one task. An aggregation
+combines the copies first, and can keep other totals in the same state row.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_batch_time(arrivals: DataFrame) -> DataFrame:
+    """Add the batch's logged time, which stays the same if the batch has to run again."""
+    return arrivals.withColumn("batch_time", F.current_timestamp())
+
+
+def is_new(condition: Column | bool = True) -> Column:
+    """An aggregate: whether the key's first row that meets the condition is in this batch."""
+    first_met = F.min(F.when(F.lit(condition), F.col("batch_time")))
+    return first_met == F.max("batch_time")

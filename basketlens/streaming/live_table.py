@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import cached_property
 from threading import Lock
 from typing import Any, ClassVar
 
@@ -31,37 +32,24 @@ _settings_lock = Lock()
 class LiveTable(ABC):
     """A stored table, and the streaming query that keeps it current.
 
-    A batch that is run again after a stop writes the same numbered batch of the table again, so
-    input is neither lost nor doubled. ``source_options`` go to the file source, for instance
-    ``maxBytesPerTrigger``.
+    ``source_options`` go to the file source, for instance ``maxBytesPerTrigger``.
     """
 
     name: ClassVar[str]
-    keys: ClassVar[tuple[str, ...]]
     source: ClassVar[str] = "till_lines"
 
     def __init__(self, run: Run, **source_options: str):
         self.run = run
         self.folder = run.output / "live" / self.name
-        self.table = KeyedTable(self.folder / "table", self.keys)
         self._source_options = source_options
 
     @abstractmethod
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        """The streaming plan, whose every batch goes to :meth:`apply`."""
-
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        """Bring the table up to date with one batch."""
-        self.table.upsert(changes, batch_id)
-
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self.table.read()
 
     def start(self, **trigger: Any) -> StreamingQuery:
         """Start or resume the query, with the arguments of ``DataStreamWriter.trigger`` if any."""
-        arrivals = self.run.inputs.stream(self.source, **self._source_options)
-        writer = self._writer(self.changes(arrivals))
+        writer = self._writer(self.run.inputs.stream(self.source, **self._source_options))
         if trigger:
             writer = writer.trigger(**trigger)
         with _state_settings(self.run.spark):
@@ -72,22 +60,57 @@ class LiveTable(ABC):
         self.start(availableNow=True).awaitTermination()
         return self.read()
 
-    def _accumulate(self, parts: DataFrame, batch_id: int, *totals: Column) -> None:
-        """Merge a batch's partial totals with the stored rows of the same keys."""
+    @abstractmethod
+    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        """The query from the source's rows to the table."""
+
+
+class UpsertedTable(LiveTable):
+    """A live table whose rows change.
+
+    A batch that runs again after a stop finds the table as it was before, and writes the same
+    numbered upsert again. So input is neither lost nor doubled.
+    """
+
+    keys: ClassVar[tuple[str, ...]]
+
+    @abstractmethod
+    def changes(self, arrivals: DataFrame) -> DataFrame:
+        """The streaming part of the work."""
+
+    @abstractmethod
+    def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that one batch of changes adds to the table or replaces in it."""
+
+    @cached_property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.folder / "table", self.keys)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+    def apply(self, changes: DataFrame, batch_id: int) -> None:
+        """Bring the table up to date with one batch."""
+        with scratch_scope():
+            self.table.upsert(self.changed_rows(changes, batch_id), batch_id)
+
+    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        return self.changes(arrivals).writeStream.outputMode("update").foreachBatch(self.apply)
+
+    def _merged(
+        self, parts: DataFrame, batch_id: int, totals: Sequence[Column], whole: Sequence[str] = ()
+    ) -> DataFrame:
+        """A batch's partial totals, merged with the stored rows of the same keys.
+
+        ``whole`` names some of the keys, to bring in all stored rows that agree in just those.
+        """
         changed = parts.groupBy(*self.keys).agg(*totals)
-        if (stored := self.table.read_before(batch_id)) is not None:
-            changed = materialize(changed)
-            same_key = [stored[key].eqNullSafe(changed[key]) for key in self.keys]
-            touched = stored.join(changed, same_key, "left_semi")
-            changed = changed.unionByName(touched).groupBy(*self.keys).agg(*totals)
-        self.table.upsert(changed, batch_id)
-
-    def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        def apply_batch(batch: DataFrame, batch_id: int) -> None:
-            with scratch_scope():
-                self.apply(batch, batch_id)
-
-        return changes.writeStream.outputMode("update").foreachBatch(apply_batch)
+        if (stored := self.table.read_before(batch_id)) is None:
+            return changed
+        changed = materialize(changed)
+        same = [stored[key].eqNullSafe(changed[key]) for key in whole or self.keys]
+        touched = stored.join(changed, same, "left_semi").select(*changed.columns)
+        return changed.unionByName(touched).groupBy(*self.keys).agg(*totals)
 
 
 @contextmanager

@@ -10,29 +10,26 @@ from basketlens.keys import SHOPPER
 from basketlens.operators import sales, segments
 from basketlens.operators.skew import lookup
 from basketlens.sources.tables import BatchLog
-from basketlens.streaming.live_table import LiveTable
+from basketlens.streaming.live_table import LiveTable, UpsertedTable
 
 _TICKET = ("store_code", "ticket_id")
-_AMOUNTS = {"lines": "long", "priced_lines": "long", "sales_amt": "decimal(22,2)"}
+_AMOUNT_TYPES = {"lines": "long", "priced_lines": "long", "sales_amt": "decimal(22,2)"}
 
 
 class CleanSales(LiveTable):
     """The clean fact. It only grows, so Spark's own exactly-once file sink appends to it."""
 
     name = "clean_sales"
-    keys = ()
-
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        return self.run.clean_sales_among(arrivals)
 
     def read(self) -> DataFrame:
         return self.run.spark.read.parquet((self.folder / "table").uri)
 
-    def _writer(self, changes: DataFrame) -> DataStreamWriter:
-        return changes.writeStream.format("parquet").option("path", (self.folder / "table").uri)
+    def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
+        clean = self.run.clean_sales_among(arrivals)
+        return clean.writeStream.format("parquet").option("path", (self.folder / "table").uri)
 
 
-class StoreSales(LiveTable):
+class StoreSales(UpsertedTable):
     """Daily member sales per territory and store, from each ticket's earliest delivery only.
 
     Files need not arrive in the order of their ``load_time``. A ledger keeps the totals of every
@@ -56,12 +53,15 @@ class StoreSales(LiveTable):
             amount.alias("sales_amt"),
         )
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        ledger = BatchLog(self.folder / "deliveries")
-        deliveries = changes.groupBy(*self.keys, "ticket_id", "load_time").agg(*_sums(*_AMOUNTS))
+    def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        ledger, sums = BatchLog(self.folder / "deliveries"), _sums(*_AMOUNT_TYPES)
+        deliveries = changes.groupBy(*self.keys, "ticket_id", "load_time").agg(*sums)
         arrived = ledger.write(batch_id, deliveries)
-        history = ledger.read().join(arrived, list(_TICKET), "left_semi")
-        self._accumulate(_corrections(history, batch_id), batch_id, *_sums(*_AMOUNTS))
+        # Ticket ids mostly rise with time, so their range lets the scan skip old ledger files.
+        id_range = arrived.select(F.min("ticket_id"), F.max("ticket_id")).first()
+        nearby = ledger.read().where(F.col("ticket_id").between(*id_range))
+        history = nearby.join(arrived, list(_TICKET), "left_semi")
+        return self._merged(_corrections(history, batch_id), batch_id, sums)
 
     def read(self) -> DataFrame:
         days = self.table.read().where("lines > 0")
@@ -70,7 +70,7 @@ class StoreSales(LiveTable):
         )
 
 
-class LabelSales(LiveTable):
+class LabelSales(UpsertedTable):
     """Weekly sales per store and segment, by the labels that are stored when a sale arrives."""
 
     name = "label_sales"
@@ -81,14 +81,14 @@ class LabelSales(LiveTable):
         lines = self.run.sales_among(arrivals)
         return lines.select(*SHOPPER, monday.alias("week_start"), "sales_amt")
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
+    def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
         shoppers = segments.shopper_labels(self.run.table("customer_labels").read())
         weeks = segments.with_shopper_label(sales.totals(changes, *SHOPPER, "week_start"), shoppers)
-        self._accumulate(weeks, batch_id, *_sums("lines", "sales_amt"))
+        return self._merged(weeks, batch_id, _sums("lines", "sales_amt"))
 
 
 def _sums(*amounts: str) -> list[Column]:
-    return [F.sum(amount).cast(_AMOUNTS[amount]).alias(amount) for amount in amounts]
+    return [F.sum(amount).cast(_AMOUNT_TYPES[amount]).alias(amount) for amount in amounts]
 
 
 def _corrections(deliveries: DataFrame, batch_id: int) -> DataFrame:
@@ -104,5 +104,5 @@ def _corrections(deliveries: DataFrame, batch_id: int) -> DataFrame:
     return (
         lookup(deliveries, earliest, _TICKET)
         .where(sign != 0)
-        .withColumns({amount: F.col(amount) * sign for amount in _AMOUNTS})
+        .withColumns({amount: F.col(amount) * sign for amount in _AMOUNT_TYPES})
     )

@@ -11,14 +11,14 @@ from basketlens.operators.purchases import LINE_COLUMNS
 from basketlens.operators.skew import lookup
 from basketlens.sources.scratch import materialize
 from basketlens.sources.tables import BatchLog, KeyedTable
-from basketlens.streaming.live_table import LiveTable
+from basketlens.streaming.first_seen import is_new, with_batch_time
+from basketlens.streaming.live_table import UpsertedTable
 
 
-class MemberTickets(LiveTable):
+class MemberTickets(UpsertedTable):
     """Each card's number of tickets and its first and last visit, per city and store.
 
-    The state has one row per ticket, whose lines are combined before they are shuffled. A ticket
-    is new as long as all of its lines came in the same batch.
+    The state has one row per ticket, which counts when it is new.
     """
 
     name = "member_tickets"
@@ -26,28 +26,25 @@ class MemberTickets(LiveTable):
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
         return (
-            yardsticks.with_city(self.run.sales_among(arrivals))
-            # In a stream this is the batch's logged time, which stays the same if it runs again.
-            .withColumn("batch_time", F.current_timestamp())
+            with_batch_time(yardsticks.with_city(self.run.sales_among(arrivals)))
             .groupBy(*CITY_SHOPPER, "ticket_id")
             .agg(
-                (F.min("batch_time") == F.max("batch_time")).cast("int").alias("ticket_num"),
+                is_new().cast("int").alias("ticket_num"),
                 F.min("trxn_date").alias("first_date"),
                 F.max("trxn_date").alias("last_date"),
             )
         )
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
-        self._accumulate(
-            changes,
-            batch_id,
+    def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        totals = [
             F.sum("ticket_num").cast("int").alias("ticket_num"),
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
-        )
+        ]
+        return self._merged(changes, batch_id, totals)
 
 
-class DiscountValues(LiveTable):
+class DiscountValues(UpsertedTable):
     """Each shopper's discount value.
 
     A sale moves its item's top price, reach or usual quantity in that city, and with them the
@@ -61,7 +58,7 @@ class DiscountValues(LiveTable):
     def changes(self, arrivals: DataFrame) -> DataFrame:
         return yardsticks.with_city(self.run.sales_among(arrivals)).select(*LINE_COLUMNS)
 
-    def apply(self, changes: DataFrame, batch_id: int) -> None:
+    def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
         ledger = BatchLog(self.folder / "purchases")
         of_moved_items = of_their_buyers = arrived = ledger.write(batch_id, changes)
         if ledger.batch_ids() != [batch_id]:
@@ -70,7 +67,7 @@ class DiscountValues(LiveTable):
             of_their_buyers = _sharing(purchases, of_moved_items, SHOPPER)
         stats = KeyedTable(self.folder / "item_city_stats", CITY_ITEM)
         stats.upsert(yardsticks.item_city_stats(of_moved_items), batch_id)
-        self.table.upsert(values.discount_values(of_their_buyers, stats.read()), batch_id)
+        return values.discount_values(of_their_buyers, stats.read())
 
 
 def _sharing(purchases: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
