@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlens.keys import CITY_ITEM
 from basketlens.operators.ranking import exact_quantiles
+from basketlens.operators.sales import totals
 from basketlens.operators.skew import lookup
 from basketlens.operators.values import VALUE_DECIMALS
 from basketlens.operators.yardsticks import with_city
@@ -135,6 +136,24 @@ def reconcile_visits(lines: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def resent_tickets(lines: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per store, how much of the member sales came with a later delivery of a known ticket."""
+    ticket = ("store_code", "ticket_id")
+    first_loads = lines.groupBy(*ticket).agg(F.min("load_time").alias("first_load"))
+    return (
+        lookup(totals(sales, *ticket, "load_time"), first_loads, ticket)
+        .withColumn("again", F.expr("load_time > first_load"))
+        .groupBy("store_code")
+        .agg(
+            F.expr("sum(lines) AS lines"),
+            F.expr("count(DISTINCT IF(again, ticket_id, NULL)) AS resent_tickets"),
+            F.expr("sum(IF(again, lines, 0)) AS resent_lines"),
+            F.expr("CAST(sum(IF(again, sales_amt, NULL)) AS decimal(22,2)) AS resent_amt"),
+        )
+        .withColumn("resent_share", F.expr("resent_lines / lines"))
+    )
+
+
 def shared_cards(sales: DataFrame, min_stores: int = 5, min_day_tickets: int = 10) -> DataFrame:
     """The cards used in too many stores, or too often on one day, to be a single household's."""
     visits = materialize(

@@ -5,6 +5,7 @@ The functions take vectors of length 1 in a column ``unit``, identified by a ``k
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from typing import Any
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 from basketlens.functions import vectors
 from basketlens.sources.small_tables import literal_table, short_list
 
+log = logging.getLogger(__name__)
+
 AnchorPairs = Sequence[tuple[Any, Any]]
 
 
@@ -39,8 +42,11 @@ def known_pairs(
     found = short_list(rows.select(key).where(F.col(key).isin(*anchors)), "anchors")
     missing = sorted(set(anchors) - {row[key] for row in found})
     usable = [pair for pair in pairs if not set(pair) & set(missing)]
-    if missing and not (skip_missing and usable):
-        raise MissingAnchors(f"anchors outside the vocabulary: {', '.join(map(str, missing))}")
+    if missing:
+        problem = f"anchors outside the vocabulary: {', '.join(map(str, missing))}"
+        if not (skip_missing and usable):
+            raise MissingAnchors(problem)
+        log.warning("leaving out the pairs with %s", problem)
     if not usable:
         raise MissingAnchors("the axis has no anchor pairs")
     return usable

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.functions.numbers import whole_quotient
+from basketlens.operators.skew import lookup
 from basketlens.sources.scratch import materialize
 
 # Slices of numbers are 1/1024 wide around zero and grow with the magnitude. Shopper values, which
@@ -31,6 +32,20 @@ def with_position(
     return _positions(sliced, starts, keys, order, weight).select(*rows.columns, "position")
 
 
+def rank_correlation(rows: DataFrame, keys: Sequence[str], first: str, second: str) -> DataFrame:
+    """Per group, Spearman's ``rank_correlation`` of the ``n`` rows that have both values."""
+    ranked = complete = rows.dropna(subset=[first, second])
+    for value in (first, second):
+        ties = complete.groupBy(*keys, value).agg(F.count("*").alias("copies"))
+        middle_ranks = with_position(ties, keys, [value], "copies").selectExpr(
+            *keys, value, f"position + (copies + 1) / 2 AS {value}_rank"
+        )
+        ranked = lookup(ranked, middle_ranks, [*keys, value])
+    x, y = f"{first}_rank", f"{second}_rank"
+    correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return ranked.groupBy(*keys).agg(F.count("*").alias("n"), correlation.alias("rank_correlation"))
+
+
 def order_statistics(
     rows: DataFrame,
     keys: Sequence[str],

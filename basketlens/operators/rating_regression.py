@@ -15,9 +15,7 @@ from basketlens.sources.scratch import materialize
 _PRIOR_WORDS = 0.5
 
 
-def predict_ratings(
-    words: DataFrame, ratings: DataFrame, axis: str, hold_out_every: int = 5
-) -> DataFrame:
+def predict_ratings(words: DataFrame, ratings: DataFrame, hold_out_every: int = 5) -> DataFrame:
     """Each word's ``predicted`` rating, by ridge regression on its ``vector``.
 
     Every so many rated words, in text order, are ``held_out`` of the fit to measure it by.
@@ -39,6 +37,4 @@ def predict_ratings(
         fit = ridge.fit(training)
         linear = vectors.dot("vector", vectors.constant(fit.coefficients.toArray())) + fit.intercept
         predicted = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), linear))
-    return split.select(
-        F.lit(axis).alias("axis"), "word", "rating", "held_out", predicted.alias("predicted")
-    )
+    return split.select("word", "rating", "held_out", predicted.alias("predicted"))

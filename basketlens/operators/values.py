@@ -33,10 +33,12 @@ class _Value:
     score: str
     weight: str
 
+    def total_weight(self) -> Column:
+        return F.expr(f"sum({self.weight}) FILTER (WHERE {self.counted})")
+
     def mean(self) -> Column:
-        weight = f"IF({self.counted}, {self.weight}, NULL)"
-        mean = f"try_divide(sum(({self.score}) * {weight}), sum({weight}))"
-        return F.expr(f"round({mean}, {VALUE_DECIMALS}) AS {self.name}")
+        total = F.expr(f"sum(({self.score}) * ({self.weight})) FILTER (WHERE {self.counted})")
+        return F.round(F.try_divide(total, self.total_weight()), VALUE_DECIMALS).alias(self.name)
 
 
 _DISCOUNT = _Value(
@@ -65,6 +67,25 @@ def discount_values(sales: DataFrame, stats: DataFrame | None = None) -> DataFra
     return _per_shopper(purchases(sales, hot_values(sales, "item_id")), _DISCOUNT)
 
 
+def main_discount_items(sales: DataFrame) -> DataFrame:
+    """Per shopper, the item that weighs most in the discount value, its share and its discount."""
+    by_item = (
+        purchases(sales, hot_values(sales, "item_id"))
+        .groupBy(*SHOPPER, "item_id")
+        .agg(_DISCOUNT.total_weight().alias("weight"), _DISCOUNT.mean())
+    )
+    heaviest_first = F.struct(-F.round("weight", VALUE_DECIMALS), "item_id", "weight", "value_d")
+    shoppers = by_item.groupBy(*SHOPPER).agg(
+        F.min(heaviest_first).alias("main"), F.sum("weight").alias("all_weight")
+    )
+    return shoppers.selectExpr(
+        *SHOPPER,
+        "main.item_id",
+        "main.weight / all_weight AS weight_share",
+        "main.value_d AS item_discount",
+    )
+
+
 def finest_values(sales: DataFrame, item_brands: DataFrame, amplitudes: DataFrame) -> DataFrame:
     """How fine each shopper's brands are. Rare brands weigh most; quantities do not matter."""
     hot_items, by_item = side_by_side(

@@ -40,9 +40,9 @@ class Training:
         pairs = self._run.anchor_pairs(self._embedding.axis)
         return axes.known_pairs(self.vocabulary, "word", pairs, self._rules.skip_missing_anchors)
 
-    def vectors(self, seed: int) -> DataFrame:
+    def vectors(self) -> DataFrame:
         """Learn ``word``, ``occurrences`` and ``vector``, without saving them."""
-        return word_vectors.train(self.vocabulary, self.context_counts, self._embedding, seed)
+        return self.vectors_per_seed([self._rules.seed])[0]
 
     def vectors_per_seed(self, seeds: Sequence[int]) -> list[DataFrame]:
         """Learn several models side by side."""
@@ -52,7 +52,7 @@ class Training:
     def save_model(self) -> DataFrame:
         """Learn the vectors, save them in place of an older model and return them as loaded."""
         settings = {**asdict(self._embedding), "seed": self._rules.seed}
-        return self.model.write(self.vectors(self._rules.seed), notes=settings)
+        return self.model.write(self.vectors(), notes=settings)
 
 
 def score_words(vectors: DataFrame, pairs: axes.AnchorPairs) -> DataFrame:

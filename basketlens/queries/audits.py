@@ -37,6 +37,12 @@ def dashboard_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile_visits(inputs["till_lines"], inputs["dashboard_fact"])
 
 
+def resent_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far tickets that were sent again inflate each store's clean sales."""
+    run = open_run(spark, data_dir)
+    return audits.resent_tickets(run.inputs["till_lines"], run.sales)
+
+
 def shared_card_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards too busy to be one household's, which distort baskets and labels."""
     return audits.shared_cards(open_run(spark, data_dir).sales)

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.concurrency import side_by_side
-from basketlens.config import Jitter, SegmentRules, ValueRules
+from basketlens.config import Jitter, SegmentRules, TrainingRules, ValueRules
 from basketlens.keys import CITY_SHOPPER
 from basketlens.operators import clusters, cutoffs, grades, segments
 from basketlens.periods import DateRange
@@ -108,6 +108,9 @@ def shopper_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each shopper keeps their label when training and noise get other seeds."""
-    noisy = SegmentRules(jitter=SLIGHT_NOISE)
-    return stability.label_stability(open_run(spark, data_dir, segments=noisy))
+    """How often each shopper keeps their label when training and noise get other seeds.
+
+    Anchor pairs with a word that gets no vector are left out, with a warning.
+    """
+    noisy, lenient = SegmentRules(jitter=SLIGHT_NOISE), TrainingRules(skip_missing_anchors=True)
+    return stability.label_stability(open_run(spark, data_dir, segments=noisy, training=lenient))

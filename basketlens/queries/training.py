@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlens.concurrency import side_by_side
 from basketlens.config import Embedding, TrainingRules
-from basketlens.operators import anchors, axes, baskets, propagation, rating_regression
+from basketlens.operators import anchors, axes, baskets, propagation, ranking, rating_regression
 from basketlens.plans import jobs
 from basketlens.plans.derived import Derived
-from basketlens.plans.training import Training
+from basketlens.plans.training import Training, score_words
 from basketlens.queries.defaults import derive, open_run
 from basketlens.sources.corpus_files import write_corpus
 from basketlens.sources.scratch import materialize
@@ -93,18 +95,40 @@ def rating_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rating for every word of both axes, predicted from its vector; a fifth is held out."""
-    derived = derive(spark, data_dir)
-    extract = materialize(derived.training_extract)
 
-    def predict(embedding: Embedding, ratings: str) -> DataFrame:
-        vectors = Training(derived.run, extract, embedding).vectors(_RULES.seed)
-        rated = derived.run.inputs[ratings].withColumnRenamed(embedding.word_column, "word")
-        return rating_regression.predict_ratings(vectors, rated, embedding.axis)
+    def predict(training: Training, ratings: DataFrame) -> DataFrame:
+        return rating_regression.predict_ratings(training.vectors(), ratings)
+
+    return _on_both_axes(derive(spark, data_dir), predict)
+
+
+def axis_rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each learned axis ranks words as the buyers do: a check before trusting a model.
+
+    Anchor pairs with a word that gets no vector are left out, with a warning.
+    """
+
+    def score(training: Training, ratings: DataFrame) -> DataFrame:
+        pairs = training.anchor_pairs()
+        return score_words(training.vectors(), pairs).join(ratings, "word")
+
+    derived = derive(spark, data_dir, training=TrainingRules(skip_missing_anchors=True))
+    return ranking.rank_correlation(_on_both_axes(derived, score), ["axis"], "score", "rating")
+
+
+def _on_both_axes(derived: Derived, work: Callable[[Training, DataFrame], DataFrame]) -> DataFrame:
+    """Do some work with each axis's training and ratings, and stack the results by ``axis``."""
+    run, extract = derived.run, derived.training_extract
+
+    def on_axis(embedding: Embedding, ratings: str) -> DataFrame:
+        rated_words = run.inputs[ratings].withColumnRenamed(embedding.word_column, "word")
+        result = work(Training(run, extract, embedding), rated_words)
+        return result.select(F.lit(embedding.axis).alias("axis"), "*")
 
     finest, pleasure = side_by_side(
-        spark,
-        partial(predict, _RULES.finest, "brand_ratings"),
-        partial(predict, _RULES.pleasure, "family_ratings"),
+        run.spark,
+        partial(on_axis, _RULES.finest, "brand_ratings"),
+        partial(on_axis, _RULES.pleasure, "family_ratings"),
     )
     return finest.unionByName(pleasure)
 

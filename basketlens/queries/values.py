@@ -43,6 +43,11 @@ def discount_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.discount_values(open_run(spark, data_dir).sales)
 
 
+def discount_main_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The item behind most of each discount value, to spot labels that rest on one purchase."""
+    return values.main_discount_items(open_run(spark, data_dir).sales)
+
+
 def finest_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fine the brands are that each shopper buys."""
     derived = derive(spark, data_dir)

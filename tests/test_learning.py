@@ -147,12 +147,18 @@ def test_the_rating_model_beats_the_mean_on_held_out_words(spark, small_chain):
         assert error < 0.4 * (rated[~rated.held_out].rating.mean() - held_out.rating).pow(2).mean()
 
 
+def test_both_axes_are_reported_to_agree_with_the_buyers(spark, tiny_chain):
+    report = training.axis_rating_agreement(spark, tiny_chain).collect()
+    assert sorted(row.axis for row in report) == ["finest", "pleasure"]
+    assert all(row.n > 20 and 0.6 < row.rank_correlation < 1 for row in report)
+
+
 def test_held_out_ratings_move_no_prediction(spark):
     words = table(spark, WORDS, [(f"w{n}", [n / 10, 1 - n / 10]) for n in range(10)])
 
     def predict(fifth_rating):
         ratings = [(f"w{n}", fifth_rating if n == 4 else n / 10) for n in range(9)]
-        found = rating_regression.predict_ratings(words, table(spark, RATINGS, ratings), "finest")
+        found = rating_regression.predict_ratings(words, table(spark, RATINGS, ratings))
         return mapping(found, "word", "predicted")
 
     assert predict(fifth_rating=-1) == pytest.approx(predict(fifth_rating=1))
@@ -160,5 +166,5 @@ def test_held_out_ratings_move_no_prediction(spark):
 
 def test_without_ratings_everything_is_predicted_as_zero(spark):
     words, ratings = table(spark, WORDS, [("a", [1.0])]), table(spark, RATINGS, [("a", None)])
-    found = rating_regression.predict_ratings(words, ratings, "finest")
-    assert tuples(found) == [("finest", "a", None, False, 0)]
+    found = rating_regression.predict_ratings(words, ratings)
+    assert tuples(found) == [("a", None, False, 0)]

@@ -5,11 +5,12 @@ from itertools import accumulate
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.numbers import fraction_order
-from basketlens.operators.ranking import exact_quantiles, with_position
+from basketlens.operators.ranking import exact_quantiles, rank_correlation, with_position
 from tests.rows import table, tuples
 
 
@@ -53,6 +54,16 @@ def test_positions_carry_on_from_slice_to_slice(spark, settings):
     ]
 
 
+def test_rank_correlation_gives_ties_their_middle_rank(spark):
+    random = Random(3)
+    pairs = [(float(x), float(x + random.randrange(9))) for x in random.choices(range(9), k=200)]
+    rows = [("related", *pair) for pair in [*pairs, (1.0, None)]]
+    rows += [("constant", 1.0, 1.0), ("constant", 1.0, 2.0)]
+    found = rank_correlation(table(spark, "name string, x double, y double", rows), ["name"], *"xy")
+    expected = pd.DataFrame(pairs).corr("spearman").iloc[0, 1]
+    assert tuples(found) == [("constant", 2, None), ("related", 200, pytest.approx(expected))]
+
+
 def test_fractions_sort_exactly(spark):
     big = 10**22 - 1
     fractions = [(big - 1, big), (big - 2, big - 1), (1, 3), (2, 6), (0, 5), (-1, 3), (-1, big)]
