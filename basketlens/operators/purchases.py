@@ -8,7 +8,7 @@ spread by ticket.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from basketlens.keys import CITY_ITEM, CITY_SHOPPER, SHOPPER
@@ -27,6 +27,10 @@ LINE_COLUMNS = (
     "price",
 )
 
+# Two windows use these columns in this order, and so share one sort.
+_CITY_TICKET = ("ticket_id", "item_id", "city_code")
+_SAME_QUANTITY = (*SHOPPER, "dept_code", "quantity")
+
 _PURCHASE_COLUMNS = (
     *SHOPPER,
     "item_id",
@@ -40,7 +44,7 @@ _PURCHASE_COLUMNS = (
     "once_for_finest",
     "once_for_pleasure",
     # Under a top price of 0 no line has a discount, so prices no longer tell lines apart.
-    "IF(max_price = 0, once_if_unpaid, once_per_price) AS once_for_discount",
+    "IF(max_price = 0, once_per_quantity, once_per_price) AS once_for_discount",
 )
 
 
@@ -76,33 +80,26 @@ def purchases(
 def purchases_against(sales: DataFrame, stats: DataFrame, own_city: bool = False) -> DataFrame:
     """The same for any lines, however unevenly spread, with yardsticks from given statistics."""
     lines = yardsticks.with_city(sales).selectExpr(*LINE_COLUMNS)
-    spread = lines.distinct().repartition("ticket_id", "item_id", *SHOPPER)
-    marked = _mark_repeats(spread, own_city, ticket=("ticket_id", *SHOPPER))
-    stats = _with_portions(stats, own_city, once_per_city="true")
+    marked = _mark_repeats(lines.distinct().repartition("ticket_id", "item_id", *SHOPPER), own_city)
+    stats = _with_portions(stats, own_city, once_per_city=F.lit(True))
     return lookup(marked, stats, CITY_ITEM).selectExpr(*_PURCHASE_COLUMNS)
 
 
-def _mark_repeats(
-    lines: DataFrame, own_city: bool, ticket: tuple[str, ...] = ("ticket_id",)
-) -> DataFrame:
-    """Mark the first of each set of lines that agree in a window's partition, or its order too."""
-    by_family = f"""(
-        PARTITION BY ticket_id, item_id, member_card, store_code
-        ORDER BY dept_code, quantity, family_code{", city_code" if own_city else ""}
-    )"""
-    but_price = "member_card, store_code, dept_code, quantity"
-    by_price = f"(PARTITION BY {', '.join(ticket)}, item_id, city_code ORDER BY {but_price}, price)"
-    unpaid = f"IF(price > 0, NULL, ({but_price}))"
-    lines = lines.selectExpr("* EXCEPT (sales_qty)", "double(sales_qty) AS quantity")
-    return lines.selectExpr(
-        "*",
-        f"row_number() OVER {by_family} = 1 AS once_for_finest",
-        f"row_number() OVER {by_family} = rank() OVER {by_family} AS once_for_pleasure",
-    ).selectExpr(
-        "*",
-        f"row_number() OVER {by_price} = 1 AS once_per_ticket",
-        f"row_number() OVER {by_price} = rank() OVER {by_price} AS once_per_price",
-        f"NOT {unpaid} <=> lag({unpaid}) OVER {by_price} AS once_if_unpaid",
+def _mark_repeats(lines: DataFrame, own_city: bool) -> DataFrame:
+    """Mark one line in each set of equal ones, among a shopper's lines of one ticket and item.
+
+    For the finest value they are all equal. For the pleasure value they must also agree in
+    department, quantity and family; for the discount value in city, department, quantity and price.
+    """
+    booking = ["dept_code", "quantity", "family_code", *(["city_code"] if own_city else [])]
+    by_booking = Window.partitionBy("ticket_id", "item_id", *SHOPPER).orderBy(*booking)
+    by_price = Window.partitionBy(*_CITY_TICKET, *_SAME_QUANTITY).orderBy("price")
+    return (
+        lines.withColumn("quantity", F.col("sales_qty").cast("double"))
+        .withColumn("once_for_finest", _is_first(by_booking))
+        .withColumn("once_for_pleasure", _is_first_of_its_rank(by_booking))
+        .withColumn("once_per_quantity", _is_first(by_price))
+        .withColumn("once_per_price", _is_first_of_its_rank(by_price))
     )
 
 
@@ -111,26 +108,39 @@ def _with_stats_of_partition(marked: DataFrame, own_city: bool) -> DataFrame:
 
     Cards and tickets are numbered in one pass, and the highest numbers are their counts.
     """
-    city_item = "PARTITION BY item_id, city_code"
-    so_far = f"({city_item} ORDER BY member_card ROWS UNBOUNDED PRECEDING)"
-    stats = marked.selectExpr(
-        "*",
-        f"dense_rank() OVER {so_far} AS card_number",
-        f"count_if(once_per_ticket) OVER {so_far} AS ticket_number",
-    ).selectExpr(
-        "*",
-        f"max(price) OVER ({city_item}) AS max_price",
-        f"max(ticket_number) OVER ({city_item}) AS tickets_num",
-        f"max(card_number) OVER ({city_item}) AS member_card_num",
+    ticket = Window.partitionBy(*_CITY_TICKET).orderBy(*_SAME_QUANTITY, "price")
+    city_item = Window.partitionBy("item_id", "city_code")
+    so_far = city_item.orderBy("member_card").rowsBetween(Window.unboundedPreceding, 0)
+    numbers = {
+        "card_number": F.dense_rank().over(so_far),
+        "ticket_number": F.count_if("once_per_ticket").over(so_far),
+    }
+    stats = {
+        "max_price": F.max("price").over(city_item),
+        "tickets_num": F.max("ticket_number").over(city_item),
+        "member_card_num": F.max("card_number").over(city_item),
         # Whole thousandths add up exactly, and far faster than decimals do.
-        f"sum(rint(quantity * 1000)) OVER ({city_item}) / 1000 AS total_num",
+        "total_num": F.expr("sum(rint(quantity * 1000))").over(city_item) / 1000,
+    }
+    return (
+        marked.withColumn("once_per_ticket", _is_first(ticket))
+        .withColumns(numbers)
+        .withColumns(stats)
+        .transform(yardsticks.with_usual_quantity)
+        .transform(_with_portions, own_city, F.expr("once_per_ticket AND ticket_number = 1"))
     )
-    once_per_city = "once_per_ticket AND ticket_number = 1"
-    return _with_portions(yardsticks.with_usual_quantity(stats), own_city, once_per_city)
 
 
-def _with_portions(rows: DataFrame, own_city: bool, once_per_city: str) -> DataFrame:
-    portions = "1 / unit_quantity"
+def _with_portions(rows: DataFrame, own_city: bool, once_per_city: Column) -> DataFrame:
+    portions = 1 / F.col("unit_quantity")
     if not own_city:
-        portions = f"sum(IF({once_per_city}, {portions}, 0)) OVER (PARTITION BY item_id)"
-    return rows.selectExpr("*", f"{portions} AS portions_per_unit")
+        portions = F.sum(F.when(once_per_city, portions)).over(Window.partitionBy("item_id"))
+    return rows.withColumn("portions_per_unit", portions)
+
+
+def _is_first(window: WindowSpec) -> Column:
+    return F.row_number().over(window) == 1
+
+
+def _is_first_of_its_rank(window: WindowSpec) -> Column:
+    return F.row_number().over(window) == F.rank().over(window)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +31,15 @@ from basketlens.sources.scratch import materialize
 # A pass broadcasts the model, so it may have at most this many numbers (256 MiB).
 MAX_MODEL_NUMBERS = 1 << 26
 
+# How the counts are cut up for the executors.
 _CONTEXTS_PER_ROW = 65_536
+_ROWS_PER_BATCH = 128
 _MIN_WORDS_PER_TASK = 64
+
+# Negative examples per real one, and the size of the sample that stands for them in a pass.
 _NEGATIVES = 5
 _NOISE_WORDS = 1024
+
 _LEARNING_RATE = 0.1
 _MOMENTUM, _SCALE_MEMORY = 0.8, 0.99
 # Pulls vectors towards zero about as hard as one more occurrence would move them.
@@ -75,7 +81,10 @@ def train(words: DataFrame, counts: DataFrame, embedding: Embedding, seed: int)
 
 
 def _skip_gram(words: DataFrame, counts: DataFrame, embedding: Embedding, seed: int) -> DataFrame:
-    """Train on each word's contexts and weights as arrays; a very common word has several rows."""
+    """Train on each word's contexts and weights; a very common word has several rows of them.
+
+    The rows are cached as NumPy arrays in an RDD, so a pass plans no query and converts no data.
+    """
     spark = words.sparkSession
     table = words.toArrow().sort_by("word")
     ids = spark.createDataFrame(table.append_column("id", pa.array(range(len(table)), pa.int32())))
@@ -86,6 +95,7 @@ def _skip_gram(words: DataFrame, counts: DataFrame, embedding: Embedding, seed:
         .repartition(tasks, "word", "part")
         .groupBy("word", "part")
         .agg(F.collect_list("context").alias("contexts"), F.collect_list("weight").alias("weights"))
+        .sortWithinPartitions("word", "part")
         .rdd.map(_as_arrays)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
@@ -167,19 +177,21 @@ def _as_arrays(row: Row) -> tuple[int, np.ndarray, np.ndarray]:
     return row.word, contexts[order], weights[order]
 
 
-def _gradients(shared: Broadcast, rows: Iterable[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each word is drawn to its real contexts and pushed from the noise words."""
+def _gradients(shared: Broadcast, rows: Iterator[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each word is pulled to its real contexts and pushed from the noise words."""
     model, noise_words = shared.value
     noise = model[noise_words]
-    words, parts = [], []
-    for word, contexts, weights in rows:
-        real = model[contexts]
-        pull = (weights * (1 - _chance_of_real(real @ model[word]))) @ real
-        push = _chance_of_real(noise @ model[word]) @ noise / len(noise)
-        words.append(word)
-        parts.append(pull - _NEGATIVES * weights.sum() * push)
-    if words:
-        yield np.array(words), np.array(parts)
+    while batch := list(islice(rows, _ROWS_PER_BATCH)):
+        words = np.array([word for word, _, _ in batch])
+        negatives = np.array([[_NEGATIVES * weights.sum()] for _, _, weights in batch])
+        pull = np.array([_pull(model, *row) for row in batch])
+        push = _chance_of_real(model[words] @ noise.T) @ noise / len(noise)
+        yield words, pull - negatives * push
+
+
+def _pull(model: np.ndarray, word: int, contexts: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    real = model.take(contexts, axis=0)
+    return (weights * (1 - _chance_of_real(real @ model[word]))) @ real
 
 
 def _chance_of_real(similarity: np.ndarray) -> np.ndarray:
