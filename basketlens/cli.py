@@ -9,7 +9,7 @@ from datetime import date
 
 from basketlens.config import load_config
 from basketlens.periods import standard_periods
-from basketlens.plans import label_history, labelling, sales_loads, value_batches
+from basketlens.plans import jobs, label_history, labelling, reports, sales_loads, value_batches
 from basketlens.plans.run import Run
 from basketlens.session import build_session
 from basketlens.streaming import LIVE_TABLES
@@ -37,6 +37,12 @@ def _job(run: Run, args: argparse.Namespace) -> None:
         labelling.JOBS[name](run)
 
 
+def _report(run: Run, args: argparse.Namespace) -> None:
+    """Store reports on the stored labels."""
+    for name in args.names:
+        reports.store_report(run, name)
+
+
 def _refresh_dashboard(run: Run, args: argparse.Namespace) -> None:
     """Bring dashboard periods up to date by the stored labels."""
     periods = {p.name: p for p in (standard_periods(args.as_of) if args.as_of else run.periods)}
@@ -52,7 +58,7 @@ def _values_in_batches(run: Run, args: argparse.Namespace) -> None:
 
 def _merge_labels(run: Run, args: argparse.Namespace) -> None:
     """Merge the stored labels of the configured window into the label history."""
-    label_history.merge_labels(run, run.table("customer_labels").read(), run.config.window)
+    label_history.merge_labels(run, jobs.stored_labels(run), run.config.window)
 
 
 def _quarantine(run: Run, args: argparse.Namespace) -> None:
@@ -82,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
             "--resume", action="store_true", help="go on from where the last run stopped"
         )
     command("job", _job).add_argument("names", nargs="+", choices=labelling.JOBS)
+    command("report", _report).add_argument("names", nargs="+", choices=reports.REPORTS)
     refresh = command("refresh-dashboard", _refresh_dashboard)
     refresh.add_argument("--periods", nargs="+", default=[], help="names; by default all")
     refresh.add_argument(

@@ -182,6 +182,9 @@ class Config:
 def load_config(path: str | Path) -> Config:
     """Read a TOML file whose keys and sections mirror :class:`Config`."""
     settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+    if "window" in settings:
+        # A bound that the file leaves out is open, and not the default window's.
+        settings["window"] = {"start": None, "end": None, **settings["window"]}
     settings["periods"] = [Period(**period) for period in settings.get("periods", [])]
     settings["sources"] = {
         name: Source(**source) for name, source in settings.get("sources", {}).items()

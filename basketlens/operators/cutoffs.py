@@ -20,11 +20,13 @@ from basketlens.operators.segments import LABELS, OTHERS, earns, outscores_rival
 from basketlens.operators.values import VALUE_DECIMALS
 from basketlens.sources.scratch import materialize
 
+SWEPT_CUTOFFS = tuple(map(Decimal, ("0.15", "0.30", "0.45", "0.60", "0.75")))
+
 # The labels that have a cutoff on a raw value, in order of precedence.
 _CUT_VALUES = {"finest": "value_f", "bargain": "value_d"}
 
 
-def sweep(flagged: DataFrame, cutoffs: Sequence[Decimal]) -> DataFrame:
+def sweep(flagged: DataFrame, cutoffs: Sequence[Decimal] = SWEPT_CUTOFFS) -> DataFrame:
     """The shoppers per label for every combination of a bargain and a finest cutoff."""
     decimals = max(-cutoff.as_tuple().exponent for cutoff in cutoffs)
     grid = F.lit(sorted(cutoffs)).cast(f"array<decimal({decimals + 1},{decimals})>")

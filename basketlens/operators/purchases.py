@@ -29,13 +29,13 @@ LINE_COLUMNS = (
 
 # Two windows use these columns in this order, and so share one sort.
 _CITY_TICKET = ("ticket_id", "item_id", "city_code")
-_SAME_QUANTITY = (*SHOPPER, "dept_code", "quantity")
+_SAME_QUANTITY = (*SHOPPER, "dept_code", "thousandths")
 
 _PURCHASE_COLUMNS = (
     *SHOPPER,
     "item_id",
     "family_code",
-    "quantity",
+    "thousandths / 1000 AS quantity",
     "price",
     "max_price",
     "unit_quantity",
@@ -91,11 +91,12 @@ def _mark_repeats(lines: DataFrame, own_city: bool) -> DataFrame:
     For the finest value they are all equal. For the pleasure value they must also agree in
     department, quantity and family; for the discount value in city, department, quantity and price.
     """
-    booking = ["dept_code", "quantity", "family_code", *(["city_code"] if own_city else [])]
+    booking = ["dept_code", "thousandths", "family_code", *(["city_code"] if own_city else [])]
     by_booking = Window.partitionBy("ticket_id", "item_id", *SHOPPER).orderBy(*booking)
     by_price = Window.partitionBy(*_CITY_TICKET, *_SAME_QUANTITY).orderBy("price")
     return (
-        lines.withColumn("quantity", F.col("sales_qty").cast("double"))
+        # Quantities in whole thousandths are as exact as decimals, and far faster to sort and add.
+        lines.withColumn("thousandths", F.expr("bigint(rint(double(sales_qty) * 1000))"))
         .withColumn("once_for_finest", _is_first(by_booking))
         .withColumn("once_for_pleasure", _is_first_of_its_rank(by_booking))
         .withColumn("once_per_quantity", _is_first(by_price))
@@ -119,8 +120,7 @@ def _with_stats_of_partition(marked: DataFrame, own_city: bool) -> DataFrame:
         "max_price": F.max("price").over(city_item),
         "tickets_num": F.max("ticket_number").over(city_item),
         "member_card_num": F.max("card_number").over(city_item),
-        # Whole thousandths add up exactly, and far faster than decimals do.
-        "total_num": F.expr("sum(rint(quantity * 1000))").over(city_item) / 1000,
+        "total_num": F.sum("thousandths").over(city_item) / 1000,
     }
     return (
         marked.withColumn("once_per_ticket", _is_first(ticket))

@@ -21,7 +21,10 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inn
     nothing relies on the join's partitioning. An aggregate on the join's key, before or after
     it, would silently prevent that. Joining on the key's hash as well keeps both conditions.
     """
-    key_hash = f"xxhash64({', '.join(on)}) AS key_hash"
+    # Equal keys hash alike only if they have the same type.
+    types = dict(rows.dtypes)
+    keys = ", ".join(f"try_cast({key} AS {types[key]})" for key in on)
+    key_hash = f"xxhash64({keys}) AS key_hash"
     joined = rows.selectExpr("*", key_hash).join(
         table.selectExpr("*", key_hash), ["key_hash", *on], how
     )

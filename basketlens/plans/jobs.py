@@ -107,6 +107,16 @@ def stored_sales(run: Run) -> DataFrame:
     return run.table("clean_sales").read()
 
 
+def stored_labels(run: Run) -> DataFrame:
+    """The label table as it is now."""
+    return run.table("customer_labels").read()
+
+
+def stored_shoppers(run: Run) -> DataFrame:
+    """The same with one row per shopper."""
+    return segments.shopper_labels(stored_labels(run))
+
+
 def values_of(run: Run, lines: DataFrame) -> DataFrame:
     """The value table of these clean lines, by the stored item detail and the run's scores."""
     if run.config.values.hand_set_scores:
@@ -124,7 +134,6 @@ def values_of(run: Run, lines: DataFrame) -> DataFrame:
 
 def dashboard_rows(run: Run) -> DataFrame:
     """The dashboard for the run's periods, by the labels that are stored now."""
-    shoppers = segments.shopper_labels(run.table("customer_labels").read())
     return dashboard.label_mix(
-        run.inputs["dashboard_fact"], shoppers, run.store_formats, run.periods
+        run.inputs["dashboard_fact"], stored_shoppers(run), run.store_formats, run.periods
     )

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from decimal import Decimal
-
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.concurrency import side_by_side
@@ -16,7 +13,6 @@ from basketlens.plans import jobs, label_history, labelling, stability
 from basketlens.queries.defaults import NEXT_QUARTER, derive, open_run
 
 SLIGHT_NOISE = Jitter(smart=0.01, quick=0.1)
-SWEPT_CUTOFFS = tuple(map(Decimal, ("0.15", "0.30", "0.45", "0.60", "0.75")))
 
 
 def segmentation_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +83,9 @@ def labels_upsert(
     return label_history.merge_labels(older.run, newer_labels, window)
 
 
-def cutoff_sweep(
-    spark: SparkSession, data_dir: str, swept: Sequence[Decimal] = SWEPT_CUTOFFS
-) -> DataFrame:
+def cutoff_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each segment under every combination of bargain and finest cutoffs."""
-    return cutoffs.sweep(derive(spark, data_dir).flagged, swept)
+    return cutoffs.sweep(derive(spark, data_dir).flagged)
 
 
 def cutoff_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from basketlens.keys import SHOPPER
 from basketlens.operators import sales, segments
 from basketlens.operators.skew import lookup
+from basketlens.plans.jobs import stored_shoppers
 from basketlens.sources.tables import BatchLog
 from basketlens.streaming.live_table import LiveTable, UpsertedTable
 
@@ -82,7 +83,7 @@ class LabelSales(UpsertedTable):
         return lines.select(*SHOPPER, monday.alias("week_start"), "sales_amt")
 
     def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        shoppers = segments.shopper_labels(self.run.table("customer_labels").read())
+        shoppers = stored_shoppers(self.run)
         weeks = segments.with_shopper_label(sales.totals(changes, *SHOPPER, "week_start"), shoppers)
         return self._merged(weeks, batch_id, _sums("lines", "sales_amt"))
 

@@ -9,7 +9,7 @@ from basketlens.operators.purchases import purchases
 from basketlens.operators.skew import lookup
 from basketlens.queries.defaults import open_run
 from basketlens.queries.values import item_city_stats
-from tests.rows import line, sales
+from tests.rows import line, sales, tuples
 
 
 @pytest.fixture
@@ -60,3 +60,8 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, settings, pla
 
     assert "skew=true" not in plan_of(regrouped(rows.join(totals, "key")))
     assert "skew=true" in plan_of(regrouped(lookup(rows, totals, ["key"])))
+
+
+def test_a_lookup_matches_keys_of_different_number_types(spark):
+    rows, names = spark.range(3), spark.range(2).selectExpr("int(id) AS id", "string(id) AS name")
+    assert tuples(lookup(rows, names, ["id"], "left")) == [(0, "0"), (1, "1"), (2, None)]
