@@ -65,6 +65,7 @@ class Table:
         older_files = {name: (self.folder / name).any_file() for name in names}
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.folder.uri, partitionBy=column)
+        # Spark leaves a partition alone if it has no new rows, so its older files are still there.
         for name, older_file in older_files.items():
             if older_file is not None and older_file.exists():
                 nothing = rows.drop(column).where(F.lit(False))
