@@ -160,6 +160,7 @@ class Config:
         database: Catalog database in which the stored tables are also published.
         window: The business days whose sales are labelled.
         periods: The dashboard's periods. Without any, the ``report_periods`` input has them.
+        unnamed_group_shares: Give shares also where brand, territory or store format is null.
         incremental_sales: Only add newly arrived lines to the stored clean sales.
         strict_families: Leave headings and sub-families out of the family list.
     """
@@ -170,6 +171,7 @@ class Config:
     database: str | None = None
     window: DateRange = DateRange(date(2018, 1, 1), date(2019, 1, 1))
     periods: tuple[Period, ...] = ()
+    unnamed_group_shares: bool = False
     incremental_sales: bool = False
     strict_families: bool = False
     sales: SalesRules = SalesRules()

@@ -67,7 +67,11 @@ def _frequent_brands(held: DataFrame, min_tickets: int, set_aside: list[int]) ->
 
 
 def _count_pairs(held: DataFrame, segment_brands: int) -> DataFrame:
-    """Count the tickets of each pair of ids. ``brands`` is a long ticket's size, else null."""
+    """Count the tickets of each pair of ids. ``brands`` is a long ticket's size, else null.
+
+    An id goes to every tile (``low``, ``high``) that has its own segment on one side. An ordinary
+    ticket is a single tile. Pairs flow straight into the partial count and are never stored.
+    """
     tiles = (
         held.withColumn("segments", F.expr(f"nvl(ceil(brands / {segment_brands}), 1)"))
         .withColumn("own", F.expr("pmod(hash(id), segments)"))

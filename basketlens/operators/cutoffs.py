@@ -27,7 +27,11 @@ _CUT_VALUES = {"finest": "value_f", "bargain": "value_d"}
 
 
 def sweep(flagged: DataFrame, cutoffs: Sequence[Decimal] = SWEPT_CUTOFFS) -> DataFrame:
-    """The shoppers per label for every combination of a bargain and a finest cutoff."""
+    """The shoppers per label for every combination of a bargain and a finest cutoff.
+
+    Shoppers are first counted by how many of the cutoffs their values pass. Only those few
+    counts are then repeated for each combination.
+    """
     decimals = max(-cutoff.as_tuple().exponent for cutoff in cutoffs)
     grid = F.lit(sorted(cutoffs)).cast(f"array<decimal({decimals + 1},{decimals})>")
     passed = (
@@ -50,28 +54,13 @@ def calibrate(
 ) -> DataFrame:
     """The least finest cutoff, and then bargain cutoff, that keep each label within a share.
 
-    Cutoffs are whole, non-negative numbers of steps. The least one that lets at most ``m``
-    shoppers pass is the value of the shopper in place ``m + 1`` from the top, rounded up.
+    Cutoffs are whole, non-negative numbers of steps.
     """
-    in_steps = {
-        label: F.greatest(
-            F.ceil(F.col(label).cast(f"decimal(28,{VALUE_DECIMALS})") * steps_per_unit), F.lit(0)
-        ).cast("double")
-        for label in _CUT_VALUES
-    }
+    in_steps = {label: _steps_to_reach(label, steps_per_unit) for label in _CUT_VALUES}
     shoppers = materialize(_prospects(flagged).drop(*SHOPPER).withColumns(in_steps))
-
-    def first_left_out(n: Column, allowed: Column) -> Column:
-        return n - 1 - whole_quotient(n * allowed, max_share.denominator)
-
     cutoffs = dict.fromkeys(_CUT_VALUES, 0.0)
     for label in _CUT_VALUES:
-        steps = F.when(_label_under(cutoffs) == label, F.col(label)).otherwise(0.0)
-        contenders = shoppers.select(F.lit(label).alias("label"), steps.alias("steps"))
-        found = order_statistics(
-            contenders, ["label"], "steps", [max_share.numerator], first_left_out
-        ).first()
-        cutoffs[label] = found.lower if found else 0.0
+        cutoffs[label] = _least_cutoffs(shoppers, cutoffs, max_share).get(label, 0.0)
     outcomes = (
         F.struct(
             F.lit(label).alias("label"),
@@ -84,6 +73,32 @@ def calibrate(
     return shoppers.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
 
 
+def _steps_to_reach(value: str, steps_per_unit: int) -> Column:
+    """The least cutoff, in steps, that the value does not pass; 0 for a null value."""
+    exact = F.col(value).cast(f"decimal(28,{VALUE_DECIMALS})")
+    return F.greatest(F.ceil(exact * steps_per_unit), F.lit(0)).cast("double")
+
+
+def _least_cutoffs(
+    shoppers: DataFrame, cutoffs: dict[str, float], max_share: Fraction
+) -> dict[str, float]:
+    """Per label, the least cutoff that leaves it to at most that share of all shoppers.
+
+    If that allows ``m`` shoppers, it is the value of the label's holder in place ``m + 1``.
+    """
+
+    def first_left_out(n: Column, numerator: Column) -> Column:
+        return n - 1 - whole_quotient(n * numerator, max_share.denominator)
+
+    holders_values = (
+        F.when(_label_under(cutoffs) == label, F.col(label)).otherwise(0.0).alias(label)
+        for label in _CUT_VALUES
+    )
+    steps = shoppers.select(*holders_values).unpivot([], None, "label", "steps")
+    least = order_statistics(steps, ["label"], "steps", [max_share.numerator], first_left_out)
+    return dict(least.select("label", "lower").collect())
+
+
 def _prospects(flagged: DataFrame) -> DataFrame:
     """Per shopper and label: the highest value that could earn it, or whether it is earned."""
     prospects = (
@@ -96,6 +111,7 @@ def _prospects(flagged: DataFrame) -> DataFrame:
 
 
 def _label_under(cutoffs: dict[str, Column | float]) -> Column:
+    """The label of a row of prospects, by cutoffs in the same unit as its two values."""
     earned = (
         F.when(F.col(label) > cutoffs[label] if label in cutoffs else F.col(label), label)
         for label in LABELS

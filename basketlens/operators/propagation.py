@@ -33,6 +33,7 @@ def propagate_ratings(
         )
     )
     brands = links.groupBy("brand_family", "rating").agg(F.count("*").alias("shoppers"))
+    # Cached in shopper order, so that an iteration with broadcast values shuffles no links.
     open_links = links.where("rating IS NULL").repartition(*SHOPPER).sortWithinPartitions(*SHOPPER)
     open_links.persist()
     try:

@@ -73,6 +73,7 @@ def order_statistics(
     wanted = F.lit(sorted(set(steps)))
 
     def steps_touching(start: str, size: str) -> Column:
+        """The steps whose rank, or the rank after it, lies in this run of ranks."""
         first, last = F.expr(f"{start} - 1"), F.expr(f"{start} + {size} - 1")
         return F.filter(wanted, lambda k: rank(F.col("n"), k).between(first, last))
 

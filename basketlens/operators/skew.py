@@ -43,6 +43,7 @@ def hot_values(rows: DataFrame, column: str) -> list:
     than twice as many as shuffle partitions. They steer how rows are spread, never a result.
     """
     partitions = shuffle_partitions(rows)
+    # The rollup adds the total, under a null value.
     sizes = rows.groupBy(column).count().rollup(column).agg(F.sum("count").alias("rows"))
     large = sizes.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows"))
     largest = dict(large.take(2 * partitions + 1))

@@ -134,6 +134,7 @@ def values_of(run: Run, lines: DataFrame) -> DataFrame:
 
 def dashboard_rows(run: Run) -> DataFrame:
     """The dashboard for the run's periods, by the labels that are stored now."""
-    return dashboard.label_mix(
+    counts = dashboard.label_counts(
         run.inputs["dashboard_fact"], stored_shoppers(run), run.store_formats, run.periods
     )
+    return dashboard.with_share(counts, run.config.unnamed_group_shares)

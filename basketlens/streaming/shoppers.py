@@ -60,13 +60,15 @@ class DiscountValues(UpsertedTable):
 
     def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
         ledger = BatchLog(self.folder / "purchases")
-        of_moved_items = of_their_buyers = arrived = ledger.write(batch_id, changes)
-        if ledger.batch_ids() != [batch_id]:
-            purchases = ledger.read()
-            of_moved_items = _sharing(purchases, arrived, CITY_ITEM)
-            of_their_buyers = _sharing(purchases, of_moved_items, SHOPPER)
         stats = KeyedTable(self.folder / "item_city_stats", CITY_ITEM)
+        arrived = ledger.write(batch_id, changes)
+        if ledger.batch_ids() == [batch_id]:
+            stats.upsert(yardsticks.item_city_stats(arrived), batch_id)
+            return values.discount_values(arrived)
+        purchases = ledger.read()
+        of_moved_items = _sharing(purchases, arrived, CITY_ITEM)
         stats.upsert(yardsticks.item_city_stats(of_moved_items), batch_id)
+        of_their_buyers = _sharing(purchases, of_moved_items, SHOPPER)
         return values.discount_values(of_their_buyers, stats.read())
 
 

@@ -45,6 +45,12 @@ def test_buyers_count_once_per_label_row(open_run, tmp_path):
     ]
 
 
+def test_unnamed_groups_can_be_given_shares(open_run, tmp_path):
+    deliver(tmp_path, "dashboard_fact", [sale("stranger", brandname=None)])
+    run = open_run(MARCH).with_settings(unnamed_group_shares=True)
+    assert tuples(jobs.dashboard_rows(run), "brandname", "perct") == [(None, 1)]
+
+
 def test_there_may_be_more_periods_than_bits_in_a_number(open_run, tmp_path):
     days = [DAY + timedelta(days=n) for n in range(70)]
     deliver(tmp_path, "dashboard_fact", [sale(str(day), ticket_date=day) for day in days])
