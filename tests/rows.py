@@ -62,11 +62,13 @@ def write_inputs(folder: Path, **tables: Iterable[tuple | dict]) -> str:
 
 
 def deliver(folder: Path, name: str, rows: pa.Table | Iterable[dict]) -> None:
-    """Add one more file to an input that is a folder."""
+    """Add one more file to an input that is a folder. A stream sees it only once it is whole."""
     files = folder / f"{name}.parquet"
     files.mkdir(parents=True, exist_ok=True)
     arrived = rows if isinstance(rows, pa.Table) else _arrow(INPUTS[name], rows)
-    pq.write_table(arrived, files / f"part-{len(list(files.iterdir()))}.parquet")
+    draft = files / ".draft"
+    pq.write_table(arrived, draft)
+    draft.rename(files / f"part-{len(list(files.iterdir()))}.parquet")
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

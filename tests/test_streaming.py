@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 from basketlens import Config, DateRange, Run
 from basketlens.config import Source
 from basketlens.queries.sql import definition
-from basketlens.sources.tables import BatchLog
+from basketlens.sources.tables import BatchLog, KeyedTable
 from basketlens.streaming import LIVE_TABLES
 from basketlens.streaming.items import ItemDetail
 from basketlens.streaming.live_table import STATE_SETTINGS
@@ -113,6 +113,27 @@ def test_a_higher_price_restates_earlier_buyers_and_nobody_else(arrive):
     assert tuples(written, "member_card") == [("01",), ("new",)]
 
 
+def test_a_query_started_on_an_empty_folder_takes_in_files_as_they_come(spark, tmp_path):
+    (tmp_path / "till_lines.parquet").mkdir()
+    live = MemberTickets(Run(spark, Config(str(tmp_path))))
+    query = live.start(processingTime="100 milliseconds")
+    try:
+        for ticket, tickets_so_far in [(1, 1), (1, 1), (2, 2)]:
+            deliver(tmp_path, "till_lines", [line(ticket_id=ticket)])
+            query.processAllAvailable()
+            assert tuples(live.read(), "ticket_num") == [(tickets_so_far,)]
+    finally:
+        query.stop()
+
+
+def test_totals_carry_over_a_full_copy_of_the_table(arrive):
+    for ticket in range(4):
+        live = arrive(StoreSales, line(ticket_id=ticket, store_code=str(ticket % 3)))
+        live.table = KeyedTable(live.folder / "table", live.keys, full_copy_every=2)
+        days = live.catch_up()
+    assert tuples(days, "store_code", "lines") == [("0", 2), ("1", 1), ("2", 1)]
+
+
 def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, arrive):
     query = arrive(MemberTickets, line()).start(availableNow=True)
     query.awaitTermination()
