@@ -32,7 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put a marker in place of every secret and count ``n_chars`` anew; every row stays."""
-    return Ledger(scratch_folder(spark)).redact(docs).withColumn("n_chars", F.length("text"))
+    redacted = Ledger(scratch_folder(spark)).redact(docs)
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
