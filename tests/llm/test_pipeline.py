@@ -28,7 +28,9 @@ def test_every_stage_takes_effect_on_odd_documents(spark):
     assert not {100, 101, 102, 105, 401} & set(ids(identified))
     assert {row[0] for row in rows if row[2]} <= set(ids(identified))
     assert set(ids(identified)) - set(ids(distinct)) == {300} and ids(distinct).count(0) == 1
-    assert {row.text for row in redacted} - {row.text for row in distinct} == {f"{prose(400)} [ASSIGN]"}
+    rewritten = {row.text for row in redacted} - {row.text for row in distinct}
+    # The odd text that is one long run of "a" is a hexadecimal string.
+    assert rewritten == {f"{prose(400)} [ASSIGN]", "[HEX]"}
     assert len(redacted) == len(distinct) and all(row.n_chars == len(row.text) for row in redacted)
     assert ids(mixed).count(400) > 1 and 0 < [row.source for row in mixed].count("web") < len(web)
     assert set(mixed) <= set(redacted)
