@@ -2,35 +2,52 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructField
 
 from basketlens.llm.corpus import columns_except, row_key, whole_text
-from basketlens.llm.sequences import gather, join_runs, spread
+from basketlens.llm.sequences import chain_matches
 from basketlens.llm.vocabulary import Vocabulary
-from basketlens.sources.scratch import materialize
+from basketlens.llm.workers import release_memory
+from basketlens.sources.scratch import materialize, scratch_folder
+from basketlens.sources.tables import Table
 
 # The broadcast part of the word table has at most so many words of at most so many bytes.
 COMMON_WORDS = 400_000
 COMMON_WORD_BYTES = 32
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# No id has a top byte of 255, so these four bytes are found only where they were put.
+_HOLE = b"\xff" * 4
+_TEXTS_AT_ONCE = 256
+# Store intermediate tables tightly, and free their shuffle files as soon as they are written.
+_FRUGAL_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` with its ``uses`` and its ``packed_ids``, encoded once."""
 
     def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = vocabulary.tokenizer()
         for batch in batches:
-            words = batch["word"].to_pylist()
-            ids = [tokenizer.encode(word, add_special_tokens=False).ids for word in words]
-            packed = _pack(pa.array(ids, pa.list_(pa.int32())))
+            words = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
+            packed = _pack(pa.array([word.ids for word in words], pa.list_(pa.int32())))
             yield batch.append_column("packed_ids", packed)
+        del tokenizer
+        release_memory()
 
     used = docs.select(F.explode(_words(vocabulary)).alias("word"))
     counted = used.groupBy("word").agg(F.count("*").alias("uses"))
@@ -48,22 +65,17 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_W
     A null or empty text has no ids, and no text is too long. Every row gives one row, also where
     ids are null or rows repeat. An empty table gives no rows, and other columns are ignored.
     """
-    table = _store(word_table(docs, vocabulary))
-    is_common = _commonness(table, common_words)
-    common = table.where(is_common).select("word", "packed_ids")
-
-    texts = docs.select(row_key().alias("key"), "text")
-    uses = texts.select("key", F.posexplode(_words(vocabulary)).alias("position", "word"))
-    rare_uses = uses.join(F.broadcast(common), "word", "left_anti")
-    by_text = rare_uses.join(table.where(~is_common), "word").groupBy("key")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "packed_ids")))
-    with_rare = texts.join(_store(by_text.agg(in_order.alias("rare"))), "key", "left")
-
-    rare = _at_their_positions(F.col("rare"))
-    runs = spread(with_rare, F.struct("key.doc_id"), words=_words(vocabulary), rare=rare)
-    runs, common_ids = join_runs(runs, "words", common)
-    ids = (F.coalesce(found, F.get("rare", place)) for place, found in enumerate(common_ids))
-    return gather(runs, ids, _with_lists, "ids array<int>, packed_ids binary")
+    texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
+    common, rare_uses = _encode_words(texts, vocabulary, common_words)
+    # A draft has the common words' ids and a hole for each other word. The drafts' one shuffle is
+    # most of the job's disk space, so they are compressed.
+    draft = StructField("draft", BinaryType())
+    drafts = chain_matches(
+        texts, _words(vocabulary), common, [F.col("key")], zstandard.compress, draft, _HOLE
+    )
+    joined = drafts.join(rare_uses, "key", "left").select("key.doc_id", "draft", "rare")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return joined.mapInArrow(_fill_holes, f"doc_id {id_type}, ids array<int>, packed_ids binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -75,30 +87,47 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     separator = vocabulary.separator
 
-    def as_texts(chained: pa.BinaryArray) -> list[pa.Array]:
-        texts = (text.as_py().removeprefix(separator).decode(errors="replace") for text in chained)
-        return [pa.array(texts, pa.string())]
+    def as_text(chained: bytes) -> str:
+        return chained.removeprefix(separator).decode(errors="replace")
 
     listed = encoded.sparkSession.createDataFrame(vocabulary.pieces())
     pieces = materialize(listed.withColumn("piece", F.concat(F.lit(separator), "piece")))
-    runs = spread(encoded, F.struct(*columns_except(encoded, "ids", "text")), ids=F.col("ids"))
-    runs, found = join_runs(runs, "ids", pieces)
-    return gather(runs, found, as_texts, "text string")
+    carried, text = columns_except(encoded, "ids", "text"), StructField("text", StringType())
+    return chain_matches(encoded, F.col("ids"), pieces, carried, as_text, text)
 
 
 def _words(vocabulary: Vocabulary) -> Column:
     return F.regexp_extract_all(whole_text(), F.lit(vocabulary.word_pattern), 0)
 
 
-def _store(rows: DataFrame) -> DataFrame:
-    """Materialize the rows and free their shuffle files, which Spark would keep for a while."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
+def _encode_words(
+    texts: DataFrame, vocabulary: Vocabulary, common_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The common words with their ids, and for each ``key`` those of its ``rare`` words in order."""
+    folder = scratch_folder(texts.sparkSession)
+    with _frugal_storage(texts.sparkSession):
+        table = Table(folder).write(word_table(texts, vocabulary))
+        is_common = _commonness(table, common_words)
+        common = materialize(table.where(is_common).select("word", "packed_ids"))
+        uses = texts.select("key", F.posexplode(_words(vocabulary)).alias("position", "word"))
+        others = uses.join(F.broadcast(common), "word", "left_anti")
+        by_text = others.join(table.where(~is_common), "word").groupBy("key")
+        in_order = F.sort_array(F.collect_set(F.struct("position", "packed_ids")))
+        rare_uses = materialize(by_text.agg(in_order["packed_ids"].alias("rare")))
+    folder.remove()
+    return common, rare_uses
+
+
+@contextmanager
+def _frugal_storage(spark: SparkSession) -> Iterator[None]:
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
     try:
-        return materialize(rows)
+        for key, value in _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _commonness(table: DataFrame, most: int) -> Column:
@@ -113,19 +142,19 @@ def _commonness(table: DataFrame, most: int) -> Column:
     return short
 
 
-def _at_their_positions(rare: Column) -> Column:
-    """The ids of sorted uses of rare words, with nulls at the positions of the other words."""
-
-    def after_gap(use: Column, i: Column) -> Column:
-        gap = use["position"] - F.coalesce(F.get(rare, i - 1)["position"] + 1, F.lit(0))
-        return F.concat(F.array_repeat(F.lit(None).cast("binary"), gap), F.array(use["packed_ids"]))
-
-    return F.flatten(F.transform(rare, after_gap))
+def _fill_holes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Put the ids of each text's rare words, which come in order of position, into its draft."""
 
+    def filled(draft: bytes, rare: list[bytes] | None) -> bytes:
+        between = zstandard.decompress(draft).split(_HOLE)
+        return b"".join(chain.from_iterable(zip(between, [*(rare or ()), b""], strict=True)))
 
-def _with_lists(packed: pa.BinaryArray) -> list[pa.Array]:
-    lists = [np.frombuffer(ids.as_buffer(), "<i4") for ids in packed]
-    return [pa.array(lists, pa.list_(pa.int32())), packed]
+    for batch in batches:
+        for start in range(0, batch.num_rows, _TEXTS_AT_ONCE):
+            doc_ids, drafts, rare = batch.slice(start, _TEXTS_AT_ONCE).columns
+            packed = list(map(filled, drafts.to_pylist(), rare.to_pylist()))
+            ids = pa.array([np.frombuffer(text, "<i4") for text in packed], pa.list_(pa.int32()))
+            yield pa.record_batch({"doc_id": doc_ids, "ids": ids, "packed_ids": packed})
 
 
 def _pack(ids: pa.ListArray) -> pa.BinaryArray:

@@ -2,19 +2,21 @@
 
 Exploding and a broadcast join leave an array's items next to each other in their task. Grouping
 them with an aggregate would sort and shuffle them all, so they are gathered as they stream by.
-A row costs far more than a probe of the table, so each row carries a run of several items.
+A row costs far more than a probe of the table, so each row carries a run of several items, with
+one join for each place in the run. The joins share one broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructField, StructType
 
 from basketlens.llm.arrays import let
 
@@ -23,39 +25,31 @@ RUN_LENGTH = 16
 RUNS_AT_ONCE = 20_000
 
 
-def spread(rows: DataFrame, header: Column, **arrays: Column) -> DataFrame:
-    """Cut the arrays side by side into runs, one row for each ``position``.
-
-    The row at position 0 has the ``header``, and is there even if all arrays are empty or null.
-    """
-    runs = (let(array, _runs).alias(name) for name, array in arrays.items())
-    zipped = F.arrays_zip(F.array(header).alias("header"), *runs)
-    return rows.select(F.posexplode(zipped).alias("position", "run")).select("position", "run.*")
-
-
-def join_runs(runs: DataFrame, column: str, table: DataFrame) -> tuple[DataFrame, list[Column]]:
-    """Left-join each item of the runs to a bounded table of keys and values.
+def chain_matches(
+    rows: DataFrame,
+    items: Column,
+    table: DataFrame,
+    carried: Sequence[Column],
+    finish: Callable[[bytes], object],
+    result: StructField,
+    unmatched: bytes = b"",
+) -> DataFrame:
+    """Join each row's ``items`` to a bounded table of unique keys and binary values.
 
-    Returns the joined rows, and the value for each place in a run. The table is broadcast once.
+    Returns the ``carried`` columns, and as ``result`` what ``finish`` makes of the values, chained
+    by position. An item that the table lacks gives ``unmatched``, and a null one nothing.
     """
+    # The carried columns go only with a row's first run, which is there even for an empty array.
+    zipped = F.arrays_zip(F.array(F.struct(*carried)).alias("header"), let(items, _runs).alias("run"))
+    runs = rows.select(F.posexplode(zipped).alias("position", "both")).select("position", "both.*")
+    values = []
     for place in range(RUN_LENGTH):
-        entries = F.broadcast(table.toDF(f"key_{place}", f"value_{place}"))
-        runs = runs.join(entries, F.get(column, place) == F.col(f"key_{place}"), "left")
-    return runs, [F.col(f"value_{place}") for place in range(RUN_LENGTH)]
+        item, key, value = F.col("run")[place], f"key_{place}", f"value_{place}"
+        runs = runs.join(F.broadcast(table.toDF(key, value)), item == F.col(key), "left")
+        values.append(F.coalesce(value, F.when(item.isNull(), b"").otherwise(unmatched)))
 
-
-def gather(
-    runs: DataFrame,
-    values: Iterable[Column],
-    finish: Callable[[pa.BinaryArray], list[pa.Array]],
-    columns: str,
-) -> DataFrame:
-    """Undo :func:`spread`: each header's fields, and the ``columns`` that ``finish`` makes.
-
-    ``finish`` gets, for each header, the binary ``values`` of all its runs chained by position.
-    """
-    schema = StructType([*runs.select("header.*").schema, *StructType.fromDDL(columns)])
-    names = schema.names
+    schema = StructType([*rows.select(*carried).schema, result]).toNullable()
+    names, result_type = schema.names, to_arrow_type(result.dataType)
 
     def chain_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_arrays(batches):
@@ -64,11 +58,12 @@ def gather(
             if positions[0] or np.count_nonzero(np.diff(positions) != 1) != len(starts) - 1:
                 raise RuntimeError("the runs of an array were parted on their way")
             bounds = np.append(starts, len(positions)).astype(np.int32)
-            chained = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["bytes"]), b"")
-            yield pa.record_batch([*batch["header"].take(starts).flatten(), *finish(chained)], names)
+            chained = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["values"]), b"")
+            finished = pa.array((finish(chain.as_py()) for chain in chained), result_type)
+            yield pa.record_batch([*batch["header"].take(starts).flatten(), finished], names)
 
-    run_bytes = F.concat(*(F.coalesce(value, F.lit(b"")) for value in values)).alias("bytes")
-    return runs.select("position", "header", run_bytes).mapInArrow(chain_runs, schema.toNullable())
+    joined = runs.select("position", "header", F.concat(*values).alias("values"))
+    return joined.mapInArrow(chain_runs, schema)
 
 
 def _runs(items: Column) -> Column:
