@@ -158,6 +158,7 @@ class Config:
         output: Folder for the stored tables and models. Without it they go to a scratch
             folder that lasts as long as the Spark application.
         database: Catalog database in which the stored tables are also published.
+        session_catalog: Allow that database to lie in a catalog that ends with the session.
         window: The business days whose sales are labelled.
         periods: The dashboard's periods. Without any, the ``report_periods`` input has them.
         unnamed_group_shares: Give shares also where brand, territory or store format is null.
@@ -169,6 +170,7 @@ class Config:
     sources: Mapping[str, Source] = field(default_factory=dict)
     output: str | None = None
     database: str | None = None
+    session_catalog: bool = False
     window: DateRange = DateRange(date(2018, 1, 1), date(2019, 1, 1))
     periods: tuple[Period, ...] = ()
     unnamed_group_shares: bool = False

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from basketlens.config import Config
 from basketlens.operators import masters, sales
 from basketlens.periods import Period
+from basketlens.sources import catalog
 from basketlens.sources.files import Location
 from basketlens.sources.inputs import Inputs
 from basketlens.sources.scratch import scratch_folder
@@ -23,6 +24,11 @@ class Run:
     """One configuration, opened in a Spark session."""
 
     def __init__(self, spark: SparkSession, config: Config, inputs: Inputs | None = None):
+        if config.database and not (config.session_catalog or catalog.is_lasting(spark)):
+            raise ValueError(
+                f"tables published in {config.database} would vanish with this session: "
+                "set spark.sql.catalogImplementation=hive, or allow it with session_catalog"
+            )
         self.spark = spark
         self.config = config
         self.inputs = inputs or Inputs(spark, config)

@@ -2,31 +2,63 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketlens.sources.files import Location
 
+HIVE_CATALOG = {"spark.sql.catalogImplementation": "hive"}
+
+
+def is_lasting(spark: SparkSession) -> bool:
+    """Whether the session's catalog outlives it: a Hive metastore, or a plug-in in its place."""
+    plugged_in = spark.conf.get("spark.sql.catalog.spark_catalog", None) not in (None, "builtin")
+    return plugged_in or spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
+def publish(name: str, schema: StructType, folder: Location) -> None:
+    """Point the external table ``name`` at a Parquet folder, in one step if its columns stay."""
+    _define(name, schema, folder, partition_by=None)
+    _run(folder, "ALTER TABLE IDENTIFIER(:name) SET LOCATION :folder", name=name)
+    folder.spark.catalog.refreshTable(name)
 
-def publish(
-    folder: Location, name: str, schema: StructType, partition_by: str | None, redefine: bool
+
+def publish_partitions(
+    name: str, schema: StructType, root: Location, column: str, folders: Mapping[str, Location]
 ) -> None:
-    """Make ``name`` an external table over a Parquet folder, showing the files that are there now.
+    """Give the external table ``name`` one partition for each value, in that value's folder."""
+    _define(name, schema, root, partition_by=column)
+    listing = _run(root, "SHOW PARTITIONS IDENTIFIER(:name)", name=name).collect()
+    listed = {unquote(row.partition.partition("=")[2]) for row in listing}
+    alter, partition = "ALTER TABLE IDENTIFIER(:name)", f"PARTITION ({column} = :value)"
+    for value, folder in folders.items():
+        change = f"{partition} SET" if value in listed else f"ADD {partition}"
+        _run(folder, f"{alter} {change} LOCATION :folder", name=name, value=value)
+    for value in listed - folders.keys():
+        _run(root, f"{alter} DROP {partition}", name=name, value=value)
+    root.spark.catalog.refreshTable(name)
+
+
+def _define(name: str, schema: StructType, folder: Location, partition_by: str | None) -> None:
+    """Create the entry, in place of one with other columns.
 
-    With ``redefine`` an existing entry gives way to the new one. Only external tables ever do,
-    as dropping one of those removes no files.
+    Only external tables ever give way, as dropping one of those removes no files.
     """
-    spark = folder.spark
-    arguments = {"name": name, "folder": folder.absolute_uri()}
-    if redefine and spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+    catalog = folder.spark.catalog
+    if catalog.tableExists(name):
+        if catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} exists and is not an external table")
-        spark.sql("DROP TABLE IDENTIFIER(:name)", arguments)
+        listed = {(c.name, c.dataType, c.isPartition) for c in catalog.listColumns(name)}
+        if listed == {(c.name, c.dataType.simpleString(), c.name == partition_by) for c in schema}:
+            return
+        _run(folder, "DROP TABLE IDENTIFIER(:name)", name=name)
     partitioning = f"PARTITIONED BY ({partition_by})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.toNullable().toDDL()}) "
-        f"USING parquet {partitioning} LOCATION :folder",
-        arguments,
-    )
-    if partition_by:
-        spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", arguments)
-    spark.catalog.refreshTable(name)
+    definition = f"({schema.toNullable().toDDL()}) USING parquet {partitioning} LOCATION :folder"
+    _run(folder, f"CREATE TABLE IDENTIFIER(:name) {definition}", name=name)
+
+
+def _run(folder: Location, statement: str, **arguments: str) -> DataFrame:
+    return folder.spark.sql(statement, {"folder": folder.absolute_uri(), **arguments})

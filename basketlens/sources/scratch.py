@@ -22,13 +22,13 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="basketlens-")
+        folder = TemporaryFolder(Location(spark, tempfile.gettempdir())).uri
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
 
 
-def scratch_folder(spark: SparkSession) -> Location:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new folder that lasts to the end of the current scratch scope, or of the application."""
     folder = TemporaryFolder(Location(spark, shared_folder(spark)))
     if (scope := _scope.get()) is not None:
@@ -36,15 +36,16 @@ def scratch_folder(spark: SparkSession) -> Location:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, session: SparkSession | None = None) -> DataFrame:
     """Compute the rows once, write them to a scratch folder and read them from there.
 
     Unlike a cache, the copy outlives lost executors. Unlike a checkpoint, it is columnar and
-    has a true size, so Spark broadcasts it in a join exactly when it is small enough.
+    has a true size, so Spark broadcasts it in a join exactly when it is small enough. It is read
+    in the rows' own session, unless another is given.
     """
     path = (scratch_folder(rows.sparkSession) / "rows").uri
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (session or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

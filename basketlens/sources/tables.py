@@ -1,106 +1,143 @@
-"""Stored results: plain Parquet folders that are read only once they are whole."""
+"""Stored results: Parquet folders that are replaced in one step, and never destroyed."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import asdict, dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from basketlens.sources.catalog import publish
+from basketlens.sources.catalog import publish, publish_partitions
 from basketlens.sources.files import Location
+from basketlens.sources.scratch import materialize
+from basketlens.sources.small_tables import short_list
 
-# Written after the rows; it holds the schema, so that even an empty table can be read.
+# Written after a version's rows; it holds the schema, so that even an empty table can be read.
 _MARKER = "_table.json"
 
 
 class MissingTable(LookupError):
-    """A table was never written, or its last write did not finish."""
+    """No write of a table has finished."""
+
+
+@dataclass(frozen=True)
+class _Version:
+    """A marker's content. ``folders`` are relative to the table, by partition value or under ""."""
+
+    schema: dict
+    notes: dict
+    partition_by: str | None
+    folders: dict[str, str]
 
 
 class Table:
-    """A Parquet folder, also published in the catalog if it has a ``catalog_name``."""
+    """A folder of versions, also published in the catalog if it has a ``catalog_name``.
+
+    Every write goes to a new folder ``version=N``, gets its marker when it is whole, and is
+    published last. Readers take the highest version with a marker, so a write that fails leaves
+    the table as it was, and a reader of an older version is never disturbed.
+    """
 
     def __init__(self, folder: Location, catalog_name: str | None = None):
         self.folder = folder
         self._catalog_name = catalog_name
 
+    def version(self) -> int:
+        """The number of the current version; 0 if there is none."""
+        return _highest_number(self.folder.glob(f"version=*/{_MARKER}"))
+
     def exists(self) -> bool:
-        return (self.folder / _MARKER).exists()
+        return self.version() > 0
 
     def schema(self) -> StructType:
-        return StructType.fromJson(self._description()["schema"])
+        return StructType.fromJson(self._current().schema)
 
     def notes(self) -> dict:
         """What the writer noted about the rows."""
-        return self._description()["notes"]
+        return self._current().notes
+
+    def folders(self) -> list[Location]:
+        """The folders that hold the current rows; all others may be expired."""
+        return [self.folder / folder for folder in self._current().folders.values()]
 
     def read(self) -> DataFrame:
-        return self._scan(self.schema())
+        return self._scan(self._current())
 
     def write(
         self, rows: DataFrame, partition_by: str | None = None, notes: dict | None = None
     ) -> DataFrame:
         """Replace the whole table and return it as stored."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.folder.uri, partitionBy=partition_by)
-        description = {"schema": rows.schema.jsonValue(), "notes": notes or {}}
-        (self.folder / _MARKER).create(json.dumps(description))
-        self._publish(rows.schema, partition_by, redefine=True)
-        return self._scan(rows.schema)
-
-    def write_partitions(self, rows: DataFrame, column: str, values: Collection) -> DataFrame:
+        return self._add_version(rows, partition_by, notes, kept={})
+
+    def write_partitions(
+        self, rows: DataFrame, column: str, values: Collection, notes: dict | None = None
+    ) -> DataFrame:
         """Replace the partitions with these values of ``column`` and return the whole table.
 
-        The new files take the old ones' place only after all tasks have finished. A partition
-        without new rows is emptied, and those with other values are not touched.
+        One without new rows is emptied. Those with other values stay where they are.
         """
-        if not self.exists():
-            return self.write(rows, partition_by=column)
-        replaced = {f"{column}={value}" for value in values}
-        names = (name for name in self.folder.glob(f"{column}=*") if unquote(name) in replaced)
-        older_files = {name: (self.folder / name).any_file() for name in names}
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder.uri, partitionBy=column)
-        # Spark leaves a partition alone if it has no new rows, so its older files are still there.
-        for name, older_file in older_files.items():
-            if older_file is not None and older_file.exists():
-                nothing = rows.drop(column).where(F.lit(False))
-                nothing.write.mode("overwrite").parquet((self.folder / name).uri)
-        self._publish(rows.schema, column, redefine=False)
-        return self.read()
-
-    def _description(self) -> dict:
-        if not self.exists():
+        kept = {}
+        if self.exists():
+            if (current := self._current()).partition_by != column:
+                raise ValueError(f"{self.folder.uri} is not partitioned by {column}")
+            replaced = set(map(str, values))
+            kept = {value: f for value, f in current.folders.items() if value not in replaced}
+        return self._add_version(rows, column, notes, kept)
+
+    def publish(self) -> None:
+        """Show the current version under the catalog name, if the table has one."""
+        if self._catalog_name is None:
+            return
+        current = self._current()
+        schema = StructType.fromJson(current.schema)
+        folders = {value: self.folder / folder for value, folder in current.folders.items()}
+        if (column := current.partition_by) is None:
+            publish(self._catalog_name, schema, folders[""])
+        else:
+            publish_partitions(self._catalog_name, schema, self.folder, column, folders)
+
+    def _add_version(
+        self, rows: DataFrame, partition_by: str | None, notes: dict | None, kept: dict[str, str]
+    ) -> DataFrame:
+        name = f"version={_highest_number(self.folder.glob('version=*')) + 1}"
+        rows.write.parquet((self.folder / name).uri, partitionBy=partition_by)
+        written = {"": name}
+        if partition_by is not None:
+            partitions = self.folder.glob(f"{name}/{partition_by}=*")
+            written = {unquote(folder.rpartition("=")[2]): folder for folder in partitions}
+        version = _Version(rows.schema.jsonValue(), notes or {}, partition_by, kept | written)
+        (self.folder / name / _MARKER).create(json.dumps(asdict(version)))
+        self.publish()
+        return self._scan(version)
+
+    def _current(self) -> _Version:
+        if not (number := self.version()):
             raise MissingTable(f"no finished table at {self.folder.uri}")
-        return json.loads((self.folder / _MARKER).read_text())
-
-    def _scan(self, schema: StructType) -> DataFrame:
-        rows = self.folder.spark.read.schema(schema).parquet(self.folder.uri)
-        return rows.selectExpr(*schema.names)
+        return _Version(**json.loads((self.folder / f"version={number}" / _MARKER).read_text()))
 
-    def _publish(self, schema: StructType, partition_by: str | None, redefine: bool) -> None:
-        if self._catalog_name is not None:
-            publish(self.folder, self._catalog_name, schema, partition_by, redefine)
+    def _scan(self, version: _Version) -> DataFrame:
+        folders = (self.folder / folder for folder in version.folders.values())
+        return _scan(self.folder, folders, StructType.fromJson(version.schema))
 
 
 class BatchLog:
-    """A table that grows by numbered batches, each a partition ``batch_id=N`` of its own.
+    """A table that grows by numbered batches, each a :class:`Table` in a folder ``batch_id=N``.
 
     Writing the latest batch again replaces it, so a repeated or restarted step adds nothing
     twice, and earlier batches are never touched.
     """
 
-    def __init__(self, folder: Location):
+    def __init__(self, folder: Location, partition_by: str | None = None):
         self.folder = folder
+        self._partition_by = partition_by
 
     def batch_ids(self) -> list[int]:
         """The finished batches, oldest first."""
-        partitions = (path.partition("/")[0] for path in self.folder.glob(f"batch_id=*/{_MARKER}"))
-        return sorted(int(partition.removeprefix("batch_id=")) for partition in partitions)
+        return sorted(set(map(_number, self.folder.glob(f"batch_id=*/version=*/{_MARKER}"))))
 
     def batch(self, batch_id: int) -> Table:
         return Table(self.folder / f"batch_id={batch_id}")
@@ -109,7 +146,7 @@ class BatchLog:
         """Store one batch and return it as stored."""
         if any(stored > batch_id for stored in self.batch_ids()):
             raise ValueError(f"{self.folder.uri} already holds batches after {batch_id}")
-        return self.batch(batch_id).write(rows, notes=notes)
+        return self.batch(batch_id).write(rows, self._partition_by, notes)
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all finished ones, with their ``batch_id``."""
@@ -117,22 +154,31 @@ class BatchLog:
         if not batch_ids:
             raise MissingTable(f"no finished batch at {self.folder.uri}")
         schema = self.batch(batch_ids[-1]).schema().add("batch_id", "long")
-        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.uri)
-        return reader.parquet(*(f"{self.folder.uri}/batch_id={n}" for n in batch_ids))
+        return _scan(self.folder, (f for n in batch_ids for f in self.batch(n).folders()), schema)
 
 
 class KeyedTable:
     """A table with one current row per key, whose upserts write only the changed rows.
 
     Each upsert is a batch of a :class:`BatchLog`, and a key's row is the one in its newest
-    batch. The first batch in every ``full_copy_every`` holds the whole table, so that readers
-    never need the batches before it.
+    batch. The first batch in every ``full_copy_every`` compacts the table into a whole copy, so
+    that readers never need the batches before it. A filter on the key ``partition_by`` skips
+    folders, and one on the key ``sort_by`` skips files of a whole copy.
     """
 
-    def __init__(self, folder: Location, keys: Sequence[str], full_copy_every: int = 32):
-        self._log = BatchLog(folder)
+    def __init__(
+        self,
+        folder: Location,
+        keys: Sequence[str],
+        full_copy_every: int = 32,
+        partition_by: str | None = None,
+        sort_by: str | None = None,
+    ):
+        self._log = BatchLog(folder, partition_by)
         self._keys = keys
         self._full_copy_every = full_copy_every
+        self._partition_by = partition_by
+        self._sort_by = sort_by
 
     def read(self) -> DataFrame:
         return self._state_after(self._log.batch_ids())
@@ -149,8 +195,35 @@ class KeyedTable:
             stored = self._log.read(self._since_full_copy(earlier))
             changes = changes.withColumn("batch_id", F.lit(batch_id))
             changes = self._newest(changes.unionByName(stored))
+            if self._sort_by is not None:
+                changes = changes.sort(self._sort_by, *self._keys)
+        if self._partition_by is not None:
+            changes = changes.hint("rebalance", self._partition_by)
         self._log.write(batch_id, changes)
 
+    def merged(
+        self, parts: DataFrame, batch_id: int, totals: Sequence[Column], whole: Sequence[str] = ()
+    ) -> DataFrame:
+        """A batch's partial totals, merged with the rows of the same keys that it found.
+
+        ``whole`` names some of the keys, to bring in all stored rows that agree in just those.
+        """
+        changed = parts.groupBy(*self._keys).agg(*totals)
+        if (stored := self.read_before(batch_id)) is None:
+            return changed
+        changed = materialize(changed)
+        stored = self.near(stored, changed)
+        same = [stored[key].eqNullSafe(changed[key]) for key in whole or self._keys]
+        touched = stored.join(changed, same, "left_semi").select(*changed.columns)
+        return changed.unionByName(touched).groupBy(*self._keys).agg(*totals)
+
+    def near(self, stored: DataFrame, others: DataFrame) -> DataFrame:
+        """The stored rows in the partitions that the others name; no other folder is opened."""
+        if self._partition_by is None:
+            return stored
+        wanted = short_list(others.select(self._partition_by).distinct(), "partitions")
+        return stored.where(F.col(self._partition_by).isin([value for (value,) in wanted]))
+
     def _batches_before(self, batch_id: int) -> list[int]:
         return [stored for stored in self._log.batch_ids() if stored < batch_id]
 
@@ -168,3 +241,17 @@ class KeyedTable:
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch_id")))
         return versions.withColumn("age", age).where("age = 1").drop("age", "batch_id")
+
+
+def _scan(root: Location, folders: Iterable[Location], schema: StructType) -> DataFrame:
+    reader = root.spark.read.schema(schema).option("basePath", root.uri)
+    return reader.parquet(*(folder.uri for folder in folders)).selectExpr(*schema.names)
+
+
+def _number(path: str) -> int:
+    """The number in a path that begins with ``name=N``."""
+    return int(path.partition("/")[0].partition("=")[2])
+
+
+def _highest_number(paths: Iterable[str]) -> int:
+    return max(map(_number, paths), default=0)

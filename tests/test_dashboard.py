@@ -65,7 +65,7 @@ def test_a_refresh_replaces_adds_and_empties_only_its_periods(open_run, tmp_path
 
     deliver(tmp_path, "dashboard_fact", [sale("early")])
     assert refresh(MARCH, THAT_DAY) == [("M", 1), ("a/b", 1)]
-    march = tmp_path / "out" / "dashboard_mix" / "period_type=M"
+    march = tmp_path / "out" / "dashboard_mix" / "version=1" / "period_type=M"
     untouched = data_files(march)
 
     deliver(tmp_path, "dashboard_fact", [sale("late")])

@@ -105,6 +105,11 @@ class TestTables:
     def folder(self, spark, tmp_path):
         return Location(spark, tmp_path / "table")
 
+    @pytest.fixture
+    def published(self, spark, tmp_path):
+        config = Config(output=str(tmp_path), database="default", session_catalog=True)
+        return Run(spark, config).table
+
     def test_a_write_replaces_the_table(self, spark, folder):
         Table(folder).write(spark.range(5))
         Table(folder).write(spark.range(1), notes={"seed": 3})
@@ -117,6 +122,17 @@ class TestTables:
         with pytest.raises(MissingTable):
             Table(folder).read()
 
+    def test_a_failed_rewrite_leaves_the_older_rows_by_path_and_by_name(self, spark, published):
+        stored = published("rewritten")
+        earlier_reader = stored.write(spark.range(2))
+        with pytest.raises(Exception, match="lost disk"):
+            stored.write(spark.range(9).union(failing(spark.range(1))))
+        assert tuples(stored.read()) == tuples(spark.table("rewritten")) == [(0,), (1,)]
+        stored.write(spark.range(5, 6))
+        assert tuples(spark.table("rewritten")) == [(5,)]
+        assert tuples(spark.newSession().table("rewritten")) == [(5,)]
+        assert tuples(earlier_reader) == [(0,), (1,)]
+
     def test_a_failed_partition_write_leaves_the_table_as_it_was(self, spark, folder):
         rows = table(spark, "part string, x int", [("01", 1)])
         Table(folder).write(rows, partition_by="part")
@@ -138,22 +154,28 @@ class TestTables:
             changes = table(spark, "key string, x int", [(key, batch_id) for key in keys])
             keyed.upsert(changes, batch_id)
             assert sorted(keyed.read().collect(), key=str) == sorted(expected.items(), key=str)
-        read_batches = {Path(file).parent.name for file in keyed.read().inputFiles()}
+        read_batches = {Path(file).parents[1].name for file in keyed.read().inputFiles()}
         assert read_batches == {"batch_id=4", "batch_id=5"}
 
-    def test_catalog_readers_see_new_rows_and_columns_at_once(self, spark, tmp_path):
-        stored = Run(spark, Config(output=str(tmp_path), database="default")).table("published")
+    def test_catalog_readers_see_new_rows_and_columns_at_once(self, spark, published):
+        stored = published("published")
         stored.write(spark.range(1))
         assert tuples(spark.table("published")) == [(0,)]
         stored.write(table(spark, "x int, part string", [(1, "a")]), partition_by="part")
         stored.write_partitions(table(spark, "x int, part string", [(2, "b")]), "part", ["b"])
         assert tuples(spark.table("published")) == [(1, "a"), (2, "b")]
+        newer = table(spark, "x int, part string", [(3, "b"), (4, "it's 50%/=")])
+        stored.write_partitions(newer, "part", ["a", "b", "it's 50%/="])
+        assert tuples(spark.table("published")) == tuples(stored.read()) == tuples(newer)
+
+    def test_a_catalog_that_ends_with_the_session_must_be_allowed(self, spark):
+        with pytest.raises(ValueError, match="would vanish"):
+            Run(spark, Config(database="default"))
 
-    def test_a_managed_table_of_the_same_name_is_left_alone(self, spark, tmp_path):
+    def test_a_managed_table_of_the_same_name_is_left_alone(self, spark, published):
         spark.range(3).write.saveAsTable("owned_by_others")
-        run = Run(spark, Config(output=str(tmp_path), database="default"))
         with pytest.raises(ValueError, match="not an external table"):
-            run.table("owned_by_others").write(spark.range(1))
+            published("owned_by_others").write(spark.range(1))
         assert spark.table("owned_by_others").count() == 3
 
 
