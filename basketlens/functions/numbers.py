@@ -1,4 +1,4 @@
-"""Shares, exact ratios and repeatable noise."""
+"""Shares, checksums, exact ratios and repeatable noise."""
 
 from __future__ import annotations
 
@@ -14,6 +14,11 @@ def share_within(amount: str, *keys: str) -> Column:
     return F.col(amount) / F.sum(amount).over(Window.partitionBy(*keys))
 
 
+def checksum(*columns: str) -> Column:
+    """An aggregate that changes when a row is added, removed or altered, but not with their order."""
+    return F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))
+
+
 def count_below(numbers: Column | str, value: Column) -> Column:
     """How many elements of an array are strictly smaller than the value; 0 for a null value."""
     return F.size(F.filter(numbers, lambda number: number < value))

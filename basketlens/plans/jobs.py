@@ -1,4 +1,4 @@
-"""The ten jobs of a labelling run.
+"""The jobs of a labelling run.
 
 Each reads inputs and the tables of earlier jobs, stores the table that bears its name in place of
 an older one, and returns it as stored.
@@ -61,17 +61,16 @@ def item_detail_named(run: Run) -> DataFrame:
     return run.table("item_detail_named").write(named)
 
 
-def finest_amplitude(run: Run, extract: DataFrame | None = None) -> DataFrame:
-    """Store the training extract, the brand model learned from it, and the brands' amplitudes.
+def training_extract(run: Run) -> DataFrame:
+    """Store the training stores' purchases, which both trainings read."""
+    detail = run.table("item_detail").read()
+    extract = baskets.training_extract(stored_sales(run), detail, run.config.training)
+    return run.table("training_extract").write(extract)
 
-    Unless one is given, the extract is drawn from the stored clean sales.
-    """
-    if extract is None:
-        extract = baskets.training_extract(
-            stored_sales(run), run.table("item_detail").read(), run.config.training
-        )
-    stored_extract = run.table("training_extract").write(extract)
-    training = Training(run, stored_extract, run.config.training.finest)
+
+def finest_amplitude(run: Run) -> DataFrame:
+    """Store the brand model learned from the training extract, and the brands' amplitudes."""
+    training = Training(run, run.table("training_extract").read(), run.config.training.finest)
     pairs = training.anchor_pairs()
     return run.table("finest_amplitude").write(brand_amplitudes(training.save_model(), pairs))
 
@@ -102,9 +101,7 @@ def dashboard_mix(run: Run) -> DataFrame:
 
 def stored_sales(run: Run) -> DataFrame:
     """The clean sales, whether they were stored at once or load by load."""
-    if run.config.incremental_sales:
-        return sales_loads.loaded_sales(run).read().select(*sales.CLEAN_COLUMNS)
-    return run.table("clean_sales").read()
+    return run.table("clean_sales").read().selectExpr(*sales.CLEAN_COLUMNS)
 
 
 def stored_labels(run: Run) -> DataFrame:

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.numbers import checksum
 from basketlens.keys import SHOPPER
 from basketlens.periods import DateRange
 from basketlens.plans.run import Run
+from basketlens.sources.scratch import materialize
 from basketlens.sources.tables import BatchLog
 
 
@@ -15,16 +17,26 @@ def merge_labels(run: Run, labels: DataFrame, window: DateRange) -> DataFrame:
     """Merge one window's label table into the stored one and return the result.
 
     Each merge stores a new version beside the last, which stays the current one until the new
-    one is whole. A window that has been merged before is not merged again.
+    one is whole. Merging the same labels again changes nothing. Corrected labels for the latest
+    window take the place of its earlier merge.
+
+    Raises:
+        ValueError: if the labels correct a window on which later merges have been built.
     """
     versions = _versions(run)
-    stored = versions.batch_ids()
-    notes = {"start": str(window.start), "end": str(window.end)}
-    if all(versions.batch(version).notes() != notes for version in stored):
-        newer = labels.select(*SHOPPER, "label").distinct()
-        older = current_labels(run) if stored else newer.where(F.lit(False))
-        versions.write(max(stored, default=-1) + 1, _merged(older, newer), notes)
-    return current_labels(run)
+    newer = materialize(labels.select(*SHOPPER, "label").distinct())
+    days = f"{window.start}/{window.end}"
+    content = str(newer.agg(checksum(*newer.columns)).first()[0])
+    merges = {number: versions.batch(number).notes() for number in versions.batch_ids()}
+    of_others = [number for number, notes in merges.items() if notes["window"] != days]
+    if own := merges.keys() - of_others:
+        if merges[max(own)]["checksum"] == content:
+            return current_labels(run)
+        if max(own) != max(merges):
+            raise ValueError(f"{days} was merged with other labels, and later windows after it")
+    older = versions.batch(max(of_others)).read() if of_others else newer.where(F.lit(False))
+    notes = {"window": days, "checksum": content}
+    return versions.write(max(merges, default=-1) + 1, _merged(older, newer), notes)
 
 
 def current_labels(run: Run) -> DataFrame:

@@ -2,62 +2,63 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.functions.numbers import checksum
 from basketlens.operators import sales
+from basketlens.operators.skew import lookup
 from basketlens.plans.run import Run
-from basketlens.sources.tables import BatchLog
+from basketlens.sources.scratch import materialize
+
+# What a table that grows load by load keeps besides the clean columns and its partition, ``load``.
+_LOAD_COLUMNS = ("trxn_date", "load_time")
 
 
 class LinesUnaccounted(RuntimeError):
     """Kept and quarantined lines do not add up to the input."""
 
 
-def loaded_sales(run: Run) -> BatchLog:
-    """The clean fact table with ``trxn_date``, one batch per load."""
-    return BatchLog(run.output / "clean_sales_loads")
-
-
-def load_new_lines(run: Run, until: datetime | None = None) -> int:
-    """Add the lines that arrived since the last load, and return the latest load's number.
+def load_new_lines(run: Run, delivered: DataFrame | None = None) -> int:
+    """Add the delivered lines that the clean sales lack, and return the latest load's number.
 
-    A load takes the lines whose ``load_time`` lies between the end of the one before and
-    ``until``, which is excluded and by default just after the newest line. The work is thus that
-    of the new lines alone, however old their business days; no stored file is rewritten; and a
-    repeated or restarted load finds nothing twice.
+    ``delivered`` is by default the whole input. A *delivery* is the lines with one ``load_time``,
+    and a ledger keeps a checksum of each. Only deliveries that are new or have changed are
+    cleaned, whether their time is later than the stored ones or not. A load is a partition of its
+    own, so no stored file is rewritten, and a repeated or restarted load finds nothing twice.
     """
-    loads = loaded_sales(run)
-    last = max(loads.batch_ids(), default=-1)
-    until = until or _after_newest_line(run.inputs["till_lines"])
+    lines = run.inputs["till_lines"] if delivered is None else delivered
+    table, ledger = run.table("clean_sales"), run.table("sales_deliveries")
     rules = repr((run.config.window, run.config.sales))
-    arrived = run.inputs["till_lines"].where(F.col("load_time") < _clock(until))
-    if last >= 0:
-        previous = loads.batch(last).notes()
-        if previous["rules"] != rules:
-            raise ValueError(f"the earlier loads were cleaned by other rules: {previous['rules']}")
-        since = datetime.fromisoformat(previous["until"])
-        if until <= since:
-            return last
-        arrived = arrived.where(F.col("load_time") >= _clock(since))
-    rows = run.clean_sales_among(arrived, "trxn_date")
-    loads.write(last + 1, rows, notes={"until": until.isoformat(), "rules": rules})
-    return last + 1
+    deliveries = materialize(
+        lines.groupBy("load_time").agg(checksum("ticket_id", "item_id").alias("checksum"))
+    )
+    notes = table.notes() if table.exists() else {}
+    if "load" not in notes:
+        # The ledger must never list what the table lacks, wherever a load stops.
+        ledger.write(deliveries.limit(0))
+        load, first = 0, run.clean_sales_among(lines, *_LOAD_COLUMNS)
+        table.write(first.withColumn("load", F.lit(load)), "load", {"load": load, "rules": rules})
+    else:
+        if notes["rules"] != rules:
+            raise ValueError(f"the earlier loads were cleaned by other rules: {notes['rules']}")
+        changed = materialize(deliveries.subtract(ledger.read()))
+        if changed.isEmpty():
+            return notes["load"]
+        load = notes["load"] + 1
+        rows = _missing_rows(run, lines, changed, table.read()).withColumn("load", F.lit(load))
+        table.write_partitions(rows, "load", [load], {"load": load, "rules": rules})
+    ledger.write(deliveries)
+    return load
 
 
 def growth_since(run: Run, load: int) -> DataFrame:
     """Per business day, the stored lines as of that load and now, and the sales now."""
-    return (
-        loaded_sales(run)
-        .read()
-        .groupBy("trxn_date")
-        .agg(
-            F.count_if(F.col("batch_id") <= load).alias("lines_before"),
-            F.count("*").alias("lines_after"),
-            F.sum("sales_amt").alias("sales_amt"),
-        )
+    days = run.table("clean_sales").read().groupBy("trxn_date")
+    return days.agg(
+        F.count_if(F.col("load") <= load).alias("lines_before"),
+        F.count("*").alias("lines_after"),
+        F.sum("sales_amt").alias("sales_amt"),
     )
 
 
@@ -75,11 +76,24 @@ def quarantine_dropped_lines(run: Run) -> DataFrame:
     return stored
 
 
-def _after_newest_line(lines: DataFrame) -> datetime:
-    (newest,) = lines.select(F.max("load_time")).first()
-    return newest + timedelta(microseconds=1) if newest else datetime.min
-
-
-def _clock(time: datetime) -> Column:
-    """The time as it reads, where a plain literal would be taken through two time zones."""
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+def _missing_rows(run: Run, lines: DataFrame, changed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The clean rows of the changed deliveries, less as many copies of each as are stored."""
+    loaded = _of_deliveries(stored, changed)
+    reopened = materialize(loaded.select("load_time").distinct())
+    unseen = _of_deliveries(lines, changed.join(reopened, "load_time", "left_anti"))
+    rows = run.clean_sales_among(unseen, *_LOAD_COLUMNS)
+    if reopened.isEmpty():
+        return rows
+    # The item list may have changed since, so lines are compared by what the till sent.
+    listed = [*sales.ITEM_TEXTS, *(["family_code"] if run.config.sales.listed_families else [])]
+    sent = [column for column in rows.columns if column not in listed]
+    again = run.sales_among(_of_deliveries(lines, reopened)).select(*sent)
+    added = again.exceptAll(loaded.select(*sent))
+    return rows.unionByName(sales.with_item_columns(added, run.items, *listed))
+
+
+def _of_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The lines of these deliveries. The span of their times lets the scan skip other files."""
+    span = deliveries.selectExpr("string(min(load_time))", "string(max(load_time))").first()
+    nearby = lines.where(F.col("load_time").between(*(F.lit(t).cast("timestamp_ntz") for t in span)))
+    return lookup(nearby, deliveries, ["load_time"], "left_semi")

@@ -49,7 +49,8 @@ def clean_sales_reload(
 ) -> DataFrame:
     """Load the clean fact up to a cut-off, add what arrived later, and show how each day grew."""
     run = open_run(spark, data_dir)
-    first_load = sales_loads.load_new_lines(run, until=first_load_until)
+    early = run.inputs["till_lines"].where(f"load_time < TIMESTAMP_NTZ '{first_load_until}'")
+    first_load = sales_loads.load_new_lines(run, early)
     sales_loads.load_new_lines(run)
     return sales_loads.growth_since(run, first_load)
 

@@ -8,6 +8,7 @@ from basketlens import Config, DateRange, Run
 from basketlens.config import SalesRules
 from basketlens.operators import masters, sales
 from basketlens.plans import jobs, sales_loads
+from basketlens.sources.tables import Table
 from tests.rows import data_files, deliver, input_table, line, mapping, tuples, write_inputs
 
 YEAR = DateRange(date(2018, 1, 1), date(2019, 1, 1))
@@ -104,10 +105,25 @@ class TestLoads:
         assert before.items() < data_files(tmp_path / "out").items()
 
     def test_a_load_that_stopped_midway_is_done_again(self, spark, load, tmp_path):
-        leftover = tmp_path / "out" / "clean_sales_loads" / "batch_id=1"
+        leftover = tmp_path / "out" / "clean_sales" / "version=2" / "load=1"
         spark.range(2, 3).toDF("ticket_id").write.parquet(str(leftover))
         assert load() == [(1,), (1,), (2,)]
 
+    def test_lines_with_an_equal_or_earlier_load_time_are_not_lost(self, spark, load, tmp_path):
+        load()
+        earlier = line(ticket_id=4, load_time=datetime(2018, 1, 1))
+        deliver(tmp_path, "till_lines", [line(), line(ticket_id=3), earlier, earlier])
+        write_inputs(tmp_path, item_master=[(1, "listed since", None, None)])
+        expected = [(1,), (1,), (1,), (2,), (3,), (4,), (4,)]
+        assert load(database="default", session_catalog=True) == load() == expected
+        assert tuples(spark.table("clean_sales"), "ticket_id") == expected
+
+    def test_a_load_that_stopped_before_its_ledger_adds_nothing_twice(self, load, monkeypatch):
+        with monkeypatch.context() as patch, pytest.raises(AttributeError):
+            patch.delattr(Table, "write")
+            load()
+        assert load() == [(1,), (1,), (2,)]
+
     def test_loads_under_different_rules_are_not_mixed(self, load):
         with pytest.raises(ValueError, match="other rules"):
             load(window=DateRange())
