@@ -1,58 +1,34 @@
 """Word vectors that predict which words stand near each other in baskets.
 
-The model is skip-gram with negative sampling (Mikolov et al., 2013). Its objective depends on the
-text only through how often each word has each context (Levy and Goldberg, 2014). So the baskets
-are read once, by an aggregation, and all passes run over those counts. Their size is bounded by
-the vocabulary, however many receipts there are.
+Skip-gram's dot products converge to the pointwise mutual information of a word and its context
+(Levy and Goldberg, 2014), which depends on the text only through how often the two meet. So the
+baskets are read once, by an aggregation, and MLlib's ALS fits the vectors to those counts. The
+method is the same at every size: words, counts and vectors all stay on the executors.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-from functools import partial
-from itertools import islice
-
-import numpy as np
-import pyarrow as pa
-from pyspark import RDD, Broadcast, StorageLevel, cloudpickle
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.config import Embedding
 from basketlens.functions import vectors
-from basketlens.functions.numbers import uniform_noise
 from basketlens.operators.ranking import with_position
-from basketlens.operators.skew import shuffle_partitions
 from basketlens.sources.scratch import materialize
 
-# A pass broadcasts the model, so it may have at most this many numbers (256 MiB).
-MAX_MODEL_NUMBERS = 1 << 26
-
-# How the counts are cut up for the executors.
-_CONTEXTS_PER_ROW = 65_536
-_ROWS_PER_BATCH = 128
-_MIN_WORDS_PER_TASK = 64
-
-# Negative examples per real one, and the size of the sample that stands for them in a pass.
-_NEGATIVES = 5
-_NOISE_WORDS = 1024
-
-_LEARNING_RATE = 0.1
-_MOMENTUM, _SCALE_MEMORY = 0.8, 0.99
-# Pulls vectors towards zero about as hard as one more occurrence would move them.
-_SHRINKAGE = 5.0
-
-# The tasks below travel with their code, so executors need NumPy but not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+_PAIRS_PER_BLOCK = 500_000
+_SHRINKAGE = 0.2
+# A context that every word has, so that even one without neighbours learns a vector.
+_ANY_BASKET = -1
 
 
 def vocabulary(words: DataFrame, min_count: int) -> DataFrame:
-    """The words that occur often enough to get a vector, with their ``occurrences``."""
+    """The words that occur often enough to get a vector, with ``occurrences`` and an ``id``."""
     counted = words.groupBy("word").agg(F.count("*").alias("occurrences"))
-    return counted.where(F.col("occurrences") >= min_count)
+    kept = counted.where(F.col("occurrences") >= min_count).withColumn("one", F.lit(1))
+    numbered = with_position(kept, ["one"], ["word"], "one")
+    return numbered.selectExpr("word", "occurrences", "int(position) AS id")
 
 
 def context_counts(baskets: DataFrame, window: int) -> DataFrame:
@@ -69,131 +45,54 @@ def context_counts(baskets: DataFrame, window: int) -> DataFrame:
         .groupBy(F.least("here", "there").alias("a"), F.greatest("here", "there").alias("b"))
         .agg((F.sum(window + 1 - F.col("distance")) / window).alias("weight"))
     )
-    return near.selectExpr("stack(2, a, b, b, a) AS (word_key, context_key)", "weight")
-
-
-def train(words: DataFrame, counts: DataFrame, embedding: Embedding, seed: int) -> DataFrame:
-    """Add a ``vector`` of length 1 to each row of a vocabulary, learned from context counts."""
-    fits = words.count() * embedding.dimensions <= MAX_MODEL_NUMBERS
-    learned = (_skip_gram if fits else _factorisation)(words, counts, embedding, seed)
-    vector = vectors.unit(F.col("vector").cast("array<double>"))
-    return learned.select(*words.columns, vector.alias("vector"))
-
+    both_ways = "array_distinct(array((a AS x, b AS y), (b AS x, a AS y)))"
+    return near.selectExpr(
+        f"inline({both_ways}) AS (word_key, context_key)", "IF(a = b, 2, 1) * weight AS weight"
+    )
 
-def _skip_gram(words: DataFrame, counts: DataFrame, embedding: Embedding, seed: int) -> DataFrame:
-    """Train on each word's contexts and weights; a very common word has several rows of them.
 
-    The rows are cached as NumPy arrays in an RDD, so a pass plans no query and converts no data.
-    """
-    spark = words.sparkSession
-    table = words.toArrow().sort_by("word")
-    ids = spark.createDataFrame(table.append_column("id", pa.array(range(len(table)), pa.int32())))
-    tasks = min(spark.sparkContext.defaultParallelism, 1 + len(table) // _MIN_WORDS_PER_TASK)
-    rows = (
-        _numbered(counts, ids)
-        .withColumn("part", F.expr(f"context DIV {_CONTEXTS_PER_ROW}"))
-        .repartition(tasks, "word", "part")
-        .groupBy("word", "part")
-        .agg(F.collect_list("context").alias("contexts"), F.collect_list("weight").alias("weights"))
-        .sortWithinPartitions("word", "part")
-        .rdd.map(_as_arrays)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    try:
-        model = _fit(rows, table["occurrences"].to_numpy(), embedding, seed)
-    finally:
-        rows.unpersist()
-    learned = pa.array(list(model), pa.list_(pa.float32()))
-    return spark.createDataFrame(table.append_column("vector", learned))
+def attractions(words: DataFrame, counts: DataFrame, window: int) -> DataFrame:
+    """For the ids of each ``word`` and ``context`` that meet, the log of how far beyond chance."""
+    for side in ("word", "context"):
+        numbered = words.selectExpr(
+            f"xxhash64(word) AS {side}_key", f"id AS {side}", f"occurrences AS {side}_occurrences"
+        )
+        counts = counts.join(numbered, f"{side}_key")
+    # Every occurrence gives its contexts a total weight of window + 1.
+    by_chance = F.expr(f"double(word_occurrences) * context_occurrences * {window + 1}")
+    information = F.log(F.col("weight") * words.select(F.sum("occurrences")).scalar() / by_chance)
+    met = counts.select("word", "context", information.alias("attraction"))
+    return met.union(words.select("id", F.lit(_ANY_BASKET), F.lit(1.0)))
 
 
-def _factorisation(
-    words: DataFrame, counts: DataFrame, embedding: Embedding, seed: int
-) -> DataFrame:
-    """For a model too large to broadcast: factorise what skip-gram's dot products converge to.
+def train(words: DataFrame, pairs: DataFrame, embedding: Embedding, seed: int) -> DataFrame:
+    """Each ``word`` with its ``occurrences`` and a ``vector`` of length 1, from :func:`attractions`.
 
-    That is the pairs' pointwise mutual information. ALS keeps its factors on the executors.
+    A word learns to predict the contexts that attract it and to reject all others, with a
+    confidence that grows with the size of the attraction or repulsion.
     """
-    listed = words.selectExpr("*", "1 AS one")
-    ids = materialize(
-        with_position(listed, ["one"], ["word"], "one").withColumnRenamed("position", "id")
-    )
-    # Every occurrence gives its contexts a total weight of window + 1.
-    by_chance = F.expr(f"double(word_occurrences) * context_occurrences * {embedding.window + 1}")
-    information = F.log(F.col("weight") * words.select(F.sum("occurrences")).scalar() / by_chance)
-    attractions = _numbered(counts, ids).withColumn("rating", information).where("rating > 0")
+    if not (size := pairs.count()):
+        return words.selectExpr("word", "occurrences", "array(0D) AS vector")
     als = ALS(
         userCol="word",
         itemCol="context",
+        ratingCol="attraction",
         implicitPrefs=True,
         rank=embedding.dimensions,
         maxIter=embedding.passes,
+        regParam=_SHRINKAGE,
         seed=seed,
     )
-    factors = als.setNumBlocks(shuffle_partitions(words)).fit(attractions).userFactors
-    # A word that attracts no other keeps a random direction, as it does in skip-gram.
-    random = F.array(*(uniform_noise(1, "word", F.lit(n)) for n in range(embedding.dimensions)))
-    learned = F.when(vectors.norm("features") > 0, F.col("features"))
-    return ids.join(factors, "id", "left").withColumn("vector", F.coalesce(learned, random))
-
-
-def _numbered(counts: DataFrame, ids: DataFrame) -> DataFrame:
-    """The counts among vocabulary words, with ``word`` and ``context`` as their ids."""
-    for side in ("word", "context"):
-        numbered = ids.selectExpr(
-            f"xxhash64(word) AS {side}_key", f"id AS {side}", f"occurrences AS {side}_occurrences"
-        )
-        counts = counts.join(numbered, f"{side}_key")
-    return counts
-
-
-def _fit(rows: RDD, occurrences: np.ndarray, embedding: Embedding, seed: int) -> np.ndarray:
-    """Gradient ascent with Adam's step sizes. The executors compute each pass's gradient."""
-    random = np.random.default_rng(seed)
-    shape = (len(occurrences), embedding.dimensions)
-    model = random.normal(0, 0.1 / math.sqrt(embedding.dimensions), shape).astype(np.float32)
-    heading, scale = np.zeros_like(model), np.zeros_like(model)
-    for done in range(embedding.passes if len(model) else 0):
-        shared = rows.context.broadcast((model, _noise_words(occurrences, random)))
-        gradient = -_SHRINKAGE * model
-        for words, parts in rows.mapPartitions(partial(_gradients, shared)).collect():
-            np.add.at(gradient, words, parts)
-        shared.destroy()
-        heading += (1 - _MOMENTUM) / (1 - _MOMENTUM ** (done + 1)) * (gradient - heading)
-        scale += (1 - _SCALE_MEMORY) / (1 - _SCALE_MEMORY ** (done + 1)) * (gradient**2 - scale)
-        model += _LEARNING_RATE * (1 - done / embedding.passes) * heading / (np.sqrt(scale) + 1e-9)
-    return model
-
-
-def _noise_words(occurrences: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Negative examples, spread evenly over all occurrences from a random start."""
-    places = (np.arange(_NOISE_WORDS) + random.random()) / _NOISE_WORDS * occurrences.sum()
-    return np.searchsorted(occurrences.cumsum(), places)
-
-
-def _as_arrays(row: Row) -> tuple[int, np.ndarray, np.ndarray]:
-    contexts, weights = np.array(row.contexts, np.int32), np.array(row.weights, np.float32)
-    order = contexts.argsort()
-    return row.word, contexts[order], weights[order]
-
-
-def _gradients(shared: Broadcast, rows: Iterator[tuple]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each word is pulled to its real contexts and pushed from the noise words."""
-    model, noise_words = shared.value
-    noise = model[noise_words]
-    while batch := list(islice(rows, _ROWS_PER_BATCH)):
-        words = np.array([word for word, _, _ in batch])
-        negatives = np.array([[_NEGATIVES * weights.sum()] for _, _, weights in batch])
-        pull = np.array([_pull(model, *row) for row in batch])
-        push = _chance_of_real(model[words] @ noise.T) @ noise / len(noise)
-        yield words, pull - negatives * push
-
-
-def _pull(model: np.ndarray, word: int, contexts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    real = model.take(contexts, axis=0)
-    return (weights * (1 - _chance_of_real(real @ model[word]))) @ real
-
-
-def _chance_of_real(similarity: np.ndarray) -> np.ndarray:
-    """The model's belief that a pair is a real one and not one of its negative examples."""
-    return 0.5 + 0.5 * np.tanh((similarity - math.log(_NEGATIVES)) / 2)
+    factors = als.setNumBlocks(1 + size // _PAIRS_PER_BLOCK).fit(pairs).userFactors
+    unit = vectors.unit(F.col("features").cast("array<double>")).alias("vector")
+    learned = materialize(words.join(factors, "id").select("word", "occurrences", unit))
+    # What all words share says nothing about any of them (Mu and Viswanath, 2018).
+    own = vectors.difference("vector", vectors.constant(mean_vector(learned)))
+    centred = F.when(vectors.norm(own) > 1e-9, vectors.unit(own)).otherwise(F.col("vector"))
+    return learned.withColumn("vector", centred)
+
+
+def mean_vector(words: DataFrame) -> list[float]:
+    """The mean of the column ``vector``; empty if there are no rows."""
+    components = words.select(F.posexplode("vector")).groupBy("pos").avg("col")
+    return [mean for _, mean in sorted(components.collect())]

@@ -14,7 +14,7 @@ from basketlens.operators import label_reports, segments, values
 from basketlens.operators.axes import AnchorPairs
 from basketlens.plans.derived import Derived
 from basketlens.plans.run import Run
-from basketlens.plans.training import Training, brand_amplitudes, family_pleasure
+from basketlens.plans.training import Training, brand_amplitudes, family_pleasure, pair_counts
 from basketlens.sources.scratch import materialize
 
 
@@ -52,4 +52,6 @@ def label_stability(run: Run, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
         return segments.shopper_labels(segments.label_table(flagged))
 
     trials = (partial(label, *trial) for trial in zip(seeds, brand_models, family_models))
-    return label_reports.agreement(reduce(DataFrame.unionByName, side_by_side(spark, *trials)))
+    report = label_reports.agreement(reduce(DataFrame.unionByName, side_by_side(spark, *trials)))
+    used = {config.training.finest.axis: brand_pairs, config.training.pleasure.axis: family_pairs}
+    return report.withColumns(pair_counts(run, used))

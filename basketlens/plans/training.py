@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from basketlens.concurrency import side_by_side
 from basketlens.config import Embedding
 from basketlens.operators import axes, baskets, word_vectors
+from basketlens.operators.skew import lookup
 from basketlens.plans.run import Run
 from basketlens.sources.scratch import materialize
 from basketlens.sources.tables import Table
@@ -22,22 +24,26 @@ class Training:
     def __init__(self, run: Run, extract: DataFrame, embedding: Embedding):
         self._run = run
         self._rules = run.config.training
-        self._embedding = embedding
+        self.embedding = embedding
         self._words = materialize(baskets.basket_words(extract, embedding))
         self.model = Table(run.output / "models" / embedding.axis)
 
     @cached_property
     def vocabulary(self) -> DataFrame:
-        return materialize(word_vectors.vocabulary(self._words, self._embedding.min_count))
+        return materialize(word_vectors.vocabulary(self._words, self.embedding.min_count))
 
     @cached_property
-    def context_counts(self) -> DataFrame:
-        pieces = baskets.baskets(self._words, self._rules.piece_words)
-        return materialize(word_vectors.context_counts(pieces, self._embedding.window))
+    def attractions(self) -> DataFrame:
+        """Rare words leave the baskets first, so there is at most a row for two vocabulary words."""
+        common = lookup(self._words, self.vocabulary, ["word"], "left_semi")
+        pieces = baskets.baskets(common, self._rules.piece_words)
+        window = self.embedding.window
+        counts = word_vectors.context_counts(pieces, window)
+        return materialize(word_vectors.attractions(self.vocabulary, counts, window))
 
     def anchor_pairs(self) -> axes.AnchorPairs:
         """The axis's pairs. Ask before training: it is an error if an anchor gets no vector."""
-        pairs = self._run.anchor_pairs(self._embedding.axis)
+        pairs = self._run.anchor_pairs(self.embedding.axis)
         return axes.known_pairs(self.vocabulary, "word", pairs, self._rules.skip_missing_anchors)
 
     def vectors(self) -> DataFrame:
@@ -46,15 +52,21 @@ class Training:
 
     def vectors_per_seed(self, seeds: Sequence[int]) -> list[DataFrame]:
         """Learn several models side by side."""
-        train = partial(word_vectors.train, self.vocabulary, self.context_counts, self._embedding)
+        train = partial(word_vectors.train, self.vocabulary, self.attractions, self.embedding)
         return side_by_side(self._run.spark, *(partial(train, seed) for seed in seeds))
 
     def save_model(self) -> DataFrame:
         """Learn the vectors, save them in place of an older model and return them as loaded."""
-        settings = {**asdict(self._embedding), "seed": self._rules.seed}
+        settings = {**asdict(self.embedding), "seed": self._rules.seed}
         return self.model.write(self.vectors(), notes=settings)
 
 
+def pair_counts(run: Run, used: Mapping[str, axes.AnchorPairs]) -> dict[str, Column]:
+    """Columns that tell how many anchor pairs of these axes were used, and how many left out."""
+    given, kept = sum(len(run.anchor_pairs(axis)) for axis in used), sum(map(len, used.values()))
+    return {"pairs_used": F.lit(kept), "pairs_missing": F.lit(given - kept)}
+
+
 def score_words(vectors: DataFrame, pairs: axes.AnchorPairs) -> DataFrame:
     """Add each word's ``score`` along the pairs' axis."""
     units = vectors.withColumnRenamed("vector", "unit")

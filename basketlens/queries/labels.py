@@ -104,7 +104,7 @@ def shopper_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each shopper keeps their label when training and noise get other seeds.
 
-    Anchor pairs with a word that gets no vector are left out, with a warning.
+    Anchor pairs with a word that gets no vector are left out, and counted in ``pairs_missing``.
     """
     noisy, lenient = SegmentRules(jitter=SLIGHT_NOISE), TrainingRules(skip_missing_anchors=True)
     return stability.label_stability(open_run(spark, data_dir, segments=noisy, training=lenient))

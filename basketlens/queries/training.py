@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from basketlens.concurrency import side_by_side
 from basketlens.config import Embedding, TrainingRules
 from basketlens.operators import anchors, axes, baskets, propagation, ranking, rating_regression
+from basketlens.operators.word_maps import with_map_position
 from basketlens.plans import jobs
 from basketlens.plans.derived import Derived
-from basketlens.plans.training import Training, score_words
+from basketlens.plans.run import Run
+from basketlens.plans.training import Training, pair_counts, score_words
 from basketlens.queries.defaults import derive, open_run
 from basketlens.sources.corpus_files import write_corpus
 from basketlens.sources.scratch import materialize
 
 _RULES = TrainingRules()
+_RATINGS = {"finest": "brand_ratings", "pleasure": "family_ratings"}
 
 
 def training_stores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +62,8 @@ def basket_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def finest_amplitude(spark: SparkSession, data_dir: str) -> DataFrame:
     """How fine each brand family is, learned from baskets along the plain-to-fine anchors."""
     derived = derive(spark, data_dir)
-    return jobs.finest_amplitude(derived.run, derived.training_extract)
+    derived.run.table("training_extract").write(derived.training_extract)
+    return jobs.finest_amplitude(derived.run)
 
 
 def pleasure_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +100,8 @@ def rating_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """A rating for every word of both axes, predicted from its vector; a fifth is held out."""
 
-    def predict(training: Training, ratings: DataFrame) -> DataFrame:
-        return rating_regression.predict_ratings(training.vectors(), ratings)
+    def predict(run: Run, training: Training) -> DataFrame:
+        return rating_regression.predict_ratings(training.vectors(), _ratings(run, training))
 
     return _on_both_axes(derive(spark, data_dir), predict)
 
@@ -105,34 +109,50 @@ def rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def axis_rating_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each learned axis ranks words as the buyers do: a check before trusting a model.
 
-    Anchor pairs with a word that gets no vector are left out, with a warning.
+    Anchor pairs with a word that gets no vector are left out, and counted in ``pairs_missing``.
+    A labelling run refuses such an axis.
     """
 
-    def score(training: Training, ratings: DataFrame) -> DataFrame:
+    def compare(run: Run, training: Training) -> DataFrame:
         pairs = training.anchor_pairs()
-        return score_words(training.vectors(), pairs).join(ratings, "word")
+        scored = score_words(training.vectors(), pairs).join(_ratings(run, training), "word")
+        counts = pair_counts(run, {training.embedding.axis: pairs})
+        return ranking.rank_correlation(scored.withColumns(counts), list(counts), "score", "rating")
+
+    lenient = TrainingRules(skip_missing_anchors=True)
+    return _on_both_axes(derive(spark, data_dir, training=lenient), compare)
+
+
+def word_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both saved models laid out in two dimensions, with their anchors marked, for inspection."""
 
-    derived = derive(spark, data_dir, training=TrainingRules(skip_missing_anchors=True))
-    return ranking.rank_correlation(_on_both_axes(derived, score), ["axis"], "score", "rating")
+    def lay_out(run: Run, training: Training) -> DataFrame:
+        is_anchor = F.col("word").isin(axes.anchors_of(run.anchor_pairs(training.embedding.axis)))
+        words = training.save_model().withColumn("is_anchor", is_anchor)
+        return with_map_position(words.select("word", "occurrences", "is_anchor", "vector"))
 
+    return _on_both_axes(derive(spark, data_dir), lay_out)
 
-def _on_both_axes(derived: Derived, work: Callable[[Training, DataFrame], DataFrame]) -> DataFrame:
-    """Do some work with each axis's training and ratings, and stack the results by ``axis``."""
+
+def _on_both_axes(derived: Derived, work: Callable[[Run, Training], DataFrame]) -> DataFrame:
+    """Do some work with each axis's training, and stack the results by ``axis``."""
     run, extract = derived.run, derived.training_extract
 
-    def on_axis(embedding: Embedding, ratings: str) -> DataFrame:
-        rated_words = run.inputs[ratings].withColumnRenamed(embedding.word_column, "word")
-        result = work(Training(run, extract, embedding), rated_words)
+    def on_axis(embedding: Embedding) -> DataFrame:
+        result = work(run, Training(run, extract, embedding))
         return result.select(F.lit(embedding.axis).alias("axis"), "*")
 
     finest, pleasure = side_by_side(
-        run.spark,
-        partial(on_axis, _RULES.finest, "brand_ratings"),
-        partial(on_axis, _RULES.pleasure, "family_ratings"),
+        run.spark, partial(on_axis, _RULES.finest), partial(on_axis, _RULES.pleasure)
     )
     return finest.unionByName(pleasure)
 
 
+def _ratings(run: Run, training: Training) -> DataFrame:
+    ratings = run.inputs[_RATINGS[training.embedding.axis]]
+    return ratings.withColumnRenamed(training.embedding.word_column, "word")
+
+
 def _stored_baskets(derived: Derived, embedding: Embedding) -> DataFrame:
     pieces = baskets.baskets(materialize(derived.basket_words(embedding)), _RULES.piece_words)
     stored = derived.run.table(f"{embedding.axis}_baskets").write(pieces)

@@ -4,18 +4,23 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 from random import Random
 
 import numpy as np
 import pandas as pd
 import pytest
 
+from basketlens import Config, Run
 from basketlens.config import TrainingRules
 from basketlens.operators import axes, rating_regression, word_vectors
+from basketlens.operators.word_maps import with_map_position
+from basketlens.plans.training import Training
 from basketlens.queries import training
 from basketlens.queries.sql import definition
-from tests.compare import run_sql
-from tests.rows import mapping, table, tuples
+from basketlens.sources.scratch import materialize
+from tests.compare import assert_same_rows, run_sql
+from tests.rows import line, mapping, sales, table, tuples, write_inputs
 
 SMALL = replace(TrainingRules().pleasure, passes=15)
 WORDS = "word string, vector array<double>"
@@ -29,7 +34,19 @@ def two_tastes(spark):
     rows = [([f"{taste}{random.randrange(12)}" for _ in range(9)],) for taste in "ab" * 100]
     baskets = table(spark, "words array<string>", rows + [(["lonely"],)] * 5 + [(["rare"],)])
     words = word_vectors.vocabulary(baskets.selectExpr("explode(words) AS word"), SMALL.min_count)
-    return words, word_vectors.context_counts(baskets, SMALL.window)
+    counts = word_vectors.context_counts(baskets, SMALL.window)
+    return words, materialize(word_vectors.attractions(words, counts, SMALL.window))
+
+
+@pytest.fixture(scope="module")
+def stray_anchor_chain(tiny_chain, tmp_path_factory):
+    """The tiny chain with one more anchor pair, of words that nobody buys."""
+    folder = tmp_path_factory.mktemp("stray_anchor_chain")
+    for file in Path(tiny_chain).iterdir():
+        if file.stem != "anchor_pairs":
+            (folder / file.name).symlink_to(file.absolute())
+    pairs = pd.read_parquet(f"{tiny_chain}/anchor_pairs.parquet").to_dict("records")
+    return write_inputs(folder, anchor_pairs=[*pairs, ("finest", "unsold", "unheard of")])
 
 
 def rank_correlation(scores: pd.DataFrame, column: str, ratings_file: str) -> float:
@@ -46,7 +63,7 @@ def test_context_counts_equal_a_walk_over_the_baskets(spark):
     word_of = mapping(letters, "key", "word")
     found, expected = Counter(), Counter()
     for row in counts.collect():
-        found[word_of[row.word_key], word_of[row.context_key]] += row.weight
+        found[word_of[row.word_key], word_of[row.context_key]] = row.weight
     for basket in baskets:
         for here, word in enumerate(basket):
             for there, context in enumerate(basket):
@@ -55,9 +72,7 @@ def test_context_counts_equal_a_walk_over_the_baskets(spark):
     assert found == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("broadcast_bound", [word_vectors.MAX_MODEL_NUMBERS, 0])
-def test_words_of_one_taste_lie_closer_than_any_others(two_tastes, monkeypatch, broadcast_bound):
-    monkeypatch.setattr(word_vectors, "MAX_MODEL_NUMBERS", broadcast_bound)
+def test_words_of_one_taste_lie_closer_than_any_others(two_tastes):
     vectors = mapping(word_vectors.train(*two_tastes, SMALL, seed=1), "word", "vector")
     assert len(vectors) == 25 and "lonely" in vectors
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(1)
@@ -71,9 +86,27 @@ def test_the_seed_decides_the_vectors(two_tastes):
     assert first == again != other
 
 
+def test_a_model_in_many_blocks_is_as_good_as_in_one(two_tastes, monkeypatch):
+    def cosines():
+        vectors = np.array([row[2] for row in tuples(word_vectors.train(*two_tastes, SMALL, 1))])
+        return vectors @ vectors.T
+
+    in_one = cosines()
+    monkeypatch.setattr(word_vectors, "_PAIRS_PER_BLOCK", 100)
+    assert cosines() == pytest.approx(in_one, abs=0.05)
+
+
 def test_an_empty_vocabulary_gives_an_empty_model(two_tastes):
-    words, counts = two_tastes
-    assert word_vectors.train(words.where("false"), counts, SMALL, seed=1).isEmpty()
+    words, pairs = (rows.where("false") for rows in two_tastes)
+    assert word_vectors.train(words, pairs, SMALL, seed=1).isEmpty()
+
+
+def test_rare_words_leave_the_baskets_before_words_are_paired(spark):
+    names = ["tea"] * 5 + [f"rare{n}" for n in range(9)] + ["cake"] * 5
+    lines = sales(spark, [line(ticket_id=n, sub_id=name) for n, name in enumerate(names)])
+    extract = lines.withColumnRenamed("sub_id", SMALL.word_column)
+    pairs = Training(Run(spark, Config()), extract, SMALL).attractions.where("context >= 0")
+    assert tuples(pairs, "word", "context") == [(0, 0), (0, 1), (1, 0), (1, 1)]
 
 
 def test_amplitudes_lie_along_the_anchors_and_agree_with_unseen_ratings(spark, small_chain):
@@ -147,10 +180,29 @@ def test_the_rating_model_beats_the_mean_on_held_out_words(spark, small_chain):
         assert error < 0.4 * (rated[~rated.held_out].rating.mean() - held_out.rating).pow(2).mean()
 
 
-def test_both_axes_are_reported_to_agree_with_the_buyers(spark, tiny_chain):
-    report = training.axis_rating_agreement(spark, tiny_chain).collect()
+def test_both_axes_are_reported_to_agree_with_the_buyers(spark, stray_anchor_chain):
+    report = training.axis_rating_agreement(spark, stray_anchor_chain).collect()
     assert sorted(row.axis for row in report) == ["finest", "pleasure"]
     assert all(row.n > 20 and 0.6 < row.rank_correlation < 1 for row in report)
+    pairs = {row.axis: (row.pairs_used, row.pairs_missing) for row in report}
+    assert pairs == {"finest": (2, 1), "pleasure": (8, 0)}
+
+
+def test_each_map_keeps_the_most_spread_and_missing_anchors_stop_nothing(spark, stray_anchor_chain):
+    found = training.word_map(spark, stray_anchor_chain).toArrow()
+    words = run_sql(definition("basket_vocabulary"), stray_anchor_chain)
+    listed = ["axis", "word", "occurrences", "is_anchor"]
+    assert_same_rows(found.select(listed), words.filter(words["kept"]).select(listed))
+    for _, own in found.to_pandas().groupby("axis"):
+        centred = np.stack(own.vector) - np.stack(own.vector).mean(axis=0)
+        widest = np.linalg.svd(centred).Vh[:2]
+        assert own[["x", "y"]].abs().to_numpy() == pytest.approx(abs(centred @ widest.T), abs=1e-6)
+
+
+def test_a_lone_word_lies_at_the_origin(spark):
+    words = table(spark, WORDS, [("a", [0.6, 0.8])])
+    assert tuples(with_map_position(words), "x", "y") == [(0, 0)]
+    assert with_map_position(words.limit(0)).isEmpty()
 
 
 def test_held_out_ratings_move_no_prediction(spark):
