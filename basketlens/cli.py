@@ -12,6 +12,7 @@ from basketlens.periods import standard_periods
 from basketlens.plans import jobs, label_history, labelling, reports, sales_loads, value_batches
 from basketlens.plans.run import Run
 from basketlens.session import build_session
+from basketlens.sources.catalog import HIVE_CATALOG
 from basketlens.streaming import LIVE_TABLES
 
 
@@ -23,7 +24,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     config = load_config(args.config)
     if config.output is None:
         raise SystemExit(f"{args.config} names no output folder")
-    args.action(Run(build_session(), config), args)
+    settings = HIVE_CATALOG if config.database and not config.session_catalog else {}
+    args.action(Run(build_session(settings=settings), config), args)
 
 
 def _run(run: Run, args: argparse.Namespace) -> None:
@@ -31,6 +33,11 @@ def _run(run: Run, args: argparse.Namespace) -> None:
     labelling.label(run, resume=args.resume)
 
 
+def _relabel(run: Run, args: argparse.Namespace) -> None:
+    """Add newly arrived till lines, relabel without training, and store what changed."""
+    run.table("label_changes").write(labelling.relabel(run).where("label_change != 'same'"))
+
+
 def _job(run: Run, args: argparse.Namespace) -> None:
     """Run single jobs again, on the tables that earlier jobs have stored."""
     for name in args.names:
@@ -87,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         command(name, action).add_argument(
             "--resume", action="store_true", help="go on from where the last run stopped"
         )
+    command("relabel", _relabel)
     command("job", _job).add_argument("names", nargs="+", choices=labelling.JOBS)
     command("report", _report).add_argument("names", nargs="+", choices=reports.REPORTS)
     refresh = command("refresh-dashboard", _refresh_dashboard)

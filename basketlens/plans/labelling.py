@@ -1,14 +1,15 @@
-"""The two entry points: a whole labelling run, and a refresh of some dashboard periods."""
+"""The entry points: a whole labelling run, its nightly form, and a refresh of the dashboard."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
-from itertools import starmap
+from itertools import groupby, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketlens.concurrency import side_by_side
 from basketlens.keys import CITY_SHOPPER
 from basketlens.periods import Period
 from basketlens.plans import jobs
@@ -23,13 +24,21 @@ JOBS: Mapping[str, Job] = {
     "clean_sales": jobs.clean_sales,
     "item_detail": jobs.item_detail,
     "item_detail_named": jobs.item_detail_named,
+    "training_extract": jobs.training_extract,
     "finest_amplitude": jobs.finest_amplitude,
     "pleasure_score": jobs.pleasure_score,
     "customer_value": jobs.customer_value,
     "customer_labels": jobs.customer_labels,
     "dashboard_mix": jobs.dashboard_mix,
 }
-_TRAINING_JOBS = ("finest_amplitude", "pleasure_score")
+_TRAINING_JOBS = ("training_extract", "finest_amplitude", "pleasure_score")
+_NIGHTLY_JOBS = ("family_master", "clean_sales", "item_detail", "customer_value", "customer_labels")
+# Neighbours in the order above that do not read each other's tables, and so run side by side.
+_INDEPENDENT = (
+    {"dept_snapshot", "family_master", "clean_sales"},
+    {"item_detail_named", "training_extract"},
+    {"finest_amplitude", "pleasure_score"},
+)
 
 
 def jobs_of(run: Run) -> dict[str, Job]:
@@ -38,24 +47,50 @@ def jobs_of(run: Run) -> dict[str, Job]:
     return {name: job for name, job in JOBS.items() if name not in skipped}
 
 
-def label(run: Run, resume: bool = False, steps: Mapping[str, Job] | None = None) -> Journal:
+def label(
+    run: Run,
+    resume: bool = False,
+    steps: Mapping[str, Job] | None = None,
+    journal_name: str = "labelling",
+) -> Journal:
     """Go from the raw tables to stored labels and dashboard, or through the given steps.
 
     The run stops at the first job that fails. With ``resume`` it goes on from where the last one
     stopped; without, it replaces all outputs.
     """
-    journal = Journal(run, "labelling", resume)
-    for name, job in (steps or jobs_of(run)).items():
-        journal.step(name, partial(job, run))
+    journal = Journal(run, journal_name, resume)
+    steps = steps or jobs_of(run)
+    for _, names in groupby(steps, lambda name: next((s for s in _INDEPENDENT if name in s), name)):
+        side_by_side(run.spark, *(partial(journal.step, n, partial(steps[n], run)) for n in names))
     return journal
 
 
+def relabel(run: Run) -> DataFrame:
+    """The nightly run: add newly arrived lines to the clean sales and bring all labels up to date.
+
+    Nothing is trained; the scores are the stored or the hand-set ones. Returns the labels with
+    their values, and whether each is ``new``, the ``same`` as before this run or ``changed``.
+    """
+    run = run.with_settings(incremental_sales=True)
+    stored = run.table("customer_labels")
+    before = stored.read() if stored.exists() else None
+    label(run, steps={name: JOBS[name] for name in _NIGHTLY_JOBS}, journal_name="relabelling")
+    after = labels_with_values(run)
+    earlier = (after.limit(0) if before is None else before).selectExpr(
+        *CITY_SHOPPER, "struct(label) AS earlier"
+    )
+    return after.join(earlier, list(CITY_SHOPPER), "left").selectExpr(
+        *after.columns,
+        "IF(earlier IS NULL, 'new', IF(label <=> earlier.label, 'same', 'changed')) AS label_change",
+    )
+
+
 def progress(run: Run, journal: Journal) -> DataFrame:
     """Per finished job: its place in the run, the attempt that finished it, and its stored rows."""
     attempts = journal.finished()
 
     def report(position: int, name: str) -> DataFrame:
-        stored = jobs.stored_sales(run) if name == "clean_sales" else run.table(name).read()
+        stored = run.table(name).read()
         return stored.select(
             F.lit(name).alias("job"),
             F.lit(position).alias("position"),
