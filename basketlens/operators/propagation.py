@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.keys import SHOPPER
@@ -19,31 +19,26 @@ def propagate_ratings(
     Unrated brand families start at 0. In each iteration a shopper takes the mean of their brand
     families, and then an unrated brand family the mean of its shoppers. What rated brand families
     give a shopper never changes, so only the links to unrated ones take part in the iterations.
+    Both means are combined before their shuffles, so a card that buys everything is no burden.
     """
     bought = lookup(sales, item_brands, ["item_id"]).select(*SHOPPER, "brand_family").distinct()
     ratings = amplitudes.selectExpr("brand_family", "double(amplitude) AS rating")
-    # However much a card buys, it has no more links than there are brand families.
-    shopper = Window.partitionBy(*SHOPPER)
-    links = materialize(
-        lookup(bought, ratings, ["brand_family"], "left").withColumns(
-            {
-                "links": F.count("*").over(shopper),
-                "rated_total": F.sum(F.zeroifnull("rating")).over(shopper),
-            }
-        )
-    )
+    links = materialize(lookup(bought, ratings, ["brand_family"], "left"))
     brands = links.groupBy("brand_family", "rating").agg(F.count("*").alias("shoppers"))
-    # Cached in shopper order, so that an iteration with broadcast values shuffles no links.
-    open_links = links.where("rating IS NULL").repartition(*SHOPPER).sortWithinPartitions(*SHOPPER)
-    open_links.persist()
-    try:
-        spread = materialize(open_links.selectExpr("brand_family", "0D AS value").distinct())
-        taste = (F.col("rated_total") + F.sum("value").over(shopper)) / F.col("links")
-        for _ in range(iterations):
-            tastes = lookup(open_links, spread, ["brand_family"]).withColumn("taste", taste)
-            spread = materialize(tastes.groupBy("brand_family").agg(F.avg("taste").alias("value")))
-    finally:
-        open_links.unpersist()
+    open_links = links.where("rating IS NULL").drop("rating")
+    fixed_parts = materialize(
+        links.groupBy(*SHOPPER)
+        .agg(*map(F.expr, ["count(*) AS links", "count(rating) AS rated", "sum(rating) AS value"]))
+        .where("rated < links")
+        .drop("rated")
+    )
+    spread = materialize(open_links.selectExpr("brand_family", "0D AS value").distinct())
+    for _ in range(iterations):
+        open_parts = lookup(open_links, spread, ["brand_family"]).select(*SHOPPER, "value")
+        parts = fixed_parts.unionByName(open_parts, allowMissingColumns=True)
+        tastes = parts.groupBy(*SHOPPER).agg(F.expr("sum(value) / max(links) AS taste"))
+        by_brand = lookup(open_links, tastes, SHOPPER).groupBy("brand_family")
+        spread = materialize(by_brand.agg(F.avg("taste").alias("value")))
     return brands.join(spread, "brand_family", "left").select(
         "brand_family",
         "shoppers",

@@ -2,15 +2,25 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from basketlens.operators import propagation
 from basketlens.operators.purchases import purchases
 from basketlens.operators.skew import lookup
 from basketlens.queries.defaults import open_run
 from basketlens.queries.values import item_city_stats
+from basketlens.sources.scratch import materialize
 from tests.rows import line, sales, tuples
 
+SPLIT_SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
+
 
 @pytest.fixture
 def plan_of(capsys, settings):
@@ -45,13 +55,7 @@ def test_a_hot_item_is_spread_over_the_partitions(spark, settings):
 
 
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, settings, plan_of):
-    settings(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-        }
-    )
+    settings(SPLIT_SMALL_PARTITIONS)
     rows = spark.range(100_000, numPartitions=8).selectExpr("IF(id % 9 = 0, id, 0) AS key", "id")
     totals = rows.groupBy("key").agg(F.sum("id").alias("total"))
 
@@ -62,6 +66,27 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, settings, pla
     assert "skew=true" in plan_of(regrouped(lookup(rows, totals, ["key"])))
 
 
+def test_a_card_that_buys_every_brand_family_is_split_in_each_iteration(
+    spark, settings, plan_of, monkeypatch
+):
+    settings(SPLIT_SMALL_PARTITIONS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(propagation, "materialize", recorded)
+    card = "IF(id < 20000, 'house', string(id)) AS member_card"
+    lines = spark.range(20_100).selectExpr(card, "'1' AS store_code", "id % 20000 AS item_id")
+    brands = spark.range(20_000).selectExpr("id AS item_id", "string(id) AS brand_family")
+    ratings = brands.where("item_id < 10000").selectExpr("brand_family", "1 AS amplitude")
+    spread = propagation.propagate_ratings(lines, brands, ratings, iterations=2)
+    assert tuples(spread.select("rated", "amplitude").distinct()) == [(False, 0.75), (True, 1)]
+    assert not any("Window" in plan for plan in plans)
+    assert all(re.search(r"skew=true\) \[key_hash#\w+, member_card", plan) for plan in plans[-2:])
+
+
 def test_a_lookup_matches_keys_of_different_number_types(spark):
     rows, names = spark.range(3), spark.range(2).selectExpr("int(id) AS id", "string(id) AS name")
     assert tuples(lookup(rows, names, ["id"], "left")) == [(0, "0"), (1, "1"), (2, None)]
