@@ -5,9 +5,10 @@ once. Their state therefore lives in RocksDB or in stored tables, not on the hea
 """
 
 from basketlens.streaming.dashboard import DashboardMix
+from basketlens.streaming.discounts import DiscountValues
 from basketlens.streaming.items import ItemCityStats, ItemDetail
 from basketlens.streaming.sales import CleanSales, LabelSales, StoreSales
-from basketlens.streaming.shoppers import DiscountValues, MemberTickets
+from basketlens.streaming.shoppers import MemberTickets
 
 LIVE_TABLES = {
     table.name: table

@@ -9,13 +9,14 @@ from functools import cached_property
 from threading import Lock
 from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from basketlens.plans.jobs import stored_shoppers
 from basketlens.plans.run import Run
 from basketlens.session import is_local
 from basketlens.sources.scratch import materialize, scratch_scope
-from basketlens.sources.tables import KeyedTable
+from basketlens.sources.tables import KeyedTable, Table
 
 # Used unless the session has its own.
 STATE_SETTINGS = {
@@ -73,6 +74,7 @@ class UpsertedTable(LiveTable):
     """
 
     keys: ClassVar[tuple[str, ...]]
+    compact_every: ClassVar[int] = 32
 
     @abstractmethod
     def changes(self, arrivals: DataFrame) -> DataFrame:
@@ -84,7 +86,26 @@ class UpsertedTable(LiveTable):
 
     @cached_property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.folder / "table", self.keys)
+        return self.keyed_table("table", self.keys)
+
+    def keyed_table(self, name: str, keys: Sequence[str], **layout: str) -> KeyedTable:
+        """One of the tables that this query keeps."""
+        return KeyedTable(self.folder / name, keys, self.compact_every, **layout)
+
+    def settled(self, changes: DataFrame) -> DataFrame:
+        """A batch's rows, stored and read again in the run's own session.
+
+        The session of a stateful query has adaptive execution off, and so never splits a hot key.
+        """
+        return materialize(changes, self.run.spark)
+
+    def shoppers(self) -> DataFrame:
+        """The stored labels with one row per shopper, worked out once for each of their versions."""
+        own = Table(self.folder / "shoppers")
+        notes = {"labels_version": self.run.table("customer_labels").version()}
+        if own.exists() and own.notes() == notes:
+            return own.read()
+        return own.write(stored_shoppers(self.run), notes=notes)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -97,21 +118,6 @@ class UpsertedTable(LiveTable):
     def _writer(self, arrivals: DataFrame) -> DataStreamWriter:
         return self.changes(arrivals).writeStream.outputMode("update").foreachBatch(self.apply)
 
-    def _merged(
-        self, parts: DataFrame, batch_id: int, totals: Sequence[Column], whole: Sequence[str] = ()
-    ) -> DataFrame:
-        """A batch's partial totals, merged with the stored rows of the same keys.
-
-        ``whole`` names some of the keys, to bring in all stored rows that agree in just those.
-        """
-        changed = parts.groupBy(*self.keys).agg(*totals)
-        if (stored := self.table.read_before(batch_id)) is None:
-            return changed
-        changed = materialize(changed)
-        same = [stored[key].eqNullSafe(changed[key]) for key in whole or self.keys]
-        touched = stored.join(changed, same, "left_semi").select(*changed.columns)
-        return changed.unionByName(touched).groupBy(*self.keys).agg(*totals)
-
 
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from basketlens.keys import SHOPPER
 from basketlens.operators import sales, segments
 from basketlens.operators.skew import lookup
-from basketlens.plans.jobs import stored_shoppers
-from basketlens.sources.tables import BatchLog
+from basketlens.sources.scratch import materialize
 from basketlens.streaming.live_table import LiveTable, UpsertedTable
 
 _TICKET = ("store_code", "ticket_id")
@@ -55,14 +54,16 @@ class StoreSales(UpsertedTable):
         )
 
     def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        ledger, sums = BatchLog(self.folder / "deliveries"), _sums(*_AMOUNT_TYPES)
-        deliveries = changes.groupBy(*self.keys, "ticket_id", "load_time").agg(*sums)
-        arrived = ledger.write(batch_id, deliveries)
+        delivery, sums = (*self.keys, "ticket_id", "load_time", "arrival"), _sums(*_AMOUNT_TYPES)
+        ledger = self.keyed_table("deliveries", delivery, sort_by="ticket_id")
+        numbered = changes.withColumn("arrival", F.lit(batch_id).cast("long"))
+        arrived = materialize(numbered.groupBy(*delivery).agg(*sums))
+        ledger.upsert(arrived, batch_id)
         # Ticket ids mostly rise with time, so their range lets the scan skip old ledger files.
         id_range = arrived.select(F.min("ticket_id"), F.max("ticket_id")).first()
         nearby = ledger.read().where(F.col("ticket_id").between(*id_range))
         history = nearby.join(arrived, list(_TICKET), "left_semi")
-        return self._merged(_corrections(history, batch_id), batch_id, sums)
+        return self.table.merged(_corrections(history, batch_id), batch_id, sums)
 
     def read(self) -> DataFrame:
         days = self.table.read().where("lines > 0")
@@ -83,9 +84,9 @@ class LabelSales(UpsertedTable):
         return lines.select(*SHOPPER, monday.alias("week_start"), "sales_amt")
 
     def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        shoppers = stored_shoppers(self.run)
+        shoppers = self.shoppers()
         weeks = segments.with_shopper_label(sales.totals(changes, *SHOPPER, "week_start"), shoppers)
-        return self._merged(weeks, batch_id, _sums("lines", "sales_amt"))
+        return self.table.merged(weeks, batch_id, _sums("lines", "sales_amt"))
 
 
 def _sums(*amounts: str) -> list[Column]:
@@ -94,7 +95,7 @@ def _sums(*amounts: str) -> list[Column]:
 
 def _corrections(deliveries: DataFrame, batch_id: int) -> DataFrame:
     """The deliveries that count from this batch on, and negated those that no longer do."""
-    older = F.col("batch_id") < batch_id
+    older = F.col("arrival") < batch_id
     earliest = deliveries.groupBy(*_TICKET).agg(
         F.min("load_time").alias("earliest_now"),
         F.min(F.when(older, F.col("load_time"))).alias("earliest_before"),

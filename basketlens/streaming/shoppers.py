@@ -1,39 +1,30 @@
-"""Shoppers' ticket counts and discount values, kept current."""
+"""Shoppers' ticket counts, kept current."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.keys import CITY_ITEM, CITY_SHOPPER, SHOPPER
-from basketlens.operators import values, yardsticks
-from basketlens.operators.purchases import LINE_COLUMNS
-from basketlens.operators.skew import lookup
-from basketlens.sources.scratch import materialize
-from basketlens.sources.tables import BatchLog, KeyedTable
-from basketlens.streaming.first_seen import is_new, with_batch_time
+from basketlens.keys import CITY_SHOPPER
+from basketlens.operators import yardsticks
 from basketlens.streaming.live_table import UpsertedTable
 
 
 class MemberTickets(UpsertedTable):
     """Each card's number of tickets and its first and last visit, per city and store.
 
-    The state has one row per ticket, which counts when it is new.
+    The state has a row for each of its tickets and days there, and only new ones are passed on.
     """
 
     name = "member_tickets"
     keys = CITY_SHOPPER
 
     def changes(self, arrivals: DataFrame) -> DataFrame:
-        return (
-            with_batch_time(yardsticks.with_city(self.run.sales_among(arrivals)))
-            .groupBy(*CITY_SHOPPER, "ticket_id")
-            .agg(
-                is_new().cast("int").alias("ticket_num"),
-                F.min("trxn_date").alias("first_date"),
-                F.max("trxn_date").alias("last_date"),
-            )
-        )
+        lines = yardsticks.with_city(self.run.sales_among(arrivals))
+        seen = "stack(2, ticket_id, NULL, NULL, trxn_date) AS (ticket, day)"
+        new = lines.selectExpr(*CITY_SHOPPER, seen).dropDuplicates()
+        visit = ("int(ticket IS NOT NULL) AS ticket_num", "day AS first_date", "day AS last_date")
+        return new.selectExpr(*CITY_SHOPPER, *visit)
 
     def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
         totals = [
@@ -41,36 +32,4 @@ class MemberTickets(UpsertedTable):
             F.min("first_date").alias("first_date"),
             F.max("last_date").alias("last_date"),
         ]
-        return self._merged(changes, batch_id, totals)
-
-
-class DiscountValues(UpsertedTable):
-    """Each shopper's discount value.
-
-    A sale moves its item's top price, reach or usual quantity in that city, and with them the
-    value of everyone who ever bought it there. So a ledger keeps the purchases, and each batch
-    restates the items it touches and their buyers.
-    """
-
-    name = "discount_value"
-    keys = SHOPPER
-
-    def changes(self, arrivals: DataFrame) -> DataFrame:
-        return yardsticks.with_city(self.run.sales_among(arrivals)).select(*LINE_COLUMNS)
-
-    def changed_rows(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        ledger = BatchLog(self.folder / "purchases")
-        stats = KeyedTable(self.folder / "item_city_stats", CITY_ITEM)
-        arrived = ledger.write(batch_id, changes)
-        if ledger.batch_ids() == [batch_id]:
-            stats.upsert(yardsticks.item_city_stats(arrived), batch_id)
-            return values.discount_values(arrived)
-        purchases = ledger.read()
-        of_moved_items = _sharing(purchases, arrived, CITY_ITEM)
-        stats.upsert(yardsticks.item_city_stats(of_moved_items), batch_id)
-        of_their_buyers = _sharing(purchases, of_moved_items, SHOPPER)
-        return values.discount_values(of_their_buyers, stats.read())
-
-
-def _sharing(purchases: DataFrame, others: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    return lookup(purchases, materialize(others.select(*keys).distinct()), keys, "left_semi")
+        return self.table.merged(changes, batch_id, totals)

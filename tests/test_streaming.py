@@ -2,24 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
+from math import log
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from basketlens import Config, DateRange, Run
+from basketlens import Config, DateRange, Period, Run
 from basketlens.config import Source
 from basketlens.queries.sql import definition
-from basketlens.sources.tables import BatchLog, KeyedTable
+from basketlens.sources.tables import BatchLog, Table
 from basketlens.streaming import LIVE_TABLES
+from basketlens.streaming.dashboard import DashboardMix
+from basketlens.streaming.discounts import DiscountValues
 from basketlens.streaming.items import ItemDetail
-from basketlens.streaming.live_table import STATE_SETTINGS
+from basketlens.streaming.live_table import STATE_SETTINGS, UpsertedTable
 from basketlens.streaming.sales import StoreSales
-from basketlens.streaming.shoppers import DiscountValues, MemberTickets
+from basketlens.streaming.shoppers import MemberTickets
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import deliver, line, mapping, tuples, write_inputs
+from tests.test_scaling import SPLIT_SMALL_PARTITIONS
 
 CASES = {
     "clean_sales": ("clean_sales", Config.window),
@@ -126,12 +131,84 @@ def test_a_query_started_on_an_empty_folder_takes_in_files_as_they_come(spark, t
         query.stop()
 
 
-def test_totals_carry_over_a_full_copy_of_the_table(arrive):
-    for ticket in range(4):
-        live = arrive(StoreSales, line(ticket_id=ticket, store_code=str(ticket % 3)))
-        live.table = KeyedTable(live.folder / "table", live.keys, full_copy_every=2)
-        days = live.catch_up()
+def test_totals_carry_over_the_compaction_of_tables_and_ledgers(arrive, monkeypatch):
+    monkeypatch.setattr(UpsertedTable, "compact_every", 2)
+    for ticket, amount in enumerate([10, 10, 10, 20]):
+        sale = line(ticket_id=ticket, store_code=str(ticket % 3), sales_amt=amount)
+        stores = arrive(StoreSales, sale)
+        discounts = DiscountValues(stores.run)
+        days, values = stores.catch_up(), discounts.catch_up()
     assert tuples(days, "store_code", "lines") == [("0", 2), ("1", 1), ("2", 1)]
+    assert tuples(values, "store_code", "value_d") == [("0", 0.25), ("1", 0.5), ("2", 0.5)]
+    assert all(re.search("batch_id=[23]", file) for file in discounts.holdings.read().inputFiles())
+    assert BatchLog(stores.folder / "deliveries").batch(2).read().count() == 3
+
+
+def test_a_small_batch_reads_only_the_holdings_near_its_items(arrive, tmp_path):
+    history = [line(member_card=str(n % 7), item_id=n % 200, ticket_id=n) for n in range(2800)]
+    first = arrive(DiscountValues, *history)
+    first.catch_up()
+    ((bucket,),) = first.holdings.read().where("item_id = 1").select("bucket").distinct().collect()
+    readable = 0
+    # All other holdings are spoilt on purpose, so that reading one would fail.
+    for file in tmp_path.glob("**/holdings/**/*.parquet"):
+        if file.parent.name == f"bucket={bucket}":
+            readable += pq.read_metadata(file).num_rows
+        else:
+            file.write_bytes(b"spoilt")
+    assert 7 <= readable <= 70
+    later = arrive(DiscountValues, line(member_card="new", ticket_id=-1, sales_amt=20))
+    values = mapping(later.catch_up(), "member_card", "value_d")
+    assert values.pop("new") == 0
+    assert list(values.values()) == pytest.approx([0.5 / (1 + 199 * log(8) / log(9))] * 7)
+
+
+@pytest.fixture
+def feed(spark, tmp_path):
+    """Deliver rows of the reporting feed to a live dashboard with the periods A and B."""
+    write_inputs(tmp_path, store_master=[("1", "Hyper")])
+    months = [date(2019, month, 1) for month in (1, 2, 3)]
+    periods = tuple(map(Period, "AB", months, months[1:]))
+    run = Run(spark, Config(str(tmp_path), output=str(tmp_path / "out"), periods=periods))
+    labels = ("string(id) AS member_card", "'1' AS store_code", "'quick' AS label")
+    run.table("customer_labels").write(spark.range(50).selectExpr(*labels))
+
+    def feed(*sales, live_table=DashboardMix):
+        rows = [
+            {"card_account": card, "brandname": brand, "store_code": "1", "categoryname": "Food"}
+            | dict.fromkeys(["ticket_date", "load_date"], date(2019, month, 5))
+            for card, brand, month in sales
+        ]
+        deliver(tmp_path, "dashboard_fact", rows)
+        return live_table(run)
+
+    return feed
+
+
+def test_a_clock_that_steps_back_changes_no_count(feed, tmp_path):
+    feed(("1", "b", 1)).catch_up()
+    # The first batch is made to look as if it had run centuries from now.
+    offsets = tmp_path / "out/live/dashboard_mix/checkpoint/offsets/0"
+    offsets.write_text(re.sub(r'(?<="batchTimestampMs":)\d', "9", offsets.read_text()))
+    offsets.with_name(".0.crc").unlink(missing_ok=True)
+    live = feed(("1", "b", 2), ("1", "b", 1))
+    assert tuples(live.catch_up(), "period_type", "number") == [("A", 1), ("B", 1)]
+    assert Table(live.folder / "shoppers").version() == 1
+
+
+def test_the_house_card_is_split_when_the_labels_are_too_large_to_broadcast(feed, settings, capsys):
+    class Explained(DashboardMix):
+        def changed_rows(self, changes, batch_id):
+            rows = super().changed_rows(changes, batch_id)
+            rows.collect()
+            rows.explain()
+            return rows
+
+    settings(SPLIT_SMALL_PARTITIONS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    sales = [("0", str(n), 1) for n in range(20_000)] + [(str(n), "b", 1) for n in range(50)]
+    counts = feed(*sales, live_table=Explained).catch_up()
+    assert counts.groupBy().sum("number").first()[0] == len(sales)
+    assert re.search(r"Join\(skew=true\) \[key_hash#\w+, member_card", capsys.readouterr().out)
 
 
 def test_state_is_kept_in_rocksdb_and_the_session_is_left_as_it_was(spark, arrive):
