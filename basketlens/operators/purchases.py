@@ -32,7 +32,8 @@ _CITY_TICKET = ("ticket_id", "item_id", "city_code")
 _SAME_QUANTITY = (*SHOPPER, "dept_code", "thousandths")
 
 _PURCHASE_COLUMNS = (
-    *SHOPPER,
+    *CITY_SHOPPER,
+    "ticket_id",
     "item_id",
     "family_code",
     "thousandths / 1000 AS quantity",
@@ -69,17 +70,16 @@ def purchases(
         ordinary = ordinary.join(item_columns, "item_id", "left")
     if not hot_items:
         return ordinary
-    hot_lines = lines.where(is_hot)
+    hot_lines = materialize(lines.where(is_hot))
     hot_stats = materialize(yardsticks.item_city_stats(hot_lines))
-    hot = purchases_against(hot_lines, hot_stats, own_city)
+    hot = _purchases_against(hot_lines, hot_stats, own_city)
     if item_columns is not None:
         hot = lookup(hot, item_columns.where(is_hot), ["item_id"], "left")
     return ordinary.unionByName(hot)
 
 
-def purchases_against(sales: DataFrame, stats: DataFrame, own_city: bool = False) -> DataFrame:
+def _purchases_against(lines: DataFrame, stats: DataFrame, own_city: bool) -> DataFrame:
     """The same for any lines, however unevenly spread, with yardsticks from given statistics."""
-    lines = yardsticks.with_city(sales).selectExpr(*LINE_COLUMNS)
     marked = _mark_repeats(lines.distinct().repartition("ticket_id", "item_id", *SHOPPER), own_city)
     stats = _with_portions(stats, own_city, once_per_city=F.lit(True))
     return lookup(marked, stats, CITY_ITEM).selectExpr(*_PURCHASE_COLUMNS)

@@ -36,15 +36,17 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_values(rows: DataFrame, column: str) -> list:
+def hot_values(rows: DataFrame, column: str, weight: Column | int = 1) -> list:
     """The values of a column without nulls that would overload a task in a shuffle by it.
 
     Those are the ones with more than half of a task's fair share of the rows, so there are fewer
     than twice as many as shuffle partitions. They steer how rows are spread, never a result.
+    ``weight`` is the number of rows that a row stands for, if they have been counted already.
     """
     partitions = shuffle_partitions(rows)
+    counts = rows.groupBy(column).agg(F.sum(F.lit(weight)).alias("rows"))
     # The rollup adds the total, under a null value.
-    sizes = rows.groupBy(column).count().rollup(column).agg(F.sum("count").alias("rows"))
+    sizes = counts.rollup(column).agg(F.sum("rows").alias("rows"))
     large = sizes.where(F.col("rows") >= MIN_HOT_ROWS).orderBy(F.desc("rows"))
     largest = dict(large.take(2 * partitions + 1))
     total = largest.pop(None, 0)

@@ -10,12 +10,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.concurrency import side_by_side
 from basketlens.keys import CITY_SHOPPER, SHOPPER
-from basketlens.operators.purchases import purchases, purchases_against
+from basketlens.operators.purchases import purchases
 from basketlens.operators.skew import hot_values, lookup
 from basketlens.operators.yardsticks import brand_family_weights, with_city
 from basketlens.sources.scratch import materialize
@@ -23,6 +23,8 @@ from basketlens.sources.scratch import materialize
 # Values are rounded so that the order of floating-point sums cannot split equal shoppers.
 VALUE_DECIMALS = 9
 
+_TICKETS = "int(count(DISTINCT ticket_id)) AS ticket_num"
+
 
 @dataclass(frozen=True)
 class _Value:
@@ -36,9 +38,14 @@ class _Value:
     def total_weight(self) -> Column:
         return F.expr(f"sum({self.weight}) FILTER (WHERE {self.counted})")
 
+    def total(self) -> Column:
+        return F.expr(f"sum(({self.score}) * ({self.weight})) FILTER (WHERE {self.counted})")
+
     def mean(self) -> Column:
-        total = F.expr(f"sum(({self.score}) * ({self.weight})) FILTER (WHERE {self.counted})")
-        return F.round(F.try_divide(total, self.total_weight()), VALUE_DECIMALS).alias(self.name)
+        return self.ratio(self.total(), self.total_weight())
+
+    def ratio(self, total: Column, weight: Column) -> Column:
+        return F.round(F.try_divide(total, weight), VALUE_DECIMALS).alias(self.name)
 
 
 _DISCOUNT = _Value(
@@ -56,33 +63,38 @@ _PLEASURE = _Value(
 )
 
 
-def discount_values(sales: DataFrame, stats: DataFrame | None = None) -> DataFrame:
+def discount_values(sales: DataFrame) -> DataFrame:
     """How far below the city's top price each shopper buys.
 
-    Unusually large quantities and widely bought items weigh most. Item ``stats`` need to be given
-    only if the sales are not the whole of what they are measured against.
+    Unusually large quantities and widely bought items weigh most.
     """
-    if stats is not None:
-        return _per_shopper(purchases_against(sales, stats), _DISCOUNT)
     return _per_shopper(purchases(sales, hot_values(sales, "item_id")), _DISCOUNT)
 
 
 def main_discount_items(sales: DataFrame) -> DataFrame:
-    """Per shopper, the item that weighs most in the discount value, its share and its discount."""
+    """Per shopper, the item that adds most to the discount value; the lowest id wins a tie.
+
+    Its ``contribution`` to the value is its share of the weight times its own discount.
+    """
     by_item = (
         purchases(sales, hot_values(sales, "item_id"))
         .groupBy(*SHOPPER, "item_id")
-        .agg(_DISCOUNT.total_weight().alias("weight"), _DISCOUNT.mean())
+        .agg(
+            F.zeroifnull(_DISCOUNT.total()).alias("total"),
+            _DISCOUNT.total_weight().alias("weight"),
+            _DISCOUNT.mean(),
+        )
     )
-    heaviest_first = F.struct(-F.round("weight", VALUE_DECIMALS), "item_id", "weight", "value_d")
+    most_first = F.struct(-F.round("total", VALUE_DECIMALS), "item_id", "total", "weight", "value_d")
     shoppers = by_item.groupBy(*SHOPPER).agg(
-        F.min(heaviest_first).alias("main"), F.sum("weight").alias("all_weight")
+        F.min(most_first).alias("main"), F.sum("weight").alias("all_weight")
     )
     return shoppers.selectExpr(
         *SHOPPER,
         "main.item_id",
         "main.weight / all_weight AS weight_share",
         "main.value_d AS item_discount",
+        "main.total / all_weight AS contribution",
     )
 
 
@@ -115,28 +127,37 @@ def customer_values(
     amplitudes: DataFrame,
     family_scores: DataFrame,
     own_city: bool = False,
+    hot_items: list[int] | None = None,
 ) -> DataFrame:
-    """Per card, city and store: its number of tickets, and all three values of card and store."""
-    hot_items, by_item, by_family = side_by_side(
+    """Per card, city and store: its number of tickets, and all three values of card and store.
+
+    Giving the ``hot_items``, if they are known already, saves a scan of the sales.
+    """
+    hot, by_item, by_family = side_by_side(
         sales.sparkSession,
-        partial(hot_values, sales, "item_id"),
+        lambda: hot_values(sales, "item_id") if hot_items is None else hot_items,
         partial(_amplitudes_by_item, sales, item_brands, amplitudes),
         partial(_scores_by_family, family_scores),
     )
-    bought = purchases(sales, hot_items, own_city, by_item)
+    bought = lookup(purchases(sales, hot, own_city, by_item), by_family, ["family_code"], "left")
     values = (_FINEST, _DISCOUNT, _PLEASURE)
-    means = _per_shopper(lookup(bought, by_family, ["family_code"], "left"), *values)
-    return (
-        member_tickets(sales)
-        .join(means, list(SHOPPER), "left")
-        .selectExpr(*CITY_SHOPPER, *(value.name for value in values), "ticket_num")
+    by_city = bought.groupBy(*CITY_SHOPPER).agg(
+        F.expr(_TICKETS),
+        *(value.total().alias(f"{value.name}_total") for value in values),
+        *(value.total_weight().alias(f"{value.name}_weight") for value in values),
     )
 
+    def in_all_cities(value: _Value) -> Column:
+        shopper = Window.partitionBy(*SHOPPER)
+        sums = (F.sum(f"{value.name}_{part}").over(shopper) for part in ("total", "weight"))
+        return value.ratio(*sums)
+
+    return by_city.select(*CITY_SHOPPER, *map(in_all_cities, values), "ticket_num")
+
 
 def member_tickets(sales: DataFrame) -> DataFrame:
     """The number of tickets per card, city and store."""
-    tickets = F.expr("int(count(DISTINCT ticket_id)) AS ticket_num")
-    return with_city(sales).groupBy(*CITY_SHOPPER).agg(tickets)
+    return with_city(sales).groupBy(*CITY_SHOPPER).agg(F.expr(_TICKETS))
 
 
 def _per_shopper(bought: DataFrame, *values: _Value) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from basketlens.config import Embedding
 from basketlens.operators import axes, baskets, brands, grades, segments, values
+from basketlens.operators.skew import hot_values
 from basketlens.periods import DateRange
 from basketlens.plans.run import Run
 from basketlens.sources.scratch import materialize
@@ -53,12 +54,16 @@ class Derived:
 
     @cached_property
     def values(self) -> DataFrame:
+        # One scan tells both which items were sold and which of them are hot.
+        booked = materialize(self.run.sales.groupBy("item_id", "family_code").count())
+        detail = brands.item_detail(brands.sold_items(booked, self.run.items), self.run.families)
         return values.customer_values(
             self.run.sales,
-            brands.item_brand_families(self.item_detail),
+            brands.item_brand_families(detail),
             self.run.rated_amplitudes,
             self.family_scores,
             self.config.values.pleasure_in_own_city,
+            hot_values(booked, "item_id", booked["count"]),
         )
 
     @cached_property
