@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.concurrency import side_by_side
 from basketlens.operators import label_reports
+from basketlens.operators.backtest import backtest
 from basketlens.periods import DateRange
-from basketlens.queries.defaults import derive
+from basketlens.queries.defaults import NEXT_QUARTER, derive
 
 
 def unlabelled_members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +50,15 @@ def label_migration(
     )
 
 
+def label_backtest(
+    spark: SparkSession, data_dir: str, window: DateRange = NEXT_QUARTER
+) -> DataFrame:
+    """Whether the labels foretell their shoppers' values in a later window."""
+    older = derive(spark, data_dir)
+    later = older.for_window(window)
+    return backtest(*side_by_side(spark, lambda: older.shoppers, lambda: later.values))
+
+
 def member_main_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """One label per card across all its stores: the audience list for campaigns."""
     return label_reports.main_labels(derive(spark, data_dir).labels)
