@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 
 from basketlens import Period
+from basketlens.keys import CITY_SHOPPER
 from basketlens.operators import dashboard, grades, yardsticks
 from basketlens.queries.dashboard import dashboard_reach_approx
+from basketlens.queries.labels import city_deciles_approx, labels_jittered, shopper_clusters
 from basketlens.queries.sql import definition
 from basketlens.queries.values import item_city_stats_approx
 from tests.compare import assert_same_rows, run_sql
@@ -54,6 +56,38 @@ def test_a_card_seen_on_many_days_counts_once_in_a_period(spark):
     ]
 
 
+def test_estimated_deciles_of_a_chain_lie_next_to_their_ranks(spark, tiny_chain):
+    found = city_deciles_approx(spark, tiny_chain).toArrow()
+    exact = run_sql(definition("city_deciles"), tiny_chain)
+    assert_same_rows(found.drop("edge"), exact.drop("edge"))
+    cities = run_sql(definition("decile_scores"), tiny_chain).to_pandas().groupby("city_code")
+    for city, measure, k, n, edge in found.to_pandas().itertuples(index=False):
+        ordered = np.sort(cities.get_group(city)[f"value_{measure}"].dropna())
+        rank = (n - 1) * k // 10
+        assert ordered[max(rank - 1, 0)] - 2e-9 <= edge <= ordered[min(rank + 2, n - 1)] + 2e-9
+
+
+def test_jitter_moves_only_the_smart_and_quick_scores_and_only_slightly(spark, tiny_chain):
+    noisy = labels_jittered(spark, tiny_chain).toArrow()
+    plain = run_sql(definition("customer_labels"), tiny_chain)
+    assert_same_rows(*(rows.drop(["s_score", "q_score", "label"]) for rows in (noisy, plain)))
+    both = noisy.to_pandas().merge(plain.to_pandas(), on=list(CITY_SHOPPER))
+    for score, most in (("s_score", 0.01), ("q_score", 0.1)):
+        inside = both[(both[f"{score}_x"] > 0) & (both[f"{score}_y"] > 0)]
+        assert 0 < (inside[f"{score}_x"] - inside[f"{score}_y"]).abs().max() <= most
+
+
+def test_clusters_explain_most_of_the_spread_of_the_values(spark, tiny_chain):
+    values = ["value_f", "value_d", "value_p"]
+    graded = run_sql(definition("decile_scores"), tiny_chain).to_pandas().dropna(subset=values)
+    found = shopper_clusters(spark, tiny_chain).toArrow().to_pandas()
+    both = found.merge(graded)
+    assert len(found) == len(both) == len(graded) and set(found.cluster_id) == set(range(5))
+    points = (both[values] - both[values].mean()) / both[values].std()
+    within = points - points.groupby(both.cluster_id).transform("mean")
+    assert within.pow(2).to_numpy().sum() < points.pow(2).to_numpy().sum() / 2
+
+
 def test_decile_edges_are_within_a_thousandth_of_their_rank(spark):
     size = 150_001
     values = spark.range(size).selectExpr(
