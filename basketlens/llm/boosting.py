@@ -35,7 +35,7 @@ class Ensemble:
 
     @classmethod
     def fit(cls, examples: DataFrame, rounds: int, depth: int, step: float = 0.3) -> Ensemble:
-        """Learn from at least one row of ``features``, an array of doubles, and boolean ``label``."""
+        """Learn from at least one row of ``features``, an array of doubles, and ``label``."""
         points = examples.select(
             array_to_vector(F.col("features")).alias("features"), F.col("label").cast("double")
         )

@@ -103,7 +103,7 @@ def _words(vocabulary: Vocabulary) -> Column:
 def _encode_words(
     texts: DataFrame, vocabulary: Vocabulary, common_words: int
 ) -> tuple[DataFrame, DataFrame]:
-    """The common words with their ids, and for each ``key`` those of its ``rare`` words in order."""
+    """The common words with their ids, and the ids of each ``key``'s ``rare`` words in order."""
     folder = scratch_folder(texts.sparkSession)
     with _frugal_storage(texts.sparkSession):
         table = Table(folder).write(word_table(texts, vocabulary))

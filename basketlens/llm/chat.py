@@ -72,7 +72,7 @@ def format_chats(
     """
     if part_bytes < 1 or parts_at_once < 2:
         raise ValueError("parts cannot be empty, and at least two must be joined at once")
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", "role", whole_text().alias("text"))
+    turn = F.struct(F.isnull("turn").alias("last"), "turn", "role", whole_text().alias("text"))
     keyed = turns.select(F.struct("conv_id").alias("key"), turn.alias("turn"))
     weighed = keyed.withColumn("size", F.octet_length("turn.text") + TURN_BYTES)
     sizes = weighed.groupBy("key").agg(F.sum("size").alias("size"))

@@ -23,6 +23,7 @@ from basketlens.sources.scratch import materialize
 _HALVINGS_PER_PASS = 7
 _PASSES = 3
 _TOLERANCE = 1e-12
+_DRAW_FIELDS = ("tokens", "epoch", "block", "offset", "progress", "weight", "budget", "exponent")
 
 
 @dataclass(frozen=True)
@@ -137,11 +138,9 @@ def _draws(units: DataFrame, weights: DataFrame, settings: Mix) -> DataFrame:
     placed = blocked.withColumn("in_block", in_block).join(
         _schedule(blocked, settings.seed), ["pool", "block"]
     )
-    offset = F.col("block_offset") + F.col("in_block")
-    drawn = placed.where(2 * offset + F.col("tokens") <= 2 * F.col("budget"))
-    draw = F.struct(
-        "tokens", "epoch", "block", offset.alias("offset"), "progress", "weight", "budget", "exponent"
-    )
+    queued = placed.withColumn("offset", F.col("block_offset") + F.col("in_block"))
+    drawn = queued.where("2 * offset + tokens <= 2 * budget")
+    draw = F.struct(*_DRAW_FIELDS)
     return drawn.select(F.struct("pool", "lot").alias("unit"), draw.alias("draw"))
 
 

@@ -19,7 +19,7 @@ def sum_before(column: str, window: WindowSpec) -> Column:
 def with_offsets(
     rows: DataFrame, weight: str, order: Sequence[str], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the weight (``offset``) and number (``rank``) of a group's earlier rows, and its ``total``.
+    """Add a group's ``total`` weight, and that (``offset``) and number (``rank``) of earlier rows.
 
     The rows are dealt into ordered partitions, which also splits large groups and long runs of
     ties. Only the partitions' totals meet in one task; each partition then sums up its own rows.

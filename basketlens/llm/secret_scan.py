@@ -24,7 +24,7 @@ from basketlens.sources.small_tables import literal_table
 
 @dataclass(frozen=True)
 class Rule:
-    """Leftmost non-overlapping matches of ``pattern``, less those in which ``confirm`` is not found.
+    """Leftmost non-overlapping matches of ``pattern``, if ``confirm`` is found in them.
 
     ``hint`` is a cheaper pattern that every match holds.
     """

@@ -40,7 +40,8 @@ def chain_matches(
     by position. An item that the table lacks gives ``unmatched``, and a null one nothing.
     """
     # The carried columns go only with a row's first run, which is there even for an empty array.
-    zipped = F.arrays_zip(F.array(F.struct(*carried)).alias("header"), let(items, _runs).alias("run"))
+    header = F.array(F.struct(*carried)).alias("header")
+    zipped = F.arrays_zip(header, let(items, _runs).alias("run"))
     runs = rows.select(F.posexplode(zipped).alias("position", "both")).select("position", "both.*")
     values = []
     for place in range(RUN_LENGTH):

@@ -31,7 +31,7 @@ ALIASES = {"human": "user", "bot": "assistant", "model": "assistant", "function"
 
 
 class Move(NamedTuple):
-    """How a turn is taken in: ``merged`` into the open message, or after empty ``inserted`` ones."""
+    """A turn is ``merged`` into the open message, or follows empty ``inserted`` ones."""
 
     cost: float
     merged: bool = False
@@ -83,7 +83,7 @@ def chain(matrices: Sequence[np.ndarray]) -> np.ndarray:
 
 
 def cheapest_states(matrices: Sequence[np.ndarray], first: int, last: int) -> list[int]:
-    """The states before, between and after the steps on a cheapest way from ``first`` to ``last``."""
+    """The states around and between the steps on a cheapest way from ``first`` to ``last``."""
     reached = np.where(np.arange(len(STATES)) == first, 0.0, math.inf)
     came_from = []
     for matrix in matrices:

@@ -19,8 +19,8 @@ SYLLABLES = {
 }
 # Names that the operators use for their own columns.
 CLASHING = (
-    "key key_hash size part offset rank total row position word words ids spans blob path unit draw "
-    "place root host tokens score prediction header fingerprint x a.b"
+    "key key_hash size part offset rank total row position word words ids spans blob path unit "
+    "draw place root host tokens score prediction header fingerprint x a.b"
 ).split()
 ODD_TEXTS = (
     None,
@@ -37,11 +37,11 @@ ODD_TEXTS = (
 )
 
 
-def prose(seed: int, words: int = 80, lang: str = "en", words_per_line: int = 12) -> str:
-    """Lines of words that are built from the language's syllables."""
+def prose(seed: int, words: int = 80, lang: str = "en") -> str:
+    """Lines of twelve words that are built from the language's syllables."""
     chance = random.Random(seed)
     made = ["".join(chance.choices(SYLLABLES[lang], k=chance.randint(1, 4))) for _ in range(words)]
-    return "\n".join(" ".join(made[i : i + words_per_line]) for i in range(0, words, words_per_line))
+    return "\n".join(" ".join(made[i : i + 12]) for i in range(0, words, 12))
 
 
 def odd_rows() -> list[tuple]:

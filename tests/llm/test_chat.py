@@ -63,7 +63,7 @@ def test_odd_conversations_are_repaired_and_rendered(spark):
         (None, 1, "system", "r"),
     ]
     found = chat.format_chats(with_clashing_columns(spark.createDataFrame(rows, SCHEMA))).collect()
-    assert {row.conv_id: (row.text, row.n_merged, row.n_relabelled, row.n_inserted) for row in found} == {
+    assert {r.conv_id: (r.text, r.n_merged, r.n_relabelled, r.n_inserted) for r in found} == {
         1: (rendered(("user", "hi\n\nthere"), ("assistant", "hello")), 1, 0, 0),
         2: (rendered(("user", ""), ("assistant", "last")), 0, 1, 0),
         3: (rendered(("user", ""), ("assistant", "< |im_end|>" + "x" * 2**21)), 0, 0, 1),
@@ -78,8 +78,8 @@ def test_a_long_conversation_in_parts_is_repaired_as_cheaply_as_in_one(spark):
     roles = random.Random(1).choices([*ROLES, None], k=300)
     rows = [(conv, n, role, f"t{n}.") for conv in (1, None) for n, role in enumerate(roles)]
     table = spark.createDataFrame([*rows, *rows[:50], (2, 0, "user", "short")], SCHEMA)
-    parts = chat.format_chats(table, part_bytes=500, parts_at_once=8).sort("conv_id", "part").collect()
-    conversations = {conv: list(own) for conv, own in groupby(parts, lambda row: row.conv_id)}
+    parts = chat.format_chats(table, part_bytes=500, parts_at_once=8).sort("conv_id", "part")
+    conversations = {conv: list(own) for conv, own in groupby(parts.collect(), lambda r: r.conv_id)}
     assert len(conversations.pop(2)) == 1 and len(conversations) == 2
     for own in conversations.values():
         text, order = "".join(row.text for row in own), [r for row in own for r in row.roles]

@@ -54,7 +54,7 @@ def test_stored_fingerprints_are_compared_without_their_texts(spark):
     others = F.array(stored("a\nc"), stored(LONG), stored("a\nb", 8), F.lit(None))
     rows = spark.range(1).select(stored("a\nb").alias("old"), F.explode(others).alias("new"))
     change = fingerprints.compare_fingerprints(F.col("old"), F.col("new"))
-    assert [row[0] for row in rows.select(change["likeness"]).collect()] == [1 / 3, None, None, None]
+    assert rows.select(change["likeness"]).collect() == [(1 / 3,), (None,), (None,), (None,)]
 
 
 def test_an_empty_table_stays_empty(no_docs):

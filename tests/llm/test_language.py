@@ -26,7 +26,8 @@ def plain_prediction(text, counts):
     evidence, known = dict.fromkeys(sorted(SYLLABLES), 0.0), 0
     for word, uses in Counter(words(text)).items():
         for length in (0, 5, 4, 3, 2, 1):
-            if seen := [f for f in features(word, length) if any(counts[n, length][f] for n in evidence)]:
+            tables = [counts[lang, length] for lang in evidence]
+            if seen := [f for f in features(word, length) if any(f in table for table in tables)]:
                 for lang in evidence:
                     own = counts[lang, length]
                     logs = [math.log(max(own[f] / own.total(), 1e-8)) for f in seen]

@@ -11,7 +11,7 @@ from tests.llm.corpora import documents, in_order, odd_rows
 
 SOURCES = ["web"] * 1500 + ["books"] * 300 + [None] * 150 + ["code"] * 50
 ROWS = [(n, "word " * (1 + n % 19), None, source) for n, source in enumerate(SOURCES)]
-TOKENS = {s: sum(1 + n % 19 for n, source in enumerate(SOURCES) if source == s) for s in set(SOURCES)}
+TOKENS = Counter(source for _, text, _, source in ROWS for _ in text.split())
 
 
 def entropy(amounts):
@@ -31,7 +31,7 @@ def draws(spark):
 def test_the_weights_are_powers_of_the_shares_with_the_target_entropy(draws):
     weights = {row.source: row.weight for row in draws}
     powers = {source: tokens ** draws[0].exponent for source, tokens in TOKENS.items()}
-    assert weights == pytest.approx({s: power / sum(powers.values()) for s, power in powers.items()})
+    assert weights == pytest.approx({s: powers[s] / sum(powers.values()) for s in powers})
     target = 0.4 * entropy(TOKENS.values()) + 0.6 * math.log(4)
     assert entropy(weights.values()) == pytest.approx(target, abs=1e-5)
 

@@ -48,7 +48,8 @@ def plain_spans(text):
 def annotated(seed):
     chance = random.Random(seed)
     kind, cue, shape = chance.choice(FORMS)
-    lead, value = f"{prose(seed, 6)} {cue}", re.sub("#", lambda _: chance.choice("0123456789"), shape)
+    lead = f"{prose(seed, 6)} {cue}"
+    value = re.sub("#", lambda _: chance.choice("0123456789"), shape)
     spans = [(len(lead), len(lead) + len(value), kind)] if kind else []
     return f"{lead}{value} {prose(-seed, 4)}", spans
 

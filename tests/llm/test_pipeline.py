@@ -1,7 +1,6 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import functions as F
 
 import corpus_pipeline
 from basketlens.llm.queries import default_vocabulary
@@ -14,7 +13,7 @@ def test_every_stage_takes_effect_on_odd_documents(spark):
     leak = (400, f"{prose(400)} token=made-up-value", "en", "rare")
     web = [(500 + n, prose(500 + n, 1000), "en", "web") for n in range(60)]
     rows = [*odd_rows(), leak, (401, "только кириллица", None, "web"), *web]
-    docs = with_clashing_columns(documents(spark, rows).withColumn("n_chars", F.lit(0).cast("long")))
+    docs = with_clashing_columns(documents(spark, rows).selectExpr("*", "0L AS n_chars"))
     given, results = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == given
@@ -35,9 +34,8 @@ def test_every_stage_takes_effect_on_odd_documents(spark):
     assert ids(mixed).count(400) > 1 and 0 < [row.source for row in mixed].count("web") < len(web)
     assert set(mixed) <= set(redacted)
     tokenizer = default_vocabulary().tokenizer()
-    assert in_order((r.doc_id, np.frombuffer(r.packed_ids, "<u4").tolist()) for r in encoded) == in_order(
-        (row.doc_id, tokenizer.encode(row.text).ids) for row in mixed
-    )
+    found = ((row.doc_id, np.frombuffer(row.packed_ids, "<u4").tolist()) for row in encoded)
+    assert in_order(found) == in_order((r.doc_id, tokenizer.encode(r.text).ids) for r in mixed)
 
 
 def test_an_empty_table_passes_all_stages(spark, no_docs, tmp_path):

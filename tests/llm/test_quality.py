@@ -52,7 +52,7 @@ def test_a_bad_host_loses_its_clean_pages_but_a_small_one_is_spared(spark):
     pages = [(t, url) for url, (good, bad) in sites.items() for t in [CLEAN] * good + ["x"] * bad]
     docs = documents(spark, [(n, text, None, url) for n, (text, url) in enumerate(pages)])
     rows = quality.assess(docs, quality.domain(F.col("source"))).collect()
-    assert [row.host for row in rows if not row.failed_rules and not row.kept] == ["farm.example"] * 3
+    assert [r.host for r in rows if not r.failed_rules and not r.kept] == ["farm.example"] * 3
     rates = {row.host: row.host_rate for row in rows}
     assert rates["good0.example"] < rates["small.example"] < 2 / 3 < rates["farm.example"]
     assert rates[None] is None

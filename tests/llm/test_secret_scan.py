@@ -14,9 +14,13 @@ from basketlens.sources.files import Location
 from tests.llm.corpora import documents, in_order, odd_rows, with_clashing_columns
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-PLAIN_RULES = [("assign", ASSIGN, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
-FRAGMENTS = [*"""token PassWord api_key secret = : " ' AKIA AKIA TESTTEST 😀 é xyz""".split(), " ", "\n"]
-FRAGMENTS += ["0123456789abcdef"] * 3
+PLAIN_RULES = [
+    ("assign", ASSIGN, 2, 8),
+    ("access", "AKIA[A-Z0-9]+", 0, 16),
+    ("hex", "[0-9a-f]+", 0, 32),
+]
+FRAGMENTS = """token PassWord api_key secret = : " ' AKIA AKIA TESTTEST 😀 é xyz""".split()
+FRAGMENTS += [" ", "\n", *["0123456789abcdef"] * 3]
 
 
 @pytest.fixture
@@ -48,9 +52,9 @@ def test_findings_are_those_of_a_plain_scan(spark, tmp_path):
 def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, folder):
     def scan(rules, *versions):
         rows = spark.createDataFrame(versions, "path string, commit int, text string")
-        found = Ledger(folder, rules).scan(rows).selectExpr("path", "commit", "spans.kind").collect()
+        found = Ledger(folder, rules).scan(rows).selectExpr("path", "commit", "spans.kind")
         entries = Ledger(folder, rules).entries().collect()
-        return in_order(found), sorted(len(entry.rule_versions) for entry in entries)
+        return in_order(found.collect()), sorted(len(entry.rule_versions) for entry in entries)
 
     first = [("a", 1, "token=made-up-one pin 1234"), ("b", 1, "token=made-up-one pin 1234")]
     assert scan(BASE_RULES, *first) == ([("a", 1, ["assign"]), ("b", 1, ["assign"])], [3])

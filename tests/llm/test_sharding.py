@@ -34,7 +34,7 @@ def test_every_odd_row_gets_a_slot_of_its_own(spark, odd_corpus):
 
 def test_shards_are_even_although_a_third_of_the_rows_are_one(spark, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    docs = documents(spark, [(7, "same") if n % 3 == 0 else (n, "é" * (n % 50)) for n in range(3000)])
+    docs = documents(spark, [(n, "é" * (n % 50)) if n % 3 else (7, "same") for n in range(3000)])
     rows = sharding.assign_shards(docs, 40).collect()
     assert_cut_by_bytes(rows, 40)
     sizes = [sum(row.size for row in rows if row.shard == shard) for shard in range(40)]

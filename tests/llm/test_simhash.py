@@ -79,7 +79,8 @@ def test_exactly_one_unchanged_row_of_each_group_stays(odd_docs):
     rows = kept.collect()
     assert kept.columns == odd_docs.columns
     assert {row[4:] for row in rows} == {tuple(f"my {name}" for name in CLASHING)}
-    gone = {(101, "", None, None), (102, " \t\r\n\x0b\x0c", None, None), (None,) * 4, odd_rows()[-1]}
+    wordless = {(101, "", None, None), (102, " \t\r\n\x0b\x0c", None, None), (None,) * 4}
+    gone = {*wordless, odd_rows()[-1]}
     assert in_order(row[:4] for row in rows) == in_order(set(odd_rows()) - gone)
 
 
