@@ -15,7 +15,7 @@ def share_within(amount: str, *keys: str) -> Column:
 
 
 def checksum(*columns: str) -> Column:
-    """An aggregate that changes when a row is added, removed or altered, but not with their order."""
+    """An aggregate that changes when a row is added, removed or altered, whatever their order."""
     return F.sum(F.xxhash64(*columns).cast("decimal(28,0)"))
 
 

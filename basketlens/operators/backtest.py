@@ -23,7 +23,8 @@ def backtest(shoppers: DataFrame, later_values: DataFrame) -> DataFrame:
     counts = materialize(measures.groupBy("label", "measure", "value").count())
     measured = counts.where("value IS NOT NULL")
     ties = measured.groupBy("measure", "value").agg(F.sum("count").alias("tied"))
-    ranked = measured.join(with_position(ties, ["measure"], ["value"], "tied"), ["measure", "value"])
+    ranks = with_position(ties, ["measure"], ["value"], "tied")
+    ranked = measured.join(ranks, ["measure", "value"])
     unmeasured = counts.where("value IS NULL")
     labels = (
         ranked.unionByName(unmeasured, allowMissingColumns=True)
@@ -41,6 +42,7 @@ def backtest(shoppers: DataFrame, later_values: DataFrame) -> DataFrame:
 
     # Among themselves, a label's n shoppers win half of their n * n comparisons.
     own = F.col("measured").cast("double")
+    wins = F.col("wins") - own * own / 2
     return labels.select(
         "label",
         "measure",
@@ -48,5 +50,5 @@ def backtest(shoppers: DataFrame, later_values: DataFrame) -> DataFrame:
         "measured",
         F.try_divide("total", own).alias("mean_value"),
         F.try_divide(of_the_rest("total"), of_the_rest("measured")).alias("rest_mean"),
-        F.try_divide(F.col("wins") - own * own / 2, own * of_the_rest("measured")).alias("separation"),
+        F.try_divide(wins, own * of_the_rest("measured")).alias("separation"),
     )

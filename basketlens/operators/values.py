@@ -85,7 +85,8 @@ def main_discount_items(sales: DataFrame) -> DataFrame:
             _DISCOUNT.mean(),
         )
     )
-    most_first = F.struct(-F.round("total", VALUE_DECIMALS), "item_id", "total", "weight", "value_d")
+    rank = (-F.round("total", VALUE_DECIMALS), "item_id")
+    most_first = F.struct(*rank, "total", "weight", "value_d")
     shoppers = by_item.groupBy(*SHOPPER).agg(
         F.min(most_first).alias("main"), F.sum("weight").alias("all_weight")
     )

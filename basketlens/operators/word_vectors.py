@@ -66,7 +66,7 @@ def attractions(words: DataFrame, counts: DataFrame, window: int) -> DataFrame:
 
 
 def train(words: DataFrame, pairs: DataFrame, embedding: Embedding, seed: int) -> DataFrame:
-    """Each ``word`` with its ``occurrences`` and a ``vector`` of length 1, from :func:`attractions`.
+    """From :func:`attractions`, each ``word`` with ``occurrences`` and a ``vector`` of length 1.
 
     A word learns to predict the contexts that attract it and to reject all others, with a
     confidence that grows with the size of the attraction or repulsion.

@@ -79,10 +79,9 @@ def relabel(run: Run) -> DataFrame:
     earlier = (after.limit(0) if before is None else before).selectExpr(
         *CITY_SHOPPER, "struct(label) AS earlier"
     )
-    return after.join(earlier, list(CITY_SHOPPER), "left").selectExpr(
-        *after.columns,
-        "IF(earlier IS NULL, 'new', IF(label <=> earlier.label, 'same', 'changed')) AS label_change",
-    )
+    change = F.expr("IF(earlier IS NULL, 'new', IF(label <=> earlier.label, 'same', 'changed'))")
+    compared = after.join(earlier, list(CITY_SHOPPER), "left")
+    return compared.select(*after.columns, change.alias("label_change"))
 
 
 def progress(run: Run, journal: Journal) -> DataFrame:

@@ -95,5 +95,6 @@ def _missing_rows(run: Run, lines: DataFrame, changed: DataFrame, stored: DataFr
 def _of_deliveries(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The lines of these deliveries. The span of their times lets the scan skip other files."""
     span = deliveries.selectExpr("string(min(load_time))", "string(max(load_time))").first()
-    nearby = lines.where(F.col("load_time").between(*(F.lit(t).cast("timestamp_ntz") for t in span)))
+    first, last = (F.lit(time).cast("timestamp_ntz") for time in span)
+    nearby = lines.where(F.col("load_time").between(first, last))
     return lookup(nearby, deliveries, ["load_time"], "left_semi")

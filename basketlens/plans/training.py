@@ -34,7 +34,7 @@ class Training:
 
     @cached_property
     def attractions(self) -> DataFrame:
-        """Rare words leave the baskets first, so there is at most a row for two vocabulary words."""
+        """Rare words leave the baskets first, so the vocabulary bounds the number of pairs."""
         common = lookup(self._words, self.vocabulary, ["word"], "left_semi")
         pieces = baskets.baskets(common, self._rules.piece_words)
         window = self.embedding.window

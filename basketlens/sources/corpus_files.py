@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.sources.files import Location
+from basketlens.sources.versions import new_version, newest_files
+
 # Percent escapes for the characters that would otherwise end a word or a line.
 _ESCAPES = {"%": "%25", " ": "%20", "\t": "%09", "\n": "%0A", "\r": "%0D"}
 
 
 def write_corpus(baskets: DataFrame, folder: str) -> None:
-    """Write the ``words`` of each row as one line, in place of an older corpus."""
+    """Write the ``words`` of each row as one line, as the folder's newest version."""
 
     def escape(word: Column) -> Column:
         for character, escaped in _ESCAPES.items():
@@ -18,7 +21,7 @@ def write_corpus(baskets: DataFrame, folder: str) -> None:
         return word
 
     lines = baskets.select(F.array_join(F.transform("words", escape), " ").alias("line"))
-    lines.write.mode("overwrite").text(folder)
+    lines.write.text(new_version(Location(baskets.sparkSession, folder)).uri)
 
 
 def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,4 +33,4 @@ def read_corpus(spark: SparkSession, folder: str) -> DataFrame:
         return word
 
     words = F.transform(F.split("value", " "), unescape)
-    return spark.read.text(folder).select(words.alias("words"))
+    return spark.read.text(newest_files(Location(spark, folder)).uri).select(words.alias("words"))

@@ -10,6 +10,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from basketlens.sources.files import Location
+from basketlens.sources.versions import new_version, newest_files
+
 # Quoted line breaks keep a file from being split among tasks, so no file may grow large.
 ROWS_PER_FILE = 1_000_000
 
@@ -23,14 +26,20 @@ _DIALECT = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write a folder of CSV files, each with a header, in place of an older one."""
-    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).mode("overwrite").csv(folder)
+def write_csv(rows: DataFrame, folder: str) -> str:
+    """Write CSV files with headers as the folder's newest version, and return where they lie."""
+    files = new_version(Location(rows.sparkSession, folder)).uri
+    rows.write.options(**_DIALECT, maxRecordsPerFile=ROWS_PER_FILE).csv(files)
+    return files
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """Read such a folder. A malformed record or a header of other columns is an error."""
-    return spark.read.options(**csv_read_options()).schema(schema).csv(folder)
+    """Read a folder's newest version, or the folder itself if it has none.
+
+    A malformed record or a header of other columns is an error.
+    """
+    files = newest_files(Location(spark, folder)).uri
+    return spark.read.options(**csv_read_options()).schema(schema).csv(files)
 
 
 def csv_read_options() -> dict[str, str]:

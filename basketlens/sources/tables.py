@@ -15,6 +15,7 @@ from basketlens.sources.catalog import publish, publish_partitions
 from basketlens.sources.files import Location
 from basketlens.sources.scratch import materialize
 from basketlens.sources.small_tables import short_list
+from basketlens.sources.versions import new_version, newest_number, number_in
 
 # Written after a version's rows; it holds the schema, so that even an empty table can be read.
 _MARKER = "_table.json"
@@ -48,7 +49,7 @@ class Table:
 
     def version(self) -> int:
         """The number of the current version; 0 if there is none."""
-        return _highest_number(self.folder.glob(f"version=*/{_MARKER}"))
+        return newest_number(self.folder, _MARKER)
 
     def exists(self) -> bool:
         return self.version() > 0
@@ -103,14 +104,15 @@ class Table:
     def _add_version(
         self, rows: DataFrame, partition_by: str | None, notes: dict | None, kept: dict[str, str]
     ) -> DataFrame:
-        name = f"version={_highest_number(self.folder.glob('version=*')) + 1}"
-        rows.write.parquet((self.folder / name).uri, partitionBy=partition_by)
+        target = new_version(self.folder)
+        rows.write.parquet(target.uri, partitionBy=partition_by)
+        name = target.uri.rpartition("/")[2]
         written = {"": name}
         if partition_by is not None:
             partitions = self.folder.glob(f"{name}/{partition_by}=*")
             written = {unquote(folder.rpartition("=")[2]): folder for folder in partitions}
         version = _Version(rows.schema.jsonValue(), notes or {}, partition_by, kept | written)
-        (self.folder / name / _MARKER).create(json.dumps(asdict(version)))
+        (target / _MARKER).create(json.dumps(asdict(version)))
         self.publish()
         return self._scan(version)
 
@@ -137,7 +139,7 @@ class BatchLog:
 
     def batch_ids(self) -> list[int]:
         """The finished batches, oldest first."""
-        return sorted(set(map(_number, self.folder.glob(f"batch_id=*/version=*/{_MARKER}"))))
+        return sorted(set(map(number_in, self.folder.glob(f"batch_id=*/version=*/{_MARKER}"))))
 
     def batch(self, batch_id: int) -> Table:
         return Table(self.folder / f"batch_id={batch_id}")
@@ -246,12 +248,3 @@ class KeyedTable:
 def _scan(root: Location, folders: Iterable[Location], schema: StructType) -> DataFrame:
     reader = root.spark.read.schema(schema).option("basePath", root.uri)
     return reader.parquet(*(folder.uri for folder in folders)).selectExpr(*schema.names)
-
-
-def _number(path: str) -> int:
-    """The number in a path that begins with ``name=N``."""
-    return int(path.partition("/")[0].partition("=")[2])
-
-
-def _highest_number(paths: Iterable[str]) -> int:
-    return max(map(_number, paths), default=0)

@@ -100,7 +100,7 @@ class UpsertedTable(LiveTable):
         return materialize(changes, self.run.spark)
 
     def shoppers(self) -> DataFrame:
-        """The stored labels with one row per shopper, worked out once for each of their versions."""
+        """The stored labels with one row per shopper, worked out once for each version."""
         own = Table(self.folder / "shoppers")
         notes = {"labels_version": self.run.table("customer_labels").version()}
         if own.exists() and own.notes() == notes:

@@ -41,7 +41,7 @@ class TestInputs:
     def test_any_file_format_gives_the_declared_columns(self, spark, tmp_path, file_format):
         stores, folder = input_table(spark, "store_master", STORES), str(tmp_path / "stores")
         if file_format == "csv":
-            write_csv(stores, folder)
+            folder = write_csv(stores, folder)
         else:
             stores.withColumn("extra", F.lit(1)).write.save(folder, file_format)
         inputs = Inputs(spark, Config(sources={"store_master": Source(folder, file_format)}))
@@ -80,7 +80,8 @@ class TestCsv:
         columns = "a string, b string, c string"
         self.round_trip(table(spark, columns, rows), tmp_path_factory.mktemp("csv"))
 
-    def test_numbers_keep_every_digit(self, spark, tmp_path):
+    def test_numbers_keep_every_digit_and_a_newer_export_replaces_the_older(self, spark, tmp_path):
+        write_csv(spark.range(3), str(tmp_path))
         rows = [(1e-9, 2**62), (-0.123456789, None), (None, 0)]
         self.round_trip(table(spark, "value double, id long", rows), tmp_path)
 
