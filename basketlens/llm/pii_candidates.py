@@ -86,7 +86,7 @@ LOOSE = (
     Generator("card", r"\d{13,}"),
     Generator("card", r"(?<!\d)\d{4}([ -])\d{4,6}\1\d{4,5}(?:\1\d{4})?(?!\d)"),
     Generator("phone", r"[+(]?\d(?:[ ().-]{0,2}\d){6,}+"),
-    Generator("phone", r"(?<!\d)\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\d)"),
+    Generator("phone", r"(?<!\d)(?:\+\d{1,3} ?)?\(?\d{3}\)?[ .-]?\d{3}[ .-]\d{4}(?!\d)"),
     Generator("national_id", r"(?<!\d)\d{3}([ -]?)\d\d\1\d{4}(?!\d)"),
     Generator("iban", r"[A-Z]{2}\d\d(?: ?[A-Z]{4})?(?: ?\d){10,}+"),
     Generator("birth_date", r"(?<!\d)\d{1,4}([./-])\d\d?\1\d{2,4}(?!\d)"),

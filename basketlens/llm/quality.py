@@ -27,7 +27,8 @@ PRIOR_STRENGTH = (2.0, 1000.0)
 class Rules:
     """Limits for a document, mostly those of Rae and others (2021), and for a host.
 
-    A host is blocked if its shrunk failure rate passes ``max_host_rate`` and lies
+    A share of a handful of lines says little, so ``free_duplicate_lines`` are always allowed. A
+    host is blocked if its shrunk failure rate passes ``max_host_rate`` and lies
     ``host_deviations`` standard deviations above the corpus's.
     """
 
@@ -35,6 +36,7 @@ class Rules:
     max_repeat_percent: int = 50
     max_symbols_per_word: float = 0.1
     max_duplicate_line_share: float = 0.3
+    free_duplicate_lines: int = 2
     mean_word_length: tuple[float, float] = (3.0, 10.0)
     max_capital_share: float = 0.5
     max_host_rate: float = 0.5
@@ -44,7 +46,8 @@ class Rules:
         """Each rule's name, and whether a row of :func:`measure` breaks it."""
         n_words, chars = F.col("n_words"), F.col("word_chars")
         shortest, longest = self.mean_word_length
-        allowed_copies = self.max_duplicate_line_share * F.col("n_lines")
+        by_share = self.max_duplicate_line_share * F.col("n_lines")
+        allowed_copies = F.greatest(by_share, F.lit(self.free_duplicate_lines))
         return {
             "short": n_words < self.min_words,
             "repetitive": 100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words,

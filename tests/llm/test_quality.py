@@ -45,6 +45,11 @@ def test_each_rule_catches_its_junk_and_nothing_else(spark):
     assert [row.n_repeat_words for row in rows] == [plain_counts(text)[4] for text in texts]
 
 
+def test_one_repeated_line_in_a_text_of_three_is_no_failure(spark):
+    text = "\n".join(["Read on.", CLEAN.replace("\n", " "), "Read on."])
+    assert quality.assess(documents(spark, [(1, text)]), F.col("source")).first().kept
+
+
 def test_a_bad_host_loses_its_clean_pages_but_a_small_one_is_spared(spark):
     sites = {f"https://good{n}.example/": (18 - n % 4, 2 + n % 4) for n in range(30)}
     sites |= {"http://WWW.Farm.example/a": (1, 30), "http://farm.example:80": (2, 30)}
