@@ -34,12 +34,12 @@ class Ensemble:
     trees: tuple[Split | float, ...] = ()
 
     @classmethod
-    def fit(cls, examples: DataFrame, rounds: int, depth: int, step: float = 0.3) -> Ensemble:
-        """Learn from at least one row of ``features``, an array of doubles, and ``label``."""
+    def fit(cls, examples: DataFrame, size: int, depth: int, step: float = 0.3) -> Ensemble:
+        """Learn ``size`` trees from one or more rows of ``features``, an array, and ``label``."""
         points = examples.select(
             array_to_vector(F.col("features")).alias("features"), F.col("label").cast("double")
         )
-        model = GBTClassifier(maxIter=rounds, maxDepth=depth, stepSize=step, seed=0).fit(points)
+        model = GBTClassifier(maxIter=size, maxDepth=depth, stepSize=step, seed=0).fit(points)
         # MLlib's margin is half the log odds.
         weighted = zip(model.trees, model.treeWeights)
         return cls(tuple(_read(_NODE.finditer(tree.toDebugString), 2 * w) for tree, w in weighted))

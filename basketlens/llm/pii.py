@@ -34,7 +34,7 @@ class Training:
 
     max_texts: int = 20_000
     held_out_every: int = 4
-    rounds: int = 16
+    trees: int = 16
     depth: int = 6
     recall_weight: float = 2.0
 
@@ -91,7 +91,7 @@ def train(annotated: DataFrame, settings: Training = Training()) -> Detector:
     fitting = examples.where("NOT held_out").coalesce(1).sortWithinPartitions("features", "label")
     if fitting.isEmpty():
         return Detector()
-    ensemble = Ensemble.fit(fitting, settings.rounds, settings.depth)
+    ensemble = Ensemble.fit(fitting, settings.trees, settings.depth)
     probability = let(F.col("features"), ensemble.probability).alias("probability")
     held_out = examples.where("held_out").select("kind", "label", probability)
     return Detector(ensemble, calibrate(held_out, settings.recall_weight))

@@ -57,7 +57,7 @@ def annotated(seed):
 @pytest.fixture(scope="module")
 def detector(spark):
     rows = [*map(annotated, range(700)), (None, None), annotated(0)]
-    return pii.train(spark.createDataFrame(rows, ANNOTATED), pii.Training(rounds=5))
+    return pii.train(spark.createDataFrame(rows, ANNOTATED), pii.Training(trees=5))
 
 
 def test_validated_spans_are_those_of_a_plain_scan_and_always_stay(spark, detector):
