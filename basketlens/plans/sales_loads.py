@@ -44,6 +44,7 @@ def load_new_lines(run: Run, delivered: DataFrame | None = None) -> int:
             raise ValueError(f"the earlier loads were cleaned by other rules: {notes['rules']}")
         changed = materialize(deliveries.subtract(ledger.read()))
         if changed.isEmpty():
+            table.publish()
             return notes["load"]
         load = notes["load"] + 1
         rows = _missing_rows(run, lines, changed, table.read()).withColumn("load", F.lit(load))
