@@ -18,7 +18,8 @@ from basketlens.operators.ranking import with_position
 from basketlens.sources.scratch import materialize
 
 _PAIRS_PER_BLOCK = 500_000
-_SHRINKAGE = 0.2
+# Pulls the weak directions to zero, so that those in which tastes differ take most of a vector.
+_SHRINKAGE = 0.3
 # A context that every word has, so that even one without neighbours learns a vector.
 _ANY_BASKET = -1
 
