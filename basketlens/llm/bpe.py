@@ -97,7 +97,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _words(vocabulary: Vocabulary) -> Column:
-    return F.regexp_extract_all(whole_text(), F.lit(vocabulary.word_pattern), 0)
+    """The text cut only where the tokenizer would cut it too."""
+    if vocabulary.byte_level:
+        # White space is encoded as well, and belongs to the word after it.
+        return F.regexp_extract_all(whole_text(), F.lit(r"(?U)\s*+\S+|\s+"), 0)
+    # Splitting at one plain character needs no pattern matching, and is several times as fast.
+    return F.split(F.replace(whole_text(), F.lit("\n"), F.lit(" ")), " ")
 
 
 def _encode_words(

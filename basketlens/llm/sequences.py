@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
-from basketlens.llm.arrays import let
-
 RUN_LENGTH = 16
 # Runs that a task gathers at once, unless a single array has more.
 RUNS_AT_ONCE = 20_000
@@ -40,12 +38,17 @@ def chain_matches(
     by position. An item that the table lacks gives ``unmatched``, and a null one nothing.
     """
     # The carried columns go only with a row's first run, which is there even for an empty array.
-    header = F.array(F.struct(*carried)).alias("header")
-    zipped = F.arrays_zip(header, let(items, _runs).alias("run"))
-    runs = rows.select(F.posexplode(zipped).alias("position", "both")).select("position", "both.*")
+    # Generated code reads each run's items from the array in place, without copying it.
+    whole = rows.select(F.struct(*carried).alias("header"), items.alias("items"))
+    starts = f"sequence(0, greatest(size(items) - 1, 0), {RUN_LENGTH})"
+    runs = whole.selectExpr("*", f"posexplode({starts}) AS (position, start)").selectExpr(
+        "position",
+        "IF(position = 0, header, NULL) AS header",
+        *(f"get(items, start + {place}) AS item_{place}" for place in range(RUN_LENGTH)),
+    )
     values = []
     for place in range(RUN_LENGTH):
-        item, key, value = F.col("run")[place], f"key_{place}", f"value_{place}"
+        item, key, value = F.col(f"item_{place}"), f"key_{place}", f"value_{place}"
         runs = runs.join(F.broadcast(table.toDF(key, value)), item == F.col(key), "left")
         values.append(F.coalesce(value, F.when(item.isNull(), b"").otherwise(unmatched)))
 
@@ -67,11 +70,6 @@ def chain_matches(
     return joined.mapInArrow(chain_runs, schema)
 
 
-def _runs(items: Column) -> Column:
-    starts = F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(RUN_LENGTH))
-    return F.transform(starts, lambda i: F.array(*(F.get(items, i + k) for k in range(RUN_LENGTH))))
-
-
 def _whole_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that end where an array ends."""
     pending: list[pa.RecordBatch] = []

@@ -9,10 +9,6 @@ from pathlib import Path
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from basketlens.llm.corpus import WORD
-
-# Where white space is encoded too, it belongs to the word after it.
-SPACED_WORD = r"(?U)\s*+\S+|\s+"
 # The bytes that byte-level vocabularies write as themselves; the others follow from U+0100.
 PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
@@ -44,10 +40,6 @@ class Vocabulary:
             raise ValueError(f"{path} is neither a word-level nor a byte-level BPE vocabulary")
         return cls(definition, byte_level)
 
-    @property
-    def word_pattern(self) -> str:
-        return SPACED_WORD if self.byte_level else WORD
-
     @property
     def separator(self) -> bytes:
         """What decoding puts between pieces."""
