@@ -111,12 +111,14 @@ def _encode_words(
     """The common words with their ids, and the ids of each ``key``'s ``rare`` words in order."""
     folder = scratch_folder(texts.sparkSession)
     with _frugal_storage(texts.sparkSession):
-        table = Table(folder).write(word_table(texts, vocabulary))
+        table = Table(folder / "words").write(word_table(texts, vocabulary))
         is_common = _commonness(table, common_words)
         common = materialize(table.where(is_common).select("word", "packed_ids"))
         uses = texts.select("key", F.posexplode(_words(vocabulary)).alias("position", "word"))
         others = uses.join(F.broadcast(common), "word", "left_anti")
-        by_text = others.join(table.where(~is_common), "word").groupBy("key")
+        joined = others.join(table.where(~is_common), "word").drop("word", "uses")
+        # Stored in between, so that the shuffles by word are gone before that by text begins.
+        by_text = Table(folder / "uses").write(joined).repartition("key").groupBy("key")
         in_order = F.sort_array(F.collect_set(F.struct("position", "packed_ids")))
         rare_uses = materialize(by_text.agg(in_order["packed_ids"].alias("rare")))
     folder.remove()
