@@ -128,15 +128,16 @@ def customer_values(
     amplitudes: DataFrame,
     family_scores: DataFrame,
     own_city: bool = False,
-    hot_items: list[int] | None = None,
+    item_lines: DataFrame | None = None,
 ) -> DataFrame:
     """Per card, city and store: its number of tickets, and all three values of card and store.
 
-    Giving the ``hot_items``, if they are known already, saves a scan of the sales.
+    ``item_lines`` is the ``count`` of the sales by ``item_id``, or finer. Giving it saves a scan.
     """
+    counted, lines = (sales, 1) if item_lines is None else (item_lines, F.col("count"))
     hot, by_item, by_family = side_by_side(
         sales.sparkSession,
-        lambda: hot_values(sales, "item_id") if hot_items is None else hot_items,
+        partial(hot_values, counted, "item_id", lines),
         partial(_amplitudes_by_item, sales, item_brands, amplitudes),
         partial(_scores_by_family, family_scores),
     )

@@ -9,15 +9,17 @@ method is the same at every size: words, counts and vectors all stay on the exec
 from __future__ import annotations
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.config import Embedding
 from basketlens.functions import vectors
-from basketlens.operators.ranking import with_position
+from basketlens.operators.skew import shuffle_partitions
 from basketlens.sources.scratch import materialize
 
-_PAIRS_PER_BLOCK = 500_000
+_ID_BUCKETS = 1009
+# A smaller block of the counts is not worth a task of its own.
+_PAIRS_PER_BLOCK = 18_000
 # Pulls the weak directions to zero, so that those in which tastes differ take most of a vector.
 _SHRINKAGE = 0.3
 # A context that every word has, so that even one without neighbours learns a vector.
@@ -27,9 +29,11 @@ _ANY_BASKET = -1
 def vocabulary(words: DataFrame, min_count: int) -> DataFrame:
     """The words that occur often enough to get a vector, with ``occurrences`` and an ``id``."""
     counted = words.groupBy("word").agg(F.count("*").alias("occurrences"))
-    kept = counted.where(F.col("occurrences") >= min_count).withColumn("one", F.lit(1))
-    numbered = with_position(kept, ["one"], ["word"], "one")
-    return numbered.selectExpr("word", "occurrences", "int(position) AS id")
+    # Ids need only be distinct and small, so each bucket of words is numbered on its own.
+    bucket = F.pmod(F.hash("word"), _ID_BUCKETS)
+    place = F.row_number().over(Window.partitionBy(bucket).orderBy("word"))
+    kept = counted.where(F.col("occurrences") >= min_count)
+    return kept.withColumn("id", place * _ID_BUCKETS + bucket)
 
 
 def context_counts(baskets: DataFrame, window: int) -> DataFrame:
@@ -84,7 +88,8 @@ def train(words: DataFrame, pairs: DataFrame, embedding: Embedding, seed: int) -
         regParam=_SHRINKAGE,
         seed=seed,
     )
-    factors = als.setNumBlocks(1 + size // _PAIRS_PER_BLOCK).fit(pairs).userFactors
+    blocks = min(1 + size // _PAIRS_PER_BLOCK, shuffle_partitions(pairs))
+    factors = als.setNumBlocks(blocks).fit(pairs).userFactors
     unit = vectors.unit(F.col("features").cast("array<double>")).alias("vector")
     learned = materialize(words.join(factors, "id").select("word", "occurrences", unit))
     # What all words share says nothing about any of them (Mu and Viswanath, 2018).

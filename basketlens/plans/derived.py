@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from basketlens.config import Embedding
 from basketlens.operators import axes, baskets, brands, grades, segments, values
-from basketlens.operators.skew import hot_values
 from basketlens.periods import DateRange
 from basketlens.plans.run import Run
 from basketlens.sources.scratch import materialize
@@ -63,7 +62,7 @@ class Derived:
             self.run.rated_amplitudes,
             self.family_scores,
             self.config.values.pleasure_in_own_city,
-            hot_values(booked, "item_id", booked["count"]),
+            booked,
         )
 
     @cached_property

@@ -105,8 +105,10 @@ def test_rare_words_leave_the_baskets_before_words_are_paired(spark):
     names = ["tea"] * 5 + [f"rare{n}" for n in range(9)] + ["cake"] * 5
     lines = sales(spark, [line(ticket_id=n, sub_id=name) for n, name in enumerate(names)])
     extract = lines.withColumnRenamed("sub_id", SMALL.word_column)
-    pairs = Training(Run(spark, Config()), extract, SMALL).attractions.where("context >= 0")
-    assert tuples(pairs, "word", "context") == [(0, 0), (0, 1), (1, 0), (1, 1)]
+    learning = Training(Run(spark, Config()), extract, SMALL)
+    ids = sorted(mapping(learning.vocabulary, "word", "id")[word] for word in ("tea", "cake"))
+    pairs = tuples(learning.attractions.where("context >= 0"), "word", "context")
+    assert pairs == [(word, context) for word in ids for context in ids]
 
 
 def test_amplitudes_lie_along_the_anchors_and_agree_with_unseen_ratings(spark, small_chain):
