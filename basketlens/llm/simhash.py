@@ -72,10 +72,11 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
     key, place = spare_name(docs, "key"), spare_name(docs, "place")
     firsts = _grouped(docs, settings).groupBy("root").agg(F.min_by("key", precedence).alias(key))
     details = F.xxhash64(F.struct(*columns_except(docs, "text")).cast("string"))
-    # Spark applies this limit of one row for each key before the shuffle, too.
-    numbered = docs.withColumn(key, row_key()).withColumn(
+    # With the very type of the stored keys, the window and the join share one shuffle.
+    numbered = docs.withColumn(key, row_key().cast(firsts.schema[key].dataType)).withColumn(
         place, F.row_number().over(Window.partitionBy(key).orderBy(details))
     )
+    # Spark applies this limit of one row for each key before the shuffle, too.
     kept = numbered.where(F.col(place) == 1).join(firsts.select(key), key, "left_semi")
     return kept.drop(key, place)
 
