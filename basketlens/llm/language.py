@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.corpus import whole_text
 from basketlens.llm.offsets import with_offsets
+from basketlens.llm.workers import release_memory
 from basketlens.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -29,7 +30,7 @@ UNSEEN_FREQUENCY = 1e-8
 
 _WORD = r"\p{L}[\p{L}\p{M}]*"
 # Words times languages that a task scores at once, unless a single text has more.
-_CELLS_AT_ONCE = 4_000_000
+_CELLS_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -136,6 +137,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
         pieces = _pieces(texts, _CELLS_AT_ONCE // languages)
         best, scores = zip(*(_vote(piece, shared.value, languages) for piece in pieces))
+        release_memory()
         columns = [names[np.concatenate(best)], np.concatenate(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
