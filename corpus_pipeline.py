@@ -44,7 +44,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row for each row: its ids, their number and digest, and the digest of their decoding."""
     vocabulary = default_vocabulary()
-    encoded = bpe.encode(docs, vocabulary).withColumn("n_tokens", F.size("ids").cast("long"))
+    # Stored in between, so that a task needs one Python worker and not one for each direction.
+    stored = materialize(bpe.encode(docs, vocabulary))
+    encoded = stored.withColumn("n_tokens", F.size("ids").cast("long"))
     digests = ("sha2(packed_ids, 256) AS ids_sha256", "sha2(text, 256) AS decoded_sha256")
     return bpe.decode(encoded, vocabulary).selectExpr("doc_id", "n_tokens", *digests, "packed_ids")
 
