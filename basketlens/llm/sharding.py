@@ -10,6 +10,8 @@ from basketlens.llm.offsets import with_offsets
 
 # What a record costs besides its text: an id and a length.
 RECORD_OVERHEAD = 16
+# A written file holds so many bytes of records, and one more record at most.
+FILE_BYTES = 512 * 2**20
 
 
 def record_size() -> Column:
@@ -28,6 +30,29 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None) -> D
     rows too; rows with one id are ordered by a hash of their columns. An empty table gives no
     rows, and input columns with the three new names are replaced.
     """
+    placed = _placed(docs, shards, record_size() if size is None else size)
+    return placed.select("row.*", "size", "shard", "slot")
+
+
+def write_shards(docs: DataFrame, shards: int, folder: str, file_bytes: int = FILE_BYTES) -> None:
+    """Write the rows of :func:`assign_shards` to ``folder/shard=N/segment=K``, one file in each.
+
+    A shard grows with the corpus, so it is cut into segments of ``file_bytes``, which different
+    tasks write. Read by rising number, they give the shard in slot order; a record longer than
+    a segment leaves numbers out. An input column ``segment`` is replaced, and the folder must
+    not exist yet.
+    """
+    if file_bytes < 1:
+        raise ValueError("files cannot be empty")
+    segment = f"(offset - first_offset) div {file_bytes:d} AS segment"
+    placed = _placed(docs.drop("segment"), shards, record_size())
+    rows, file = placed.selectExpr("row.*", "size", "shard", "slot", segment), ["shard", "segment"]
+    ordered = rows.repartition(*file).sortWithinPartitions(*file, "slot")
+    ordered.write.parquet(folder, partitionBy=file)
+
+
+def _placed(docs: DataFrame, shards: int, size: Column) -> DataFrame:
+    """Each ``row`` with its place, its byte ``offset`` and the ``first_offset`` of its shard."""
     if shards < 1:
         raise ValueError("there must be at least one shard")
     row = F.struct(*columns_except(docs, "size", "shard", "slot"))
@@ -35,20 +60,12 @@ def assign_shards(docs: DataFrame, shards: int, size: Column | None = None) -> D
         row.alias("row"),
         "doc_id",
         F.xxhash64(row.cast("string")).alias("content"),
-        (record_size() if size is None else size).cast("long").alias("size"),
+        size.cast("long").alias("size"),
     )
     # In decimals, since bytes times shards can pass 64 bits.
     shard = F.expr(f"int(cast(2 * offset + size AS decimal(20)) * {shards:d} div (2 * total))")
     placed = with_offsets(sized, "size", ["doc_id", "content", "size"]).withColumn("shard", shard)
-    firsts = placed.groupBy("shard").agg(F.min("rank").alias("first_rank"))
-    slot = F.col("rank") - F.col("first_rank")
-    return placed.join(firsts, "shard").select("row.*", "size", "shard", slot.alias("slot"))
-
-
-def write_shards(docs: DataFrame, shards: int, folder: str) -> None:
-    """Write each shard as one Parquet file in ``folder/shard=N``, in slot order.
-
-    The folder must not exist yet.
-    """
-    ordered = assign_shards(docs, shards).repartition("shard").sortWithinPartitions("shard", "slot")
-    ordered.write.parquet(folder, partitionBy="shard")
+    firsts = placed.groupBy("shard").agg(
+        F.min("rank").alias("first_rank"), F.min("offset").alias("first_offset")
+    )
+    return placed.join(firsts, "shard").withColumn("slot", F.col("rank") - F.col("first_rank"))

@@ -52,12 +52,27 @@ def test_offsets_of_groups_that_span_partitions(spark, settings):
 
 def test_written_shards_hold_all_rows_in_slot_order(odd_docs, tmp_path):
     sharding.write_shards(odd_docs, 3, str(tmp_path / "shards"))
-    files = [pq.read_table(path).to_pydict() for path in tmp_path.glob("shards/*/*.parquet")]
+    files = [pq.read_table(path).to_pydict() for path in tmp_path.glob("shards/*/*/*.parquet")]
     assert all(file["slot"] == list(range(len(file["slot"]))) for file in files)
     assert {value for file in files for value in file["offset"]} == {"my offset"}
     texts = [row for file in files for row in zip(file["doc_id"], file["text"])]
     assert in_order(texts) == in_order(row[:2] for row in odd_rows())
 
 
+def test_a_large_shard_is_written_as_bounded_files_in_order(spark, tmp_path):
+    docs = documents(spark, [(n, "x" * (5000 if n == 90 else n % 50)) for n in range(400)])
+    sharding.write_shards(docs.withColumn("segment", F.lit("mine")), 2, str(tmp_path / "out"), 2000)
+    ids = []
+    for shard in range(2):
+        paths = tmp_path.glob(f"out/shard={shard}/segment=*/*.parquet")
+        by_number = sorted(paths, key=lambda path: int(path.parent.name.partition("=")[2]))
+        files = [pq.read_table(path).to_pydict() for path in by_number]
+        slots = [slot for file in files for slot in file["slot"]]
+        assert len(files) > 2 and slots == list(range(len(slots)))
+        assert all(sum(file["size"][:-1]) < 2000 for file in files)
+        ids += [doc_id for file in files for doc_id in file["doc_id"]]
+    assert ids == list(range(400))
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert sharding.assign_shards(no_docs, 4).collect() == []
