@@ -9,15 +9,17 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField
+from tokenizers import Tokenizer
 
 from basketlens.llm.corpus import columns_except, row_key, whole_text
 from basketlens.llm.sequences import chain_matches
 from basketlens.llm.vocabulary import Vocabulary
-from basketlens.llm.workers import release_memory
+from basketlens.llm.workers import bounded_runs, release_memory
 from basketlens.sources.scratch import materialize, scratch_folder
 from basketlens.sources.tables import Table
 
@@ -28,6 +30,8 @@ COMMON_WORD_BYTES = 32
 # No id has a top byte of 255, so these four bytes are found only where they were put.
 _HOLE = b"\xff" * 4
 _TEXTS_AT_ONCE = 256
+# In scripts without blanks a word is a whole line, and the tokenizer needs many times its size.
+_WORD_BYTES_AT_ONCE = 2**18
 # Store intermediate tables tightly, and free their shuffle files as soon as they are written.
 _FRUGAL_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
@@ -43,9 +47,7 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = vocabulary.tokenizer()
         for batch in batches:
-            words = tokenizer.encode_batch_fast(batch["word"].to_pylist(), add_special_tokens=False)
-            packed = _pack(pa.array([word.ids for word in words], pa.list_(pa.int32())))
-            yield batch.append_column("packed_ids", packed)
+            yield batch.append_column("packed_ids", packed_ids(batch["word"], tokenizer))
         del tokenizer
         release_memory()
 
@@ -54,6 +56,15 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counted.mapInArrow(encode_words, "word string, uses long, packed_ids binary")
 
 
+def packed_ids(words: pa.StringArray, tokenizer: Tokenizer) -> pa.BinaryArray:
+    """Within a task, each word's ids as little-endian bytes."""
+    packed = []
+    for run in bounded_runs(pc.binary_length(words), _WORD_BYTES_AT_ONCE):
+        encoded = tokenizer.encode_batch_fast(words[run].to_pylist(), add_special_tokens=False)
+        packed.append(_pack(pa.array([word.ids for word in encoded], pa.list_(pa.int32()))))
+    return pa.concat_arrays(packed)
+
+
 def encode(docs: DataFrame, vocabulary: Vocabulary, common_words: int = COMMON_WORDS) -> DataFrame:
     """Each row's ``doc_id``, its ``ids``, and those as little-endian 32-bit ``packed_ids``.
 

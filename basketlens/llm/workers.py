@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
+
+import numpy as np
 import pyarrow as pa
 
 
+def bounded_runs(sizes: pa.Array, limit: int) -> Iterator[slice]:
+    """Cut a batch into runs of whole items that hold ``limit`` and one more item at most."""
+    lengths = sizes.to_numpy().astype(np.int64)
+    run = (np.cumsum(lengths) - lengths) // limit
+    cuts = np.flatnonzero(np.diff(run)) + 1
+    return starmap(slice, pairwise([0, *cuts.tolist(), len(lengths)]))
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system; a worker outlives its task and would hold on to it."""
     pa.default_memory_pool().release_unused()

@@ -4,6 +4,7 @@ import os
 import struct
 from hashlib import sha256
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -58,6 +59,17 @@ def test_each_distinct_word_is_encoded_once(spark, vocabulary):
     assert in_order(table.select("word", "uses").collect()) == [("a", 2), ("b", 3)]
 
 
+def test_lines_without_blanks_are_encoded_whole_but_few_at_once(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "_WORD_BYTES_AT_ONCE", 500)
+    words = ["", *("中文没有空格" * n for n in range(1, 40)), "", "end"]
+    tokenizer = Mock(wraps=vocabulary.tokenizer())
+    packed = bpe.packed_ids(pa.array(words), tokenizer).to_pylist()
+    expected = (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
+    assert packed == [struct.pack(f"<{len(ids)}I", *ids) for ids in expected]
+    runs = [call.args[0] for call in tokenizer.encode_batch_fast.call_args_list]
+    assert all(len("".join(run[:-1]).encode()) < 500 for run in runs)
+
+
 def test_decoding_skips_what_is_no_id(spark, vocabulary):
     encoded = spark.sql("VALUES (1, array(320, NULL, 999999, 49407)), (2, NULL) AS t(doc_id, ids)")
     decoded = bpe.decode(encoded, vocabulary).collect()
