@@ -6,8 +6,9 @@ mean score of its longest character n-grams that training saw. A text's words vo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from basketlens.llm.corpus import whole_text
 from basketlens.llm.offsets import with_offsets
-from basketlens.llm.workers import release_memory
+from basketlens.llm.workers import bounded_runs, release_memory
 from basketlens.sources.scratch import materialize
 
 UNDETERMINED = "und"
@@ -31,6 +32,8 @@ UNSEEN_FREQUENCY = 1e-8
 _WORD = r"\p{L}[\p{L}\p{M}]*"
 # Words times languages that a task scores at once, unless a single text has more.
 _CELLS_AT_ONCE = 2_000_000
+# N-grams that a task looks up at once, however long a single word is.
+_GRAMS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
@@ -135,8 +138,8 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
-        pieces = _pieces(texts, _CELLS_AT_ONCE // languages)
-        best, scores = zip(*(_vote(piece, shared.value, languages) for piece in pieces))
+        runs = bounded_runs(texts.value_lengths(), _CELLS_AT_ONCE // languages)
+        best, scores = zip(*(_vote(texts[run], shared.value, languages) for run in runs))
         release_memory()
         columns = [names[np.concatenate(best)], np.concatenate(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
@@ -144,13 +147,6 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
     return predict(_words())
 
 
-def _pieces(texts: pa.ListArray, words: int) -> Iterator[pa.ListArray]:
-    """Runs of whole texts with about so many words."""
-    piece = texts.offsets.to_numpy()[:-1] // words
-    bounds = [0, *(np.flatnonzero(np.diff(piece)) + 1), len(texts)]
-    return (texts[start:stop] for start, stop in zip(bounds, bounds[1:]))
-
-
 def _vote(
     texts: pa.ListArray, tables: list[pa.Table], languages: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -174,7 +170,7 @@ def _word_gains(
     words: pa.StringArray, tables: list[pa.Table], languages: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's gain in each language, and whether anything about the word is known."""
-    gains, known = _mean_gains(words, np.ones(len(words), np.int64), tables[0], languages)
+    gains, known = _mean_gains([words], np.ones(len(words), np.int64), tables[0], languages)
     for length in range(LONGEST_GRAM, 0, -1):
         unseen = np.flatnonzero(~known)
         if not unseen.size:
@@ -182,22 +178,31 @@ def _word_gains(
         edge = _edge(length)
         marked = [edge + word + edge for word in words.take(unseen).to_pylist()]
         counts = np.array([max(len(word) - length + 1, 0) for word in marked])
-        grams = (word[i : i + length] for word, n in zip(marked, counts) for i in range(n))
-        gains[unseen], known[unseen] = _mean_gains(
-            pa.array(grams, pa.string()), counts, tables[length], languages
-        )
+        grams = _gram_blocks(marked, length)
+        gains[unseen], known[unseen] = _mean_gains(grams, counts, tables[length], languages)
     return gains, known
 
 
+def _gram_blocks(words: list[str], length: int) -> Iterator[pa.StringArray]:
+    """All n-grams of the words in order, in blocks that may end inside a word."""
+    grams = (word[i : i + length] for word in words for i in range(len(word) - length + 1))
+    while block := list(islice(grams, _GRAMS_AT_ONCE)):
+        yield pa.array(block, pa.string())
+
+
 def _mean_gains(
-    features: pa.StringArray, counts: np.ndarray, table: pa.Table, languages: int
+    blocks: Iterable[pa.StringArray], counts: np.ndarray, table: pa.Table, languages: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """For runs of ``counts`` features, the mean gains of the known ones, and whether any is."""
-    rows = pc.index_in(features, table["feature"])
-    run = np.repeat(np.arange(len(counts)), counts)[np.asarray(rows.is_valid())]
-    seen = table.select(["languages", "gains"]).take(rows.drop_null())
-    cells = np.repeat(run, pc.list_value_length(seen["languages"]).to_numpy()) * languages
-    cells += pc.list_flatten(seen["languages"]).to_numpy()
-    sums = np.bincount(cells, pc.list_flatten(seen["gains"]).to_numpy(), len(counts) * languages)
-    found = np.bincount(run, minlength=len(counts))
+    sums, found = np.zeros(len(counts) * languages), np.zeros(len(counts), np.int64)
+    run_ends, passed = np.cumsum(counts), 0
+    for features in blocks:
+        rows = pc.index_in(features, table["feature"])
+        run = np.searchsorted(run_ends, passed + np.flatnonzero(rows.is_valid()), side="right")
+        seen = table.select(["languages", "gains"]).take(rows.drop_null())
+        cells = np.repeat(run, pc.list_value_length(seen["languages"]).to_numpy()) * languages
+        cells += pc.list_flatten(seen["languages"]).to_numpy()
+        sums += np.bincount(cells, pc.list_flatten(seen["gains"]).to_numpy(), len(sums))
+        found += np.bincount(run, minlength=len(counts))
+        passed += len(features)
     return sums.reshape(-1, languages) / np.maximum(found, 1)[:, None], found > 0

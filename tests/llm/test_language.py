@@ -48,6 +48,8 @@ def model(spark):
 
 def test_scores_are_those_of_a_plain_backoff(spark, model, monkeypatch):
     monkeypatch.setattr(language, "_CELLS_AT_ONCE", 300)
+    # Blocks of n-grams then end inside words, and the longest word spans many.
+    monkeypatch.setattr(language, "_GRAMS_AT_ONCE", 97)
     counts = {(lang, length): Counter() for lang in SYLLABLES for length in range(6)}
     for _, text, lang in LABELLED:
         for length in range(6):
