@@ -26,23 +26,37 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact and near copies: that with the smallest id."""
+    """Keep one row of each group of exact and near copies: that with the smallest id.
+
+    Repeated rows are copies, null ids come last, and all texts without a word form one group.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a marker in place of every secret and count ``n_chars`` anew; every row stays."""
+    """Put a marker in place of every secret, and count ``n_chars`` anew if there is such a column.
+
+    Every row stays, repeated ones too. A null text stays null and has a null count.
+    """
     redacted = Ledger(scratch_folder(spark)).redact(docs)
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out the large sources and repeat the small ones; texts without a word go."""
+    """Thin out the large sources and repeat the small ones; texts without a word go.
+
+    Rows without a source form one source, and repeated rows are drawn together.
+    """
     return mixing.resample(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each row: its ids, their number and digest, and the digest of their decoding."""
+    """One row for each row: its ids, their number and digest, and the digest of their decoding.
+
+    A null text is encoded as an empty one. Of the given columns, only ``doc_id`` is returned.
+    """
     vocabulary = default_vocabulary()
     # Stored in between, so that a task needs one Python worker and not one for each direction.
     stored = materialize(bpe.encode(docs, vocabulary))

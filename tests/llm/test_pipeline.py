@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from basketlens.llm.queries import default_vocabulary
@@ -38,6 +39,32 @@ def test_every_stage_takes_effect_on_odd_documents(spark):
     assert in_order(found) == in_order((r.doc_id, tokenizer.encode(r.text).ids) for r in mixed)
 
 
+def test_redaction_alone_keeps_every_odd_row_and_adds_no_column(spark, odd_docs):
+    redacted = corpus_pipeline.redact_secrets(spark, odd_docs, "unused")
+    assert redacted.dtypes == odd_docs.dtypes
+    marked = {"a" * 20_000: "[HEX]"}
+    expected = ((doc_id, marked.get(text, text), *rest) for doc_id, text, *rest in odd_rows())
+    assert in_order(row[:4] for row in redacted.collect()) == in_order(expected)
+
+
+@pytest.mark.parametrize(
+    "stage, kept", [("language_id", 0), ("simhash_near_dedup", 1), ("source_mixing", 0)]
+)
+def test_a_filtering_stage_alone_takes_rows_of_nothing_but_nulls(spark, stage, kept):
+    docs = with_clashing_columns(documents(spark, [(None,), (None,), (1, "")]))
+    result = dict(corpus_pipeline.STAGES)[stage](spark, docs, "unused")
+    assert result.dtypes == docs.dtypes
+    assert [row.doc_id for row in result.collect()] == [1] * kept
+
+
+def test_encoding_alone_gives_every_odd_row_its_ids(spark, odd_docs):
+    tokenizer = default_vocabulary().tokenizer()
+    rows = corpus_pipeline.tokenize(spark, odd_docs, "unused").collect()
+    found = ((row.doc_id, np.frombuffer(row.packed_ids, "<u4").tolist()) for row in rows)
+    expected = ((doc_id, tokenizer.encode(text or "").ids) for doc_id, text, *_ in odd_rows())
+    assert in_order(found) == in_order(expected)
+
+
 def test_an_empty_table_passes_all_stages(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
