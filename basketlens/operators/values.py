@@ -7,8 +7,9 @@ summed beforehand, so that there are never more rows than lines.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,13 +55,24 @@ _DISCOUNT = _Value(
     score="1 - try_divide(price, max_price)",
     weight="disc_weight * pow(quantity / unit_quantity, 2)",
 )
-_FINEST = _Value("value_f", counted="once_for_finest", score="item_amplitude", weight="item_weight")
-_PLEASURE = _Value(
-    "value_p",
-    counted="once_for_pleasure",
-    score="family_score",
-    weight="family_scores * quantity * portions_per_unit",
-)
+
+
+def _finest(model: int) -> _Value:
+    return _Value(
+        f"value_f_{model}",
+        counted="once_for_finest",
+        score=f"item_amplitude_{model}",
+        weight=f"item_weight_{model}",
+    )
+
+
+def _pleasure(model: int) -> _Value:
+    return _Value(
+        f"value_p_{model}",
+        counted="once_for_pleasure",
+        score=f"family_score_{model}",
+        weight=f"family_scores_{model} * quantity * portions_per_unit",
+    )
 
 
 def discount_values(sales: DataFrame) -> DataFrame:
@@ -106,7 +118,8 @@ def finest_values(sales: DataFrame, item_brands: DataFrame, amplitudes: DataFram
         partial(hot_values, sales, "item_id"),
         partial(_amplitudes_by_item, sales, item_brands, amplitudes),
     )
-    return _per_shopper(purchases(sales, hot_items, item_columns=by_item), _FINEST)
+    bought = purchases(sales, hot_items, item_columns=by_item)
+    return _per_shopper(bought, replace(_finest(0), name="value_f"))
 
 
 def pleasure_values(
@@ -118,8 +131,8 @@ def pleasure_values(
         partial(hot_values, sales, "item_id"),
         partial(_scores_by_family, family_scores),
     )
-    bought = purchases(sales, hot_items, own_city)
-    return _per_shopper(lookup(bought, by_family, ["family_code"], "left"), _PLEASURE)
+    bought = lookup(purchases(sales, hot_items, own_city), by_family, ["family_code"], "left")
+    return _per_shopper(bought, replace(_pleasure(0), name="value_p"))
 
 
 def customer_values(
@@ -134,15 +147,33 @@ def customer_values(
 
     ``item_lines`` is the ``count`` of the sales by ``item_id``, or finer. Giving it saves a scan.
     """
+    models = [(amplitudes, family_scores)]
+    return customer_values_per_model(sales, item_brands, models, own_city, item_lines)[0]
+
+
+def customer_values_per_model(
+    sales: DataFrame,
+    item_brands: DataFrame,
+    models: Sequence[tuple[DataFrame, DataFrame]],
+    own_city: bool = False,
+    item_lines: DataFrame | None = None,
+) -> list[DataFrame]:
+    """The table of :func:`customer_values` for each pair of amplitudes and family scores.
+
+    Repeats, yardsticks and brand weights do not depend on the scores, so the sales are shuffled
+    and sorted once, however many models there are.
+    """
+    amplitudes, family_scores = zip(*models)
     counted, lines = (sales, 1) if item_lines is None else (item_lines, F.col("count"))
     hot, by_item, by_family = side_by_side(
         sales.sparkSession,
         partial(hot_values, counted, "item_id", lines),
-        partial(_amplitudes_by_item, sales, item_brands, amplitudes),
-        partial(_scores_by_family, family_scores),
+        partial(_amplitudes_by_item, sales, item_brands, *amplitudes),
+        partial(_scores_by_family, *family_scores),
     )
     bought = lookup(purchases(sales, hot, own_city, by_item), by_family, ["family_code"], "left")
-    values = (_FINEST, _DISCOUNT, _PLEASURE)
+    scored = [(_finest(model), _pleasure(model)) for model in range(len(models))]
+    values = (_DISCOUNT, *(value for pair in scored for value in pair))
     by_city = bought.groupBy(*CITY_SHOPPER).agg(
         F.expr(_TICKETS),
         *(value.total().alias(f"{value.name}_total") for value in values),
@@ -154,7 +185,19 @@ def customer_values(
         sums = (F.sum(f"{value.name}_{part}").over(shopper) for part in ("total", "weight"))
         return value.ratio(*sums)
 
-    return by_city.select(*CITY_SHOPPER, *map(in_all_cities, values), "ticket_num")
+    shoppers = by_city.select(*CITY_SHOPPER, *map(in_all_cities, values), "ticket_num")
+    if len(models) > 1:
+        shoppers = materialize(shoppers)
+    return [
+        shoppers.selectExpr(
+            *CITY_SHOPPER,
+            f"{finest.name} AS value_f",
+            "value_d",
+            f"{pleasure.name} AS value_p",
+            "ticket_num",
+        )
+        for finest, pleasure in scored
+    ]
 
 
 def member_tickets(sales: DataFrame) -> DataFrame:
@@ -166,33 +209,38 @@ def _per_shopper(bought: DataFrame, *values: _Value) -> DataFrame:
     return bought.groupBy(*SHOPPER).agg(*(value.mean() for value in values))
 
 
-def _amplitudes_by_item(
-    sales: DataFrame, item_brands: DataFrame, amplitudes: DataFrame
-) -> DataFrame:
+def _amplitudes_by_item(sales: DataFrame, item_brands: DataFrame, *models: DataFrame) -> DataFrame:
     """Per item, the total weight of its brand families and their weighted mean amplitude.
 
-    A missing amplitude is 0. Brand families with the same weight and amplitude count once.
+    A missing amplitude is 0. Brand families with the same weight and amplitude count once. Each
+    model's amplitudes give one numbered pair of columns.
     """
-    rated = amplitudes.selectExpr("brand_family", "amplitude")
-    item_brands = materialize(lookup(item_brands, rated, ["brand_family"], "left"))
-    return (
-        lookup(item_brands, brand_family_weights(sales, item_brands), ["brand_family"])
+    ratings = [amplitudes.selectExpr("brand_family", "amplitude") for amplitudes in models]
+    rated = [materialize(lookup(item_brands, own, ["brand_family"], "left")) for own in ratings]
+    weights = materialize(brand_family_weights(sales, rated[0]))
+    by_item = (
+        lookup(brands, weights, ["brand_family"])
         .selectExpr("item_id", "weight", "nvl(amplitude, 0) AS amplitude")
         .repartition("item_id")
         .distinct()
         .groupBy("item_id")
         .agg(
-            F.expr("sum(weight) AS item_weight"),
-            F.expr("sum(weight * amplitude) / sum(weight) AS item_amplitude"),
+            F.expr(f"sum(weight) AS item_weight_{model}"),
+            F.expr(f"sum(weight * amplitude) / sum(weight) AS item_amplitude_{model}"),
         )
+        for model, brands in enumerate(rated)
     )
+    return reduce(lambda left, right: left.join(right, "item_id"), by_item)
 
 
-def _scores_by_family(family_scores: DataFrame) -> DataFrame:
-    """Per family code, the number and the mean of the different scores of its names."""
-    return materialize(
+def _scores_by_family(*models: DataFrame) -> DataFrame:
+    """Per family code, the number and the mean of the different scores of its names, by model."""
+    by_family = (
         family_scores.groupBy("family_code").agg(
-            F.expr("count(DISTINCT n_score) AS family_scores"),
-            F.expr("avg(DISTINCT n_score) AS family_score"),
+            F.expr(f"count(DISTINCT n_score) AS family_scores_{model}"),
+            F.expr(f"avg(DISTINCT n_score) AS family_score_{model}"),
         )
+        for model, family_scores in enumerate(models)
     )
+    joined = reduce(lambda left, right: left.join(right, "family_code", "full"), by_family)
+    return materialize(joined)

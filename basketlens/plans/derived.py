@@ -28,9 +28,14 @@ class Derived:
         """The same chain, worked out wholly from the sales of another window."""
         return Derived(self.run.with_settings(window=window))
 
+    @cached_property
+    def item_lines(self) -> DataFrame:
+        """One scan tells both which items were sold and which of them are hot."""
+        return materialize(self.run.sales.groupBy("item_id", "family_code").count())
+
     @cached_property
     def sold_items(self) -> DataFrame:
-        return brands.sold_items(self.run.sales, self.run.items)
+        return brands.sold_items(self.item_lines, self.run.items)
 
     @cached_property
     def item_detail(self) -> DataFrame:
@@ -53,16 +58,13 @@ class Derived:
 
     @cached_property
     def values(self) -> DataFrame:
-        # One scan tells both which items were sold and which of them are hot.
-        booked = materialize(self.run.sales.groupBy("item_id", "family_code").count())
-        detail = brands.item_detail(brands.sold_items(booked, self.run.items), self.run.families)
         return values.customer_values(
             self.run.sales,
-            brands.item_brand_families(detail),
+            brands.item_brand_families(self.item_detail),
             self.run.rated_amplitudes,
             self.family_scores,
             self.config.values.pleasure_in_own_city,
-            booked,
+            self.item_lines,
         )
 
     @cached_property

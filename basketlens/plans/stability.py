@@ -22,7 +22,7 @@ def label_stability(run: Run, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
     """Per shopper, the label given most often and how often; see ``label_reports.agreement``.
 
     A seed drives both trainings and the configured jitter. The baskets are read and their
-    contexts counted only once.
+    contexts counted only once, and one pass over the sales gives the values of all seeds.
     """
     spark, config, derived = run.spark, run.config, Derived(run)
     extract = materialize(derived.training_extract)
@@ -39,19 +39,24 @@ def label_stability(run: Run, seeds: Sequence[int] = (1, 2, 3)) -> DataFrame:
         lambda: derived.item_brands,
     )
 
-    def label(seed: int, brand_model: DataFrame, family_model: DataFrame) -> DataFrame:
-        shopper_values = values.customer_values(
-            run.sales,
-            item_brands,
-            brand_amplitudes(brand_model, brand_pairs),
-            family_pleasure(family_model, family_pairs, run.families),
-            config.values.pleasure_in_own_city,
-        )
+    def score(brand_model: DataFrame, family_model: DataFrame) -> tuple[DataFrame, DataFrame]:
+        amplitudes = brand_amplitudes(brand_model, brand_pairs)
+        return amplitudes, family_pleasure(family_model, family_pairs, run.families)
+
+    def label(seed: int, shopper_values: DataFrame) -> DataFrame:
         rules = replace(config.segments, jitter=replace(config.segments.jitter, seed=seed))
-        flagged = segments.segment(materialize(shopper_values), rules)
+        flagged = segments.segment(shopper_values, rules)
         return segments.shopper_labels(segments.label_table(flagged))
 
-    trials = (partial(label, *trial) for trial in zip(seeds, brand_models, family_models))
+    scorings = (partial(score, *models) for models in zip(brand_models, family_models))
+    value_tables = values.customer_values_per_model(
+        run.sales,
+        item_brands,
+        side_by_side(spark, *scorings),
+        config.values.pleasure_in_own_city,
+        derived.item_lines,
+    )
+    trials = (partial(label, *trial) for trial in zip(seeds, value_tables))
     report = label_reports.agreement(reduce(DataFrame.unionByName, side_by_side(spark, *trials)))
     used = {config.training.finest.axis: brand_pairs, config.training.pleasure.axis: family_pairs}
     return report.withColumns(pair_counts(run, used))
