@@ -8,18 +8,21 @@ method is the same at every size: words, counts and vectors all stay on the exec
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlens.config import Embedding
 from basketlens.functions import vectors
-from basketlens.operators.skew import shuffle_partitions
 from basketlens.sources.scratch import materialize
 
 _ID_BUCKETS = 1009
 # A smaller block of the counts is not worth a task of its own.
 _PAIRS_PER_BLOCK = 18_000
+# A task holds a whole block, at 12 bytes a pair while it sorts them.
+_MAX_PAIRS_PER_BLOCK = 5_000_000
 # Pulls the weak directions to zero, so that those in which tastes differ take most of a vector.
 _SHRINKAGE = 0.3
 # A context that every word has, so that even one without neighbours learns a vector.
@@ -88,7 +91,7 @@ def train(words: DataFrame, pairs: DataFrame, embedding: Embedding, seed: int) -
         regParam=_SHRINKAGE,
         seed=seed,
     )
-    blocks = min(1 + size // _PAIRS_PER_BLOCK, shuffle_partitions(pairs))
+    blocks = _blocks(size, pairs.sparkSession.sparkContext.defaultParallelism)
     factors = als.setNumBlocks(blocks).fit(pairs).userFactors
     unit = vectors.unit(F.col("features").cast("array<double>")).alias("vector")
     learned = materialize(words.join(factors, "id").select("word", "occurrences", unit))
@@ -102,3 +105,13 @@ def mean_vector(words: DataFrame) -> list[float]:
     """The mean of the column ``vector``; empty if there are no rows."""
     components = words.select(F.posexplode("vector")).groupBy("pos").avg("col")
     return [mean for _, mean in sorted(components.collect())]
+
+
+def _blocks(pairs: int, cores: int) -> int:
+    """As few blocks as keep the cores busy and fit into a task.
+
+    Twice in each pass every block sends vectors to every other, so that the cost of the exchange
+    grows with the square of their number.
+    """
+    turns = math.ceil(pairs / (cores * _MAX_PAIRS_PER_BLOCK))
+    return min(1 + pairs // _PAIRS_PER_BLOCK, turns * cores)

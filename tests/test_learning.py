@@ -49,6 +49,20 @@ def stray_anchor_chain(tiny_chain, tmp_path_factory):
     return write_inputs(folder, anchor_pairs=[*pairs, ("finest", "unsold", "unheard of")])
 
 
+@pytest.fixture
+def blocks_used(monkeypatch):
+    """The number of blocks of each model trained, where even one pair is worth a task."""
+    used, set_blocks = [], word_vectors.ALS.setNumBlocks
+
+    def recorded(als, blocks):
+        used.append(blocks)
+        return set_blocks(als, blocks)
+
+    monkeypatch.setattr(word_vectors, "_PAIRS_PER_BLOCK", 1)
+    monkeypatch.setattr(word_vectors.ALS, "setNumBlocks", recorded)
+    return used
+
+
 def rank_correlation(scores: pd.DataFrame, column: str, ratings_file: str) -> float:
     rated = scores.merge(pd.read_parquet(ratings_file).dropna())
     return rated[column].rank().corr(rated.rating.astype(float).rank())
@@ -96,6 +110,15 @@ def test_a_model_in_many_blocks_is_as_good_as_in_one(two_tastes, monkeypatch):
     assert cosines() == pytest.approx(in_one, abs=0.05)
 
 
+def test_blocks_follow_the_cores_and_not_the_shuffle_partitions(
+    spark, two_tastes, settings, blocks_used
+):
+    cores = spark.sparkContext.defaultParallelism
+    settings({"spark.sql.shuffle.partitions": str(4 * cores)})
+    word_vectors.train(*two_tastes, replace(SMALL, passes=1), seed=1)
+    assert blocks_used == [cores]
+
+
 def test_an_empty_vocabulary_gives_an_empty_model(two_tastes):
     words, pairs = (rows.where("false") for rows in two_tastes)
     assert word_vectors.train(words, pairs, SMALL, seed=1).isEmpty()
