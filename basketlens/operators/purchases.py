@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.keys import CITY_ITEM, CITY_SHOPPER, SHOPPER
 from basketlens.operators import yardsticks
-from basketlens.operators.skew import lookup
+from basketlens.operators.skew import lookup, shuffle_partitions
 from basketlens.sources.scratch import materialize
 
 # All that values and their yardsticks read of the clean sales.
@@ -54,33 +54,38 @@ def purchases(
     hot_items: list[int],
     own_city: bool = False,
     item_columns: DataFrame | None = None,
+    partitions: tuple[int, int] | None = None,
 ) -> DataFrame:
     """The lines that have a city, with the yardsticks that these same lines give.
 
     ``once_for_discount``, ``once_for_finest`` and ``once_for_pleasure`` are true on one of the
     lines that count as the same for that value. ``portions_per_unit`` is the number of usual
     quantities in one unit: in the line's ``own_city``, or summed over all cities selling the item.
-    ``item_columns`` has further columns to attach, in one row per ``item_id``.
+    ``item_columns`` has further columns to attach, in one row per ``item_id``. ``partitions``
+    tells how many tasks share the ordinary lines and how many the hot ones, see ``skew.spread_by``.
     """
+    tasks, hot_tasks = partitions or (shuffle_partitions(sales),) * 2
     lines = yardsticks.with_city(sales).selectExpr(*LINE_COLUMNS)
     is_hot = F.col("item_id").isin(*hot_items)
-    marked = _mark_repeats(lines.where(~is_hot).repartition("item_id"), own_city)
+    marked = _mark_repeats(lines.where(~is_hot).repartition(tasks, "item_id"), own_city)
     ordinary = _with_stats_of_partition(marked, own_city).selectExpr(*_PURCHASE_COLUMNS)
     if item_columns is not None:
-        ordinary = ordinary.join(item_columns, "item_id", "left")
+        # With any other number of partitions, Spark might shuffle the lines again to match it.
+        ordinary = ordinary.join(item_columns.repartition(tasks, "item_id"), "item_id", "left")
     if not hot_items:
         return ordinary
     hot_lines = materialize(lines.where(is_hot))
     hot_stats = materialize(yardsticks.item_city_stats(hot_lines))
-    hot = _purchases_against(hot_lines, hot_stats, own_city)
+    hot = _purchases_against(hot_lines, hot_stats, own_city, hot_tasks)
     if item_columns is not None:
         hot = lookup(hot, item_columns.where(is_hot), ["item_id"], "left")
     return ordinary.unionByName(hot)
 
 
-def _purchases_against(lines: DataFrame, stats: DataFrame, own_city: bool) -> DataFrame:
+def _purchases_against(lines: DataFrame, stats: DataFrame, own_city: bool, tasks: int) -> DataFrame:
     """The same for any lines, however unevenly spread, with yardsticks from given statistics."""
-    marked = _mark_repeats(lines.distinct().repartition("ticket_id", "item_id", *SHOPPER), own_city)
+    by_ticket = lines.distinct().repartition(tasks, "ticket_id", "item_id", *SHOPPER)
+    marked = _mark_repeats(by_ticket, own_city)
     stats = _with_portions(stats, own_city, once_per_city=F.lit(True))
     return lookup(marked, stats, CITY_ITEM).selectExpr(*_PURCHASE_COLUMNS)
 

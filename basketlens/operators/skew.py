@@ -2,15 +2,27 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # A value with fewer rows is no burden, whatever its share.
 MIN_HOT_ROWS = 10_000
-# About as many rows as a task sorts without spilling.
-ROWS_PER_TASK = 2_000_000
+# Smaller partitions are merged up to this size, as long as every core gets one.
+ROWS_PER_TASK = 250_000
+# Larger ones are cut, whatever the session's setting: a task may hold several sorts of its rows.
+MAX_ROWS_PER_TASK = 300_000
+
+
+@dataclass(frozen=True)
+class Spread:
+    """The ``hot`` values of a column, and the ``partitions`` for the other rows and for theirs."""
+
+    hot: list
+    partitions: tuple[int, int]
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -36,12 +48,15 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_values(rows: DataFrame, column: str, weight: Column | int = 1) -> list:
-    """The values of a column without nulls that would overload a task in a shuffle by it.
+def spread_by(rows: DataFrame, column: str, weight: Column | int = 1) -> Spread:
+    """How to shuffle by a column without nulls, so that a task's rows are bounded at any size.
 
-    Those are the ones with more than half of a task's fair share of the rows, so there are fewer
-    than twice as many as shuffle partitions. They steer how rows are spread, never a result.
-    ``weight`` is the number of rows that a row stands for, if they have been counted already.
+    Adaptive execution sizes partitions by their compressed bytes, a small and varying part of
+    what a sort holds, and never makes more than the session has. So rows are counted instead.
+
+    Hot values have more than half of a task's fair share of the rows, so there are fewer than
+    twice as many as tasks. All this steers how rows are spread, never a result. ``weight`` is the
+    number of rows that a row stands for, if they have been counted already.
     """
     partitions = shuffle_partitions(rows)
     counts = rows.groupBy(column).agg(F.sum(F.lit(weight)).alias("rows"))
@@ -51,5 +66,17 @@ def hot_values(rows: DataFrame, column: str, weight: Column | int = 1) -> list:
     largest = dict(large.take(2 * partitions + 1))
     total = largest.pop(None, 0)
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    fair_share = max(total / partitions, min(total / cores, ROWS_PER_TASK))
-    return [value for value, size in largest.items() if size > fair_share / 2]
+    even_share = max(total / partitions, min(total / cores, ROWS_PER_TASK), MIN_HOT_ROWS)
+    fair_share = min(even_share, MAX_ROWS_PER_TASK)
+    hot = {value: size for value, size in largest.items() if size > fair_share / 2}
+    if len(hot) == 2 * partitions:
+        # There are more tasks than the session has partitions, and the list may have been cut off.
+        hot = dict(counts.where(F.col("rows") > fair_share / 2).collect())
+    hot_rows = sum(hot.values())
+    tasks = (max(math.ceil(size / fair_share), 1) for size in (total - hot_rows, hot_rows))
+    return Spread(list(hot), tuple(tasks))
+
+
+def hot_values(rows: DataFrame, column: str, weight: Column | int = 1) -> list:
+    """The values that would overload a task in a shuffle by the column; see :func:`spread_by`."""
+    return spread_by(rows, column, weight).hot

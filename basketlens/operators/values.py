@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from basketlens.concurrency import side_by_side
 from basketlens.keys import CITY_SHOPPER, SHOPPER
 from basketlens.operators.purchases import purchases
-from basketlens.operators.skew import hot_values, lookup
+from basketlens.operators.skew import Spread, lookup, spread_by
 from basketlens.operators.yardsticks import brand_family_weights, with_city
 from basketlens.sources.scratch import materialize
 
@@ -80,7 +80,7 @@ def discount_values(sales: DataFrame) -> DataFrame:
 
     Unusually large quantities and widely bought items weigh most.
     """
-    return _per_shopper(purchases(sales, hot_values(sales, "item_id")), _DISCOUNT)
+    return _per_shopper(_purchases(sales, spread_by(sales, "item_id")), _DISCOUNT)
 
 
 def main_discount_items(sales: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def main_discount_items(sales: DataFrame) -> DataFrame:
     Its ``contribution`` to the value is its share of the weight times its own discount.
     """
     by_item = (
-        purchases(sales, hot_values(sales, "item_id"))
+        _purchases(sales, spread_by(sales, "item_id"))
         .groupBy(*SHOPPER, "item_id")
         .agg(
             F.zeroifnull(_DISCOUNT.total()).alias("total"),
@@ -113,12 +113,12 @@ def main_discount_items(sales: DataFrame) -> DataFrame:
 
 def finest_values(sales: DataFrame, item_brands: DataFrame, amplitudes: DataFrame) -> DataFrame:
     """How fine each shopper's brands are. Rare brands weigh most; quantities do not matter."""
-    hot_items, by_item = side_by_side(
+    spread, by_item = side_by_side(
         sales.sparkSession,
-        partial(hot_values, sales, "item_id"),
+        partial(spread_by, sales, "item_id"),
         partial(_amplitudes_by_item, sales, item_brands, amplitudes),
     )
-    bought = purchases(sales, hot_items, item_columns=by_item)
+    bought = _purchases(sales, spread, item_columns=by_item)
     return _per_shopper(bought, replace(_finest(0), name="value_f"))
 
 
@@ -126,12 +126,12 @@ def pleasure_values(
     sales: DataFrame, family_scores: DataFrame, own_city: bool = False
 ) -> DataFrame:
     """How much of each shopper's shopping is treats, counted in usual quantities."""
-    hot_items, by_family = side_by_side(
+    spread, by_family = side_by_side(
         sales.sparkSession,
-        partial(hot_values, sales, "item_id"),
+        partial(spread_by, sales, "item_id"),
         partial(_scores_by_family, family_scores),
     )
-    bought = lookup(purchases(sales, hot_items, own_city), by_family, ["family_code"], "left")
+    bought = lookup(_purchases(sales, spread, own_city), by_family, ["family_code"], "left")
     return _per_shopper(bought, replace(_pleasure(0), name="value_p"))
 
 
@@ -165,13 +165,14 @@ def customer_values_per_model(
     """
     amplitudes, family_scores = zip(*models)
     counted, lines = (sales, 1) if item_lines is None else (item_lines, F.col("count"))
-    hot, by_item, by_family = side_by_side(
+    spread, by_item, by_family = side_by_side(
         sales.sparkSession,
-        partial(hot_values, counted, "item_id", lines),
+        partial(spread_by, counted, "item_id", lines),
         partial(_amplitudes_by_item, sales, item_brands, *amplitudes),
         partial(_scores_by_family, *family_scores),
     )
-    bought = lookup(purchases(sales, hot, own_city, by_item), by_family, ["family_code"], "left")
+    measured = _purchases(sales, spread, own_city, by_item)
+    bought = lookup(measured, by_family, ["family_code"], "left")
     scored = [(_finest(model), _pleasure(model)) for model in range(len(models))]
     values = (_DISCOUNT, *(value for pair in scored for value in pair))
     by_city = bought.groupBy(*CITY_SHOPPER).agg(
@@ -205,6 +206,12 @@ def member_tickets(sales: DataFrame) -> DataFrame:
     return with_city(sales).groupBy(*CITY_SHOPPER).agg(F.expr(_TICKETS))
 
 
+def _purchases(
+    sales: DataFrame, spread: Spread, own_city: bool = False, item_columns: DataFrame | None = None
+) -> DataFrame:
+    return purchases(sales, spread.hot, own_city, item_columns, spread.partitions)
+
+
 def _per_shopper(bought: DataFrame, *values: _Value) -> DataFrame:
     return bought.groupBy(*SHOPPER).agg(*(value.mean() for value in values))
 

@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import propagation
+from basketlens.operators import propagation, skew, values
 from basketlens.operators.purchases import purchases
 from basketlens.operators.skew import lookup
 from basketlens.queries.defaults import open_run
@@ -54,6 +54,35 @@ def test_a_hot_item_is_spread_over_the_partitions(spark, settings):
     assert max(size["count"] for size in sizes) < 200
 
 
+@pytest.mark.parametrize("size", [4_000, 16_000])
+def test_the_lines_that_a_task_sorts_do_not_grow_with_the_sales(spark, settings, monkeypatch, size):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 500, raising=False)
+    per_task = []
+
+    def recorded(*arguments, **named):
+        bought = purchases(*arguments, **named)
+        per_task.extend(n for _, n in bought.groupBy(F.spark_partition_id()).count().collect())
+        return bought
+
+    monkeypatch.setattr(values, "purchases", recorded)
+    # Every second ticket is for one hot item.
+    keys = spark.range(size).selectExpr("id AS ticket_id", "id * (id % 2) AS item_id")
+    lines = keys.crossJoin(sales(spark, [line()]).drop(*keys.columns))
+    assert tuples(values.discount_values(lines)) == [("01", "101", 0)]
+    assert sum(per_task) == size and max(per_task) < 600
+
+
+def test_all_hot_values_are_found_in_a_session_with_few_partitions(spark, settings, monkeypatch):
+    settings({"spark.sql.shuffle.partitions": "1"})
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 100)
+    rows = spark.range(1000).selectExpr("IF(id < 700, id % 7, id) AS item_id")
+    spread = skew.spread_by(rows, "item_id")
+    assert (sorted(spread.hot), spread.partitions) == (list(range(7)), (3, 7))
+
+
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, settings, plan_of):
     settings(SPLIT_SMALL_PARTITIONS)
     rows = spark.range(100_000, numPartitions=8).selectExpr("IF(id % 9 = 0, id, 0) AS key", "id")
