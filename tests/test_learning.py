@@ -119,6 +119,13 @@ def test_blocks_follow_the_cores_and_not_the_shuffle_partitions(
     assert blocks_used == [cores]
 
 
+@pytest.mark.parametrize(
+    ("pairs", "blocks"), [(1, 1), (40_000, 3), (15_000_000, 12), (90_000_000, 24), (10**10, 2004)]
+)
+def test_blocks_outnumber_the_cores_only_to_fit_into_a_task(pairs, blocks):
+    assert word_vectors._blocks(pairs, cores=12) == blocks
+
+
 def test_an_empty_vocabulary_gives_an_empty_model(two_tastes):
     words, pairs = (rows.where("false") for rows in two_tastes)
     assert word_vectors.train(words, pairs, SMALL, seed=1).isEmpty()
