@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructField, StructType
 
+from basketlens.llm.workers import release_memory
+
 RUN_LENGTH = 16
 # Runs that a task gathers at once, unless a single array has more.
 RUNS_AT_ONCE = 20_000
@@ -65,6 +67,7 @@ def chain_matches(
             chained = pc.binary_join(pa.ListArray.from_arrays(bounds, batch["values"]), b"")
             finished = pa.array((finish(chain.as_py()) for chain in chained), result_type)
             yield pa.record_batch([*batch["header"].take(starts).flatten(), finished], names)
+        release_memory()
 
     joined = runs.select("position", "header", F.concat(*values).alias("values"))
     return joined.mapInArrow(chain_runs, schema)

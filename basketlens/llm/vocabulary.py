@@ -49,6 +49,8 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
+        # The word cache belongs to the thread, and would stay there after the tokenizer is gone.
+        tokenizer.model._resize_cache(0)
         return tokenizer
 
     def pieces(self) -> pa.Table:

@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
 the last return the columns that they were given, whatever their names. Any value may be null, rows
 may repeat, texts are handled whole, and an empty table gives an empty one.
+
+The stages that use Python lower the session's Arrow batch size. They leave it so, since what they
+return is computed later; it changes memory use and never a result.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from basketlens.llm import bpe, language, mixing, simhash
 from basketlens.llm.corpus import read_table
 from basketlens.llm.queries import default_vocabulary
 from basketlens.llm.secret_scan import Ledger
+from basketlens.llm.workers import limit_batches
 from basketlens.sources.scratch import materialize, scratch_folder
 
 
@@ -22,6 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null texts and those without a letter go. A null ``lang`` only means that a row teaches nothing.
     """
+    limit_batches(spark)
     return language.keep_identified(docs, language.train(docs))
 
 
@@ -30,6 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     Repeated rows are copies, null ids come last, and all texts without a word form one group.
     """
+    limit_batches(spark)
     return simhash.drop_near_duplicates(docs)
 
 
@@ -57,6 +63,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text is encoded as an empty one. Of the given columns, only ``doc_id`` is returned.
     """
+    limit_batches(spark)
     vocabulary = default_vocabulary()
     # Stored in between, so that a task needs one Python worker and not one for each direction.
     stored = materialize(bpe.encode(docs, vocabulary))
