@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import propagation, skew, values
+from basketlens import Period
+from basketlens.operators import dashboard, propagation, skew, values
 from basketlens.operators.purchases import purchases
 from basketlens.operators.skew import lookup
 from basketlens.queries.defaults import open_run
@@ -74,6 +76,25 @@ def test_the_lines_that_a_task_sorts_do_not_grow_with_the_sales(spark, settings,
     assert sum(per_task) == size and max(per_task) < 600
 
 
+@pytest.mark.parametrize("size", [4_000, 16_000])
+def test_the_buyers_that_a_task_holds_do_not_grow_with_the_feed(
+    spark, settings, monkeypatch, plan_of, size
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 500)
+    days = [Period.through(str(n), date(2019, 3, n), date(2019, 3, n)) for n in (1, 2, 3)]
+    # Every second line has no card, which makes one hot buyer.
+    feed = spark.range(size, numPartitions=2).selectExpr(
+        "IF(id % 2 = 1, id, NULL) AS member_card", "make_date(2019, 3, 1 + id % 3) AS ticket_date"
+    )
+    buyers = dashboard._once_with_periods(feed, ["member_card"], days)
+    assert tuples(buyers) == [(None, 0b111), *((n, 1 << n % 3) for n in range(1, size, 2))]
+    assert max(n for _, n in buyers.groupBy(F.spark_partition_id()).count().collect()) < 600
+    # Only the hot buyer's lines are combined by the task that reads them.
+    assert len(re.findall(r"Exchange .*\n.*HashAggregate", plan_of(buyers))) == 1
+
+
 def test_all_hot_values_are_found_in_a_session_with_few_partitions(spark, settings, monkeypatch):
     settings({"spark.sql.shuffle.partitions": "1"})
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
