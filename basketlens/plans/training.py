@@ -14,6 +14,7 @@ from basketlens.config import Embedding
 from basketlens.operators import axes, baskets, word_vectors
 from basketlens.operators.skew import lookup
 from basketlens.plans.run import Run
+from basketlens.session import hash_joins
 from basketlens.sources.scratch import materialize
 from basketlens.sources.tables import Table
 
@@ -25,7 +26,8 @@ class Training:
         self._run = run
         self._rules = run.config.training
         self.embedding = embedding
-        self._words = materialize(baskets.basket_words(extract, embedding))
+        with hash_joins(run.spark):
+            self._words = materialize(baskets.basket_words(extract, embedding))
         self.model = Table(run.output / "models" / embedding.axis)
 
     @cached_property

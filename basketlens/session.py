@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
+HASH_JOIN_LIMIT = "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold"
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Join by hashing, without a sort, where the smaller side's partitions measure no more.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    HASH_JOIN_LIMIT: "64m",
     # A run generates several hundred classes; by default only 100 stay compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -23,6 +27,10 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A session is listed once for each open block of ``hash_joins``; jobs may run side by side.
+_hashing: list[SparkSession] = []
+_hashing_lock = Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the application's own process."""
@@ -37,3 +45,25 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def hash_joins(spark: SparkSession) -> Iterator[None]:
+    """Let the joins that run inside the block stream their larger side instead of sorting it.
+
+    Spark still broadcasts a small table, and still sorts where a task's share of the smaller side
+    measures more than a partition should. A session that has set its own limit keeps it.
+    """
+    with _hashing_lock:
+        if borrowed := spark in _hashing or spark.conf.get(HASH_JOIN_LIMIT, None) is None:
+            limit = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+            spark.conf.set(HASH_JOIN_LIMIT, limit)
+            _hashing.append(spark)
+    try:
+        yield
+    finally:
+        if borrowed:
+            with _hashing_lock:
+                _hashing.remove(spark)
+                if spark not in _hashing:
+                    spark.conf.unset(HASH_JOIN_LIMIT)
