@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import re
 from contextlib import ExitStack
+from datetime import date
 
 import pytest
 
 from basketlens import Config, Run
 from basketlens.config import TrainingRules
 from basketlens.operators import baskets
-from basketlens.plans import training
+from basketlens.plans import jobs, training
+from basketlens.queries.defaults import open_run
 from basketlens.session import HASH_JOIN_LIMIT, hash_joins
 from basketlens.sources.scratch import materialize
-from tests.rows import line, sales, table
+from basketlens.sources.tables import Table
+from tests.rows import line, sales, table, tuples, write_inputs
 
 DETAIL = "item_id long, brand_family string, family_chn_name string"
 
@@ -36,6 +39,34 @@ def plain_session(spark, settings):
     return spark
 
 
+@pytest.fixture
+def run(plain_session, tmp_path):
+    """A run in that session, on a chain with one sale."""
+    day = date(2018, 3, 5)
+    chain = write_inputs(
+        tmp_path,
+        till_lines=[line()],
+        item_master=[{"itmitmid": 1, "itmlbrand": "Leaf", "itmldesc": "Leaf tea"}],
+        dashboard_fact=[("01", "Leaf", "101", "North", "Tea", day, day)],
+        store_master=[("101", "hyper")],
+        report_periods=[("March", date(2018, 3, 1), date(2018, 4, 1))],
+    )
+    return open_run(plain_session, chain)
+
+
+@pytest.fixture
+def joins_used(monkeypatch, final_plan):
+    """The kinds of join by which stored tables are computed."""
+    used, add_version = set(), Table._add_version
+
+    def recorded(stored, rows, *arguments, **named):
+        used.update(re.findall(r"\w+Join", final_plan(rows)))
+        return add_version(stored, rows, *arguments, **named)
+
+    monkeypatch.setattr(Table, "_add_version", recorded)
+    return used
+
+
 def test_hash_joins_last_until_the_last_of_overlapping_jobs_ends(plain_session):
     with ExitStack() as longer_job:
         with hash_joins(plain_session):
@@ -64,3 +95,8 @@ def test_the_whole_chains_lines_get_their_words_unsorted(plain_session, monkeypa
     extract = baskets.training_extract(sales(plain_session, [line()]), detail, rules)
     training.Training(Run(plain_session, Config()), extract, rules.finest)
     assert joins == ["ShuffledHashJoin"]
+
+
+def test_sales_get_their_item_texts_without_being_sorted(run, joins_used):
+    assert tuples(jobs.clean_sales(run), "item_id", "itmldesc") == [(1, "Leaf tea")]
+    assert joins_used == {"ShuffledHashJoin"}
