@@ -98,7 +98,13 @@ def customer_labels(run: Run) -> DataFrame:
 
 def dashboard_mix(run: Run) -> DataFrame:
     """Store the dashboard for all of the run's periods, one partition each."""
-    return run.table("dashboard_mix").write(dashboard_rows(run), partition_by="period_type")
+    return store_dashboard(run, dashboard_rows(run))
+
+
+def store_dashboard(run: Run, rows: DataFrame) -> DataFrame:
+    """Store these rows as the whole dashboard. Buyers get their labels without being sorted."""
+    with hash_joins(run.spark):
+        return run.table("dashboard_mix").write(rows, partition_by="period_type")
 
 
 def stored_sales(run: Run) -> DataFrame:

@@ -19,6 +19,7 @@ from basketlens.sources.tables import Table
 from tests.rows import line, sales, table, tuples, write_inputs
 
 DETAIL = "item_id long, brand_family string, family_chn_name string"
+LABELS = "member_card string, store_code string, label string"
 
 
 @pytest.fixture
@@ -100,3 +101,9 @@ def test_the_whole_chains_lines_get_their_words_unsorted(plain_session, monkeypa
 def test_sales_get_their_item_texts_without_being_sorted(run, joins_used):
     assert tuples(jobs.clean_sales(run), "item_id", "itmldesc") == [(1, "Leaf tea")]
     assert joins_used == {"ShuffledHashJoin"}
+
+
+def test_buyers_get_their_labels_without_being_sorted(run, joins_used):
+    run.table("customer_labels").write(table(run.spark, LABELS, [("01", "101", "quick")]))
+    assert tuples(jobs.dashboard_mix(run), "label", "number") == [("quick", 1)]
+    assert joins_used == {"ShuffledHashJoin"}
