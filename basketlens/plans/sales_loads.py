@@ -9,6 +9,7 @@ from basketlens.functions.numbers import checksum
 from basketlens.operators import sales
 from basketlens.operators.skew import lookup
 from basketlens.plans.run import Run
+from basketlens.session import hash_joins
 from basketlens.sources.scratch import materialize
 
 # What a table that grows load by load keeps besides the clean columns and its partition, ``load``.
@@ -38,7 +39,9 @@ def load_new_lines(run: Run, delivered: DataFrame | None = None) -> int:
         # The ledger must never list what the table lacks, wherever a load stops.
         ledger.write(deliveries.limit(0))
         load, first = 0, run.clean_sales_among(lines, *_LOAD_COLUMNS)
-        table.write(first.withColumn("load", F.lit(load)), "load", {"load": load, "rules": rules})
+        rows = first.withColumn("load", F.lit(load))
+        with hash_joins(run.spark):
+            table.write(rows, "load", {"load": load, "rules": rules})
     else:
         if notes["rules"] != rules:
             raise ValueError(f"the earlier loads were cleaned by other rules: {notes['rules']}")
@@ -48,7 +51,8 @@ def load_new_lines(run: Run, delivered: DataFrame | None = None) -> int:
             return notes["load"]
         load = notes["load"] + 1
         rows = _missing_rows(run, lines, changed, table.read()).withColumn("load", F.lit(load))
-        table.write_partitions(rows, "load", [load], {"load": load, "rules": rules})
+        with hash_joins(run.spark):
+            table.write_partitions(rows, "load", [load], {"load": load, "rules": rules})
     ledger.write(deliveries)
     return load
 

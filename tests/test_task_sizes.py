@@ -4,19 +4,19 @@ from __future__ import annotations
 
 import re
 from contextlib import ExitStack
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from basketlens import Config, Run
 from basketlens.config import TrainingRules
 from basketlens.operators import baskets
-from basketlens.plans import jobs, training
+from basketlens.plans import jobs, sales_loads, training
 from basketlens.queries.defaults import open_run
 from basketlens.session import HASH_JOIN_LIMIT, hash_joins
 from basketlens.sources.scratch import materialize
 from basketlens.sources.tables import Table
-from tests.rows import line, sales, table, tuples, write_inputs
+from tests.rows import input_table, line, sales, table, tuples, write_inputs
 
 DETAIL = "item_id long, brand_family string, family_chn_name string"
 LABELS = "member_card string, store_code string, label string"
@@ -107,3 +107,12 @@ def test_buyers_get_their_labels_without_being_sorted(run, joins_used):
     run.table("customer_labels").write(table(run.spark, LABELS, [("01", "101", "quick")]))
     assert tuples(jobs.dashboard_mix(run), "label", "number") == [("quick", 1)]
     assert joins_used == {"ShuffledHashJoin"}
+
+
+def test_first_and_later_loads_get_their_item_texts_without_being_sorted(run, joins_used):
+    later = line(ticket_id=2, load_time=datetime(2018, 3, 6))
+    for lines in ([line()], [line(), later]):
+        sales_loads.load_new_lines(run, input_table(run.spark, "till_lines", lines))
+    stored = run.table("clean_sales").read()
+    assert tuples(stored, "load", "itmldesc") == [(0, "Leaf tea"), (1, "Leaf tea")]
+    assert joins_used == {"ShuffledHashJoin"}
