@@ -116,3 +116,11 @@ def test_first_and_later_loads_get_their_item_texts_without_being_sorted(run, jo
     stored = run.table("clean_sales").read()
     assert tuples(stored, "load", "itmldesc") == [(0, "Leaf tea"), (1, "Leaf tea")]
     assert joins_used == {"ShuffledHashJoin"}
+
+
+def test_training_lines_get_their_words_without_being_sorted(run, joins_used):
+    run.table("item_detail").write(table(run.spark, DETAIL, [(1, "Leaf_tea", "tea")]))
+    jobs.clean_sales(run)
+    joins_used.clear()
+    assert tuples(jobs.training_extract(run), "brand_family") == [("Leaf_tea",)]
+    assert joins_used == {"ShuffledHashJoin"}
