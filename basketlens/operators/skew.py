@@ -50,6 +50,12 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks should share rows that spread evenly, so that each holds a bounded number."""
+    size, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    return max(math.ceil(size / MAX_ROWS_PER_TASK), min(cores, size // MIN_HOT_ROWS), 1)
+
+
 def spread_by(rows: DataFrame, column: str, weight: Column | int = 1) -> Spread:
     """How to shuffle by a column without nulls, so that a task's rows are bounded at any size.
 

@@ -19,6 +19,7 @@ from basketlens.keys import CITY_SHOPPER, SHOPPER
 from basketlens.operators.purchases import purchases
 from basketlens.operators.skew import Spread, lookup, spread_by
 from basketlens.operators.yardsticks import brand_family_weights, with_city
+from basketlens.session import hash_joins
 from basketlens.sources.scratch import materialize
 
 # Values are rounded so that the order of floating-point sums cannot split equal shoppers.
@@ -113,11 +114,8 @@ def main_discount_items(sales: DataFrame) -> DataFrame:
 
 def finest_values(sales: DataFrame, item_brands: DataFrame, amplitudes: DataFrame) -> DataFrame:
     """How fine each shopper's brands are. Rare brands weigh most; quantities do not matter."""
-    spread, by_item = side_by_side(
-        sales.sparkSession,
-        partial(spread_by, sales, "item_id"),
-        partial(_amplitudes_by_item, sales, item_brands, amplitudes),
-    )
+    spread = spread_by(sales, "item_id")
+    by_item = _amplitudes_by_item(sales, spread, item_brands, amplitudes)
     bought = _purchases(sales, spread, item_columns=by_item)
     return _per_shopper(bought, replace(_finest(0), name="value_f"))
 
@@ -165,10 +163,10 @@ def customer_values_per_model(
     """
     amplitudes, family_scores = zip(*models)
     counted, lines = (sales, 1) if item_lines is None else (item_lines, F.col("count"))
-    spread, by_item, by_family = side_by_side(
+    spread = spread_by(counted, "item_id", lines)
+    by_item, by_family = side_by_side(
         sales.sparkSession,
-        partial(spread_by, counted, "item_id", lines),
-        partial(_amplitudes_by_item, sales, item_brands, *amplitudes),
+        partial(_amplitudes_by_item, sales, spread, item_brands, *amplitudes),
         partial(_scores_by_family, *family_scores),
     )
     measured = _purchases(sales, spread, own_city, by_item)
@@ -216,7 +214,9 @@ def _per_shopper(bought: DataFrame, *values: _Value) -> DataFrame:
     return bought.groupBy(*SHOPPER).agg(*(value.mean() for value in values))
 
 
-def _amplitudes_by_item(sales: DataFrame, item_brands: DataFrame, *models: DataFrame) -> DataFrame:
+def _amplitudes_by_item(
+    sales: DataFrame, spread: Spread, item_brands: DataFrame, *models: DataFrame
+) -> DataFrame:
     """Per item, the total weight of its brand families and their weighted mean amplitude.
 
     A missing amplitude is 0. Brand families with the same weight and amplitude count once. Each
@@ -224,7 +224,8 @@ def _amplitudes_by_item(sales: DataFrame, item_brands: DataFrame, *models: DataF
     """
     ratings = [amplitudes.selectExpr("brand_family", "amplitude") for amplitudes in models]
     rated = [materialize(lookup(item_brands, own, ["brand_family"], "left")) for own in ratings]
-    weights = materialize(brand_family_weights(sales, rated[0]))
+    with hash_joins(sales.sparkSession):
+        weights = materialize(brand_family_weights(sales, rated[0], sum(spread.partitions)))
     by_item = (
         lookup(brands, weights, ["brand_family"])
         .selectExpr("item_id", "weight", "nvl(amplitude, 0) AS amplitude")

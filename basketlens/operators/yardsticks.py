@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions.sketches import distinct_sketch
 from basketlens.keys import CITY_ITEM
-from basketlens.operators.skew import lookup
+from basketlens.operators.skew import lookup, tasks_for
 
 
 def with_city(sales: DataFrame) -> DataFrame:
@@ -37,10 +37,19 @@ def with_usual_quantity(stats: DataFrame) -> DataFrame:
     )
 
 
-def brand_family_weights(sales: DataFrame, item_brands: DataFrame) -> DataFrame:
-    """Per brand family, its tickets and a weight that falls as they grow."""
-    branded = lookup(with_city(sales), item_brands, ["item_id"])
-    reach = branded.groupBy("brand_family").agg(F.count_distinct("ticket_id").alias("ticket_num"))
+def brand_family_weights(
+    sales: DataFrame, item_brands: DataFrame, tasks: int | None = None
+) -> DataFrame:
+    """Per brand family, its tickets and a weight that falls as they grow.
+
+    A ticket seldom has a brand family twice, so a task that combined its lines before the shuffle
+    would hold nearly all that it reads. They are dealt out first, to as many ``tasks`` as their
+    number asks for; giving it saves a scan.
+    """
+    lines = with_city(sales)
+    branded = lookup(lines, item_brands, ["item_id"]).select("brand_family", "ticket_id")
+    dealt = branded.repartition(tasks or tasks_for(lines), *branded.columns)
+    reach = dealt.groupBy("brand_family").agg(F.count_distinct("ticket_id").alias("ticket_num"))
     return reach.withColumn("weight", F.expr("1 / log10(ticket_num + 1)"))
 
 

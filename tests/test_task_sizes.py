@@ -7,10 +7,11 @@ from contextlib import ExitStack
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens import Config, Run
 from basketlens.config import TrainingRules
-from basketlens.operators import baskets
+from basketlens.operators import baskets, skew, values
 from basketlens.plans import jobs, sales_loads, training
 from basketlens.queries.defaults import open_run
 from basketlens.session import HASH_JOIN_LIMIT, hash_joins
@@ -124,3 +125,31 @@ def test_training_lines_get_their_words_without_being_sorted(run, joins_used):
     joins_used.clear()
     assert tuples(jobs.training_extract(run), "brand_family") == [("Leaf_tea",)]
     assert joins_used == {"ShuffledHashJoin"}
+
+
+@pytest.mark.parametrize("size", [2_000, 8_000])
+def test_the_tickets_that_a_task_holds_to_weigh_brands_are_bounded(
+    plain_session, settings, monkeypatch, final_plan, size
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 10)
+    monkeypatch.setattr(skew, "MAX_ROWS_PER_TASK", 500)
+    weighings = []
+
+    def recorded(rows):
+        if "ticket_num" in rows.columns:
+            weighings.append((final_plan(rows), tuples(rows, "brand_family", "ticket_num")))
+        return materialize(rows)
+
+    monkeypatch.setattr(values, "materialize", recorded)
+    # Each ticket has two items of the one brand family.
+    keys = plain_session.range(size).selectExpr("id DIV 2 AS ticket_id", "id AS item_id")
+    lines = keys.crossJoin(F.broadcast(sales(plain_session, [line()]).drop(*keys.columns)))
+    brands = materialize(keys.selectExpr("item_id", "'tea' AS brand_family"))
+    amplitudes = table(plain_session, "brand_family string, amplitude double", [("tea", 0.5)])
+    assert tuples(values.finest_values(lines, brands, amplitudes)) == [("01", "101", 0.5)]
+    ((plan, tickets),) = weighings
+    assert tickets == [("tea", size // 2)]
+    tasks, before = re.search(r"partitioning\(\S+, ticket_id\S+, (\d+)\).*\n(.*)", plan).groups()
+    assert size / int(tasks) <= 500
+    assert "Aggregate" not in before and "SortMergeJoin" not in plan
