@@ -32,7 +32,7 @@ def dashboard_as_of(
     """The dashboard for the nine standard periods as seen on one day, with their bounds."""
     run = run_with_labels(spark, data_dir, periods=standard_periods(as_of))
     rows = dashboard.with_bounds(jobs.dashboard_rows(run), run.periods)
-    return run.table("dashboard_mix").write(rows, partition_by="period_type")
+    return jobs.store_dashboard(run, rows)
 
 
 def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from basketlens import Config, Run
 from basketlens.config import TrainingRules
 from basketlens.operators import baskets, skew, values
 from basketlens.plans import jobs, sales_loads, training
+from basketlens.queries import dashboard
 from basketlens.queries.defaults import open_run
 from basketlens.session import HASH_JOIN_LIMIT, hash_joins
 from basketlens.sources.scratch import materialize
@@ -153,3 +154,11 @@ def test_the_tickets_that_a_task_holds_to_weigh_brands_are_bounded(
     tasks, before = re.search(r"partitioning\(\S+, ticket_id\S+, (\d+)\).*\n(.*)", plan).groups()
     assert size / int(tasks) <= 500
     assert "Aggregate" not in before and "SortMergeJoin" not in plan
+
+
+def test_the_dashboard_as_of_a_day_does_not_sort_its_buyers(run, joins_used, monkeypatch):
+    run.table("customer_labels").write(table(run.spark, LABELS, [("01", "101", "quick")]))
+    monkeypatch.setattr(dashboard, "run_with_labels", lambda *_, **own: run.with_settings(**own))
+    rows = dashboard.dashboard_as_of(run.spark, run.config.input_root, date(2018, 3, 20))
+    assert tuples(rows.where("period_type = 'MTD'"), "label", "number") == [("quick", 1)]
+    assert joins_used == {"ShuffledHashJoin"}
