@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from basketlens import Config, Run
 from basketlens.config import TrainingRules
 from basketlens.operators import baskets, skew, values
-from basketlens.plans import jobs, sales_loads, training
+from basketlens.plans import jobs, labelling, sales_loads, training
 from basketlens.queries import dashboard
 from basketlens.queries.defaults import open_run
 from basketlens.session import HASH_JOIN_LIMIT, hash_joins
@@ -162,3 +162,10 @@ def test_the_dashboard_as_of_a_day_does_not_sort_its_buyers(run, joins_used, mon
     rows = dashboard.dashboard_as_of(run.spark, run.config.input_root, date(2018, 3, 20))
     assert tuples(rows.where("period_type = 'MTD'"), "label", "number") == [("quick", 1)]
     assert joins_used == {"ShuffledHashJoin"}
+
+
+def test_a_refresh_of_the_dashboard_does_not_sort_its_buyers(run, joins_used):
+    run.table("customer_labels").write(table(run.spark, LABELS, [("01", "101", "quick")]))
+    refreshed = labelling.refresh_dashboard(run, run.periods)
+    assert tuples(refreshed, "label", "number") == [("quick", 1)]
+    assert joins_used == {"ShuffledHashJoin"}
