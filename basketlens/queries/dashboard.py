@@ -10,6 +10,8 @@ from basketlens.operators import dashboard
 from basketlens.periods import Period, standard_periods
 from basketlens.plans import jobs
 from basketlens.queries.defaults import derive, open_run, run_with_labels
+from basketlens.session import hash_joins
+from basketlens.sources.scratch import materialize
 
 LAST_QUARTER = Period.through("L3M", date(2018, 10, 1), date(2018, 12, 31))
 
@@ -39,7 +41,9 @@ def dashboard_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """True subtotals, in which a shopper counts once however many categories they buy."""
     derived = derive(spark, data_dir)
     run = derived.run
-    return dashboard.rollup(run.inputs["dashboard_fact"], derived.shoppers, run.periods)
+    subtotals = dashboard.rollup(run.inputs["dashboard_fact"], derived.shoppers, run.periods)
+    with hash_joins(spark):
+        return materialize(subtotals)
 
 
 def dashboard_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:

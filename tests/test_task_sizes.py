@@ -5,13 +5,14 @@ from __future__ import annotations
 import re
 from contextlib import ExitStack
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketlens import Config, Run
 from basketlens.config import TrainingRules
-from basketlens.operators import baskets, skew, values
+from basketlens.operators import baskets, segments, skew, values
 from basketlens.plans import jobs, labelling, sales_loads, training
 from basketlens.queries import dashboard
 from basketlens.queries.defaults import open_run
@@ -169,3 +170,19 @@ def test_a_refresh_of_the_dashboard_does_not_sort_its_buyers(run, joins_used):
     refreshed = labelling.refresh_dashboard(run, run.periods)
     assert tuples(refreshed, "label", "number") == [("quick", 1)]
     assert joins_used == {"ShuffledHashJoin"}
+
+
+def test_subtotals_do_not_sort_their_shoppers(run, monkeypatch, final_plan):
+    shoppers = segments.shopper_labels(table(run.spark, LABELS, [("01", "101", "quick")]))
+    monkeypatch.setattr(dashboard, "derive", lambda *_: SimpleNamespace(run=run, shoppers=shoppers))
+    plans = []
+
+    def recorded(rows):
+        plans.append(final_plan(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(dashboard, "materialize", recorded, raising=False)
+    subtotals = dashboard.dashboard_rollup(run.spark, run.config.input_root)
+    plans.append(final_plan(subtotals))
+    assert tuples(subtotals, "label", "shoppers") == [("quick", 1)] * 3
+    assert re.findall(r"\w+Join", "".join(plans)) == ["ShuffledHashJoin"]
