@@ -75,7 +75,7 @@ def purchases(
     if not hot_items:
         return ordinary
     hot_lines = materialize(lines.where(is_hot))
-    hot_stats = materialize(yardsticks.item_city_stats(hot_lines))
+    hot_stats = materialize(yardsticks.spread_item_city_stats(hot_lines, hot_tasks))
     hot = _purchases_against(hot_lines, hot_stats, own_city, hot_tasks)
     if item_columns is not None:
         hot = lookup(hot, item_columns.where(is_hot), ["item_id"], "left")
@@ -84,7 +84,8 @@ def purchases(
 
 def _purchases_against(lines: DataFrame, stats: DataFrame, own_city: bool, tasks: int) -> DataFrame:
     """The same for any lines, however unevenly spread, with yardsticks from given statistics."""
-    by_ticket = lines.distinct().repartition(tasks, "ticket_id", "item_id", *SHOPPER)
+    # Copies are dropped after the shuffle; before it, a task would hold a whole file split.
+    by_ticket = lines.repartition(tasks, "ticket_id", "item_id", *SHOPPER).distinct()
     marked = _mark_repeats(by_ticket, own_city)
     stats = _with_portions(stats, own_city, once_per_city=F.lit(True))
     return lookup(marked, stats, CITY_ITEM).selectExpr(*_PURCHASE_COLUMNS)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketlens.functions.sketches import distinct_sketch
@@ -22,6 +22,25 @@ def item_city_stats(sales: DataFrame) -> DataFrame:
     return _stats(sales, F.count_distinct)
 
 
+def spread_item_city_stats(sales: DataFrame, tasks: int) -> DataFrame:
+    """The same for items of any size, with their tickets and cards dealt out to so many ``tasks``.
+
+    An item seldom has a ticket or a card twice, so a task that combined its lines before the
+    shuffle would hold two entries for nearly every line of a file split.
+    """
+
+    def dealt_by(column: str) -> GroupedData:
+        return with_city(sales).repartition(tasks, *CITY_ITEM, column).groupBy(*CITY_ITEM)
+
+    sold = dealt_by("ticket_id").agg(
+        F.max("price").alias("max_price"),
+        F.count_distinct("ticket_id").alias("tickets_num"),
+        F.sum("sales_qty").alias("total_num"),
+    )
+    cards = dealt_by("member_card").agg(F.count_distinct("member_card").alias("member_card_num"))
+    return with_usual_quantity(sold.join(cards, list(CITY_ITEM)))
+
+
 def estimated_item_city_stats(sales: DataFrame) -> DataFrame:
     """The same with the reach estimated, so that sketches are shuffled instead of every ticket."""
     return _stats(sales, lambda column: F.hll_sketch_estimate(distinct_sketch(column)))
