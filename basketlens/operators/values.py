@@ -43,6 +43,14 @@ class _Value:
     def total(self) -> Column:
         return F.expr(f"sum(({self.score}) * ({self.weight})) FILTER (WHERE {self.counted})")
 
+    def terms(self) -> dict[str, Column]:
+        """What one purchase adds to the total and to its weight; null unless it is counted."""
+        parts = {"total": f"({self.score}) * ({self.weight})", "weight": self.weight}
+        return {
+            f"{self.name}_{part}": F.expr(f"IF({self.counted}, {term}, NULL)")
+            for part, term in parts.items()
+        }
+
     def mean(self) -> Column:
         return self.ratio(self.total(), self.total_weight())
 
@@ -173,11 +181,7 @@ def customer_values_per_model(
     bought = lookup(measured, by_family, ["family_code"], "left")
     scored = [(_finest(model), _pleasure(model)) for model in range(len(models))]
     values = (_DISCOUNT, *(value for pair in scored for value in pair))
-    by_city = bought.groupBy(*CITY_SHOPPER).agg(
-        F.expr(_TICKETS),
-        *(value.total().alias(f"{value.name}_total") for value in values),
-        *(value.total_weight().alias(f"{value.name}_weight") for value in values),
-    )
+    by_city = _sums_by_city(bought, values, sum(spread.partitions))
 
     def in_all_cities(value: _Value) -> Column:
         shopper = Window.partitionBy(*SHOPPER)
@@ -214,6 +218,19 @@ def _per_shopper(bought: DataFrame, *values: _Value) -> DataFrame:
     return bought.groupBy(*SHOPPER).agg(*(value.mean() for value in values))
 
 
+def _sums_by_city(bought: DataFrame, values: Sequence[_Value], tasks: int) -> DataFrame:
+    """Per card, city and store, its tickets and each value's total and weight.
+
+    Purchases arrive by item, so those of a ticket seldom meet. Combining them there would add a
+    table of nearly all lines to the sorts that a task holds, so they are dealt out first.
+    """
+    terms = {name: term for value in values for name, term in value.terms().items()}
+    ticket = (*CITY_SHOPPER, "ticket_id")
+    dealt = bought.withColumns(terms).select(*ticket, *terms).repartition(tasks, *ticket)
+    sums = (F.sum(name).alias(name) for name in terms)
+    return dealt.groupBy(*CITY_SHOPPER).agg(F.expr(_TICKETS), *sums)
+
+
 def _amplitudes_by_item(
     sales: DataFrame, spread: Spread, item_brands: DataFrame, *models: DataFrame
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import purchases, skew
+from basketlens.operators import purchases, skew, values
 from basketlens.sources.scratch import materialize
 from tests.rows import line, sales, table, tuples
 
@@ -64,3 +64,14 @@ def test_a_hot_items_lines_are_dealt_out_before_they_are_combined(spark, monkeyp
     assert tuples(yardsticks) == [(10, 2, 3, SIZE // 2)]
     assert_dealt_out("".join(plans), "ticket_id")
     assert_dealt_out("".join(plans), "member_card")
+
+
+def test_purchases_are_dealt_out_before_their_tickets_are_counted(spark, plan_of):
+    found = values.customer_values(
+        lines_with(spark, "id DIV 2 AS ticket_id", "id AS item_id"),
+        table(spark, "item_id long, brand_family string", [(1, "tea")]),
+        table(spark, "brand_family string, amplitude double", [("tea", 0.5)]),
+        table(spark, "family_code string, n_score double", [("1001", 0.25)]),
+    )
+    assert_dealt_out(plan_of(found), "ticket_id")
+    assert tuples(found) == [("01", "C1", "101", 0.5, 0, 0.25, SIZE // 2)]
