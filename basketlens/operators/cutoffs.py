@@ -17,6 +17,7 @@ from basketlens.functions.numbers import count_below, share_within, whole_quotie
 from basketlens.keys import SHOPPER
 from basketlens.operators.ranking import order_statistics
 from basketlens.operators.segments import LABELS, OTHERS, earns, outscores_rivals
+from basketlens.operators.skew import deal_out
 from basketlens.operators.values import VALUE_DECIMALS
 from basketlens.sources.scratch import materialize
 
@@ -107,7 +108,7 @@ def _prospects(flagged: DataFrame) -> DataFrame:
         else F.bool_or(earns(label)).alias(label)
         for label in LABELS
     )
-    return flagged.groupBy(*SHOPPER).agg(*prospects)
+    return deal_out(flagged, SHOPPER).groupBy(*SHOPPER).agg(*prospects)
 
 
 def _label_under(cutoffs: dict[str, Column | float]) -> Column:

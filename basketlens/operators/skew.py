@@ -56,6 +56,16 @@ def tasks_for(rows: DataFrame) -> int:
     return max(math.ceil(size / MAX_ROWS_PER_TASK), min(cores, size // MIN_HOT_ROWS), 1)
 
 
+def deal_out(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shuffle by keys that have few rows each, so that a task's rows are bounded at any size.
+
+    Rows that need only one task stay as they are: forced into a single partition, they would be
+    sorted by a later join that could have hashed them.
+    """
+    tasks = tasks_for(rows)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows
+
+
 def spread_by(rows: DataFrame, column: str, weight: Column | int = 1) -> Spread:
     """How to shuffle by a column without nulls, so that a task's rows are bounded at any size.
 

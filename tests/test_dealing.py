@@ -10,7 +10,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import purchases, skew, values
+from basketlens.operators import cutoffs, purchases, segments, skew, values
 from basketlens.sources.scratch import materialize
 from tests.rows import line, sales, table, tuples
 
@@ -75,3 +75,31 @@ def test_purchases_are_dealt_out_before_their_tickets_are_counted(spark, plan_of
     )
     assert_dealt_out(plan_of(found), "ticket_id")
     assert tuples(found) == [("01", "C1", "101", 0.5, 0, 0.25, SIZE // 2)]
+
+
+@pytest.fixture
+def flagged(spark):
+    """Shoppers with one row each. Every fourth is in the pleasure segment, the rest in none."""
+    return spark.range(SIZE).selectExpr(
+        "string(id) AS member_card",
+        "'C1' AS city_code",
+        "'101' AS store_code",
+        "1 AS ticket_num",
+        f"id / {SIZE} AS value_d",
+        "0D AS value_f",
+        *(f"0.5D AS {score}" for score in segments.SCORES),
+        *(f"{flag == 'pleasure'} AND id % 4 = 0 AS {flag}" for flag in segments.FLAGS),
+    )
+
+
+def test_shoppers_are_dealt_out_to_calibrate_cutoffs(flagged, monkeypatch, plan_of):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(cutoffs, "materialize", recorded)
+    found = cutoffs.calibrate(materialize(flagged))
+    assert tuples(found) == [("bargain", 0.9, 399, SIZE), ("finest", 0, 0, SIZE)]
+    assert_dealt_out("".join(plans), "member_card")
