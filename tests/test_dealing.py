@@ -103,3 +103,11 @@ def test_shoppers_are_dealt_out_to_calibrate_cutoffs(flagged, monkeypatch, plan_
     found = cutoffs.calibrate(materialize(flagged))
     assert tuples(found) == [("bargain", 0.9, 399, SIZE), ("finest", 0, 0, SIZE)]
     assert_dealt_out("".join(plans), "member_card")
+
+
+def test_shoppers_are_dealt_out_to_sweep_cutoffs(flagged, plan_of):
+    found = cutoffs.sweep(materialize(flagged))
+    assert_dealt_out(plan_of(found), "member_card")
+    strictest = found.where("bargain_cutoff = 0.75 AND finest_cutoff = 0.75")
+    expected = [("bargain", 999), ("others", 2250), ("pleasure", 751)]
+    assert tuples(strictest, "label", "shoppers") == expected
