@@ -14,7 +14,7 @@ from basketlens.functions.numbers import uniform_noise
 from basketlens.keys import CITY_SHOPPER, SHOPPER
 from basketlens.operators import grades
 from basketlens.operators.ranking import exact_quantiles
-from basketlens.operators.skew import lookup
+from basketlens.operators.skew import deal_out, lookup
 
 # The labels in order of precedence, each with the flag of its segment.
 SEGMENT_FLAGS = {
@@ -95,7 +95,7 @@ def with_label(flagged: DataFrame) -> DataFrame:
 
 def label_table(flagged: DataFrame) -> DataFrame:
     """Flagged rows as the label table has them: with their label and without the raw values."""
-    return with_label(flagged).selectExpr(*SEGMENT_COLUMNS, "label")
+    return with_label(deal_out(flagged, SHOPPER)).selectExpr(*SEGMENT_COLUMNS, "label")
 
 
 def label_or_others() -> Column:

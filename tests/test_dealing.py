@@ -111,3 +111,9 @@ def test_shoppers_are_dealt_out_to_sweep_cutoffs(flagged, plan_of):
     strictest = found.where("bargain_cutoff = 0.75 AND finest_cutoff = 0.75")
     expected = [("bargain", 999), ("others", 2250), ("pleasure", 751)]
     assert tuples(strictest, "label", "shoppers") == expected
+
+
+def test_shoppers_are_dealt_out_to_get_their_labels(flagged, plan_of):
+    labels = segments.label_table(materialize(flagged))
+    assert_dealt_out(plan_of(labels), "member_card")
+    assert tuples(labels.groupBy("label").count()) == [(None, 3000), ("pleasure", 1000)]
