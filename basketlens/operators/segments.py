@@ -105,7 +105,8 @@ def label_or_others() -> Column:
 
 def shopper_labels(labels: DataFrame) -> DataFrame:
     """One row per shopper of the label table: the label as reports show it, and ``label_rows``."""
-    return labels.groupBy(*SHOPPER, label_or_others()).agg(F.count("*").alias("label_rows"))
+    dealt = deal_out(labels, SHOPPER)
+    return dealt.groupBy(*SHOPPER, label_or_others()).agg(F.count("*").alias("label_rows"))
 
 
 def with_shopper_label(rows: DataFrame, shoppers: DataFrame) -> DataFrame:

@@ -117,3 +117,10 @@ def test_shoppers_are_dealt_out_to_get_their_labels(flagged, plan_of):
     labels = segments.label_table(materialize(flagged))
     assert_dealt_out(plan_of(labels), "member_card")
     assert tuples(labels.groupBy("label").count()) == [(None, 3000), ("pleasure", 1000)]
+
+
+def test_stored_labels_are_dealt_out_to_give_one_row_per_shopper(flagged, plan_of):
+    shoppers = segments.shopper_labels(materialize(segments.label_table(flagged)))
+    assert_dealt_out(plan_of(shoppers), "member_card")
+    sizes = shoppers.groupBy("label", "label_rows").count()
+    assert tuples(sizes) == [("others", 1, 3000), ("pleasure", 1, 1000)]
