@@ -22,7 +22,7 @@ from basketlens.operators.segments import (
     label_or_others,
     with_shopper_label,
 )
-from basketlens.operators.skew import lookup
+from basketlens.operators.skew import lookup, tasks_for
 from basketlens.sources.scratch import materialize
 
 
@@ -33,7 +33,11 @@ def unlabelled_shoppers(sales: DataFrame, labels: DataFrame, rules: SegmentRules
         F.sum("sales_amt").alias("sales_amt"),
         F.count("city_code").alias("city_lines"),
     )
-    graded = labels.groupBy(*SHOPPER).agg(
+    # The join sorts both sides, so the buyers are counted to give each task a bounded share.
+    buyers = materialize(buyers)
+    tasks = tasks_for(buyers)
+    by_shopper = labels.repartition(tasks, *SHOPPER).groupBy(*SHOPPER)
+    graded = by_shopper.agg(
         F.bool_or(F.isnotnull("label")).alias("labelled"),
         F.bool_or(F.greatest(*FLAGS)).alias("flagged"),
     )
@@ -45,7 +49,8 @@ def unlabelled_shoppers(sales: DataFrame, labels: DataFrame, rules: SegmentRules
         .otherwise("no_flag")
     )
     return (
-        buyers.join(graded, list(SHOPPER), "left")
+        buyers.repartition(tasks, *SHOPPER)
+        .join(graded, list(SHOPPER), "left")
         .where("labelled IS NOT TRUE")
         .select(*SHOPPER, reason.alias("reason"), "tickets", "sales_amt")
     )

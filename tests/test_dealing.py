@@ -10,7 +10,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from basketlens.operators import cutoffs, purchases, segments, skew, values
+from basketlens.config import SegmentRules
+from basketlens.operators import cutoffs, label_reports, purchases, segments, skew, values
 from basketlens.sources.scratch import materialize
 from tests.rows import line, sales, table, tuples
 
@@ -124,3 +125,14 @@ def test_stored_labels_are_dealt_out_to_give_one_row_per_shopper(flagged, plan_o
     assert_dealt_out(plan_of(shoppers), "member_card")
     sizes = shoppers.groupBy("label", "label_rows").count()
     assert tuples(sizes) == [("others", 1, 3000), ("pleasure", 1, 1000)]
+
+
+def test_buyers_and_labels_are_dealt_out_to_find_the_unlabelled(spark, flagged, plan_of):
+    found = label_reports.unlabelled_shoppers(
+        lines_with(spark, "string(id) AS member_card"),
+        materialize(segments.label_table(flagged)),
+        SegmentRules(),
+    )
+    assert_dealt_out(plan_of(found), "member_card")
+    reasons = found.groupBy("reason", "tickets", "sales_amt").count()
+    assert tuples(reasons) == [("no_flag", 1, 10, 3000)]
